@@ -251,6 +251,7 @@ def _fit(m: Moments, features, alpha, require_unique=False) -> LinearFit:
         b, w, info = solve_lasso(m, alpha)
     else:
         b, w, info = solve_ols(m, require_unique)
+    info = dict(info, feature_means=[float(x) for x in m.mean[:-1]])
     return LinearFit(list(features), b, [float(x) for x in w], int(m.n), info)
 
 
