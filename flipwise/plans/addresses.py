@@ -105,3 +105,12 @@ def candidate_unseen_neighbourhoods(spark: SparkSession, base: str) -> DataFrame
     seen = enriched_listings(spark, base).select("bairro").where(F.col("bairro").isNotNull()).distinct()
     cands = enriched_candidates(spark, base)
     return cands.join(seen, "bairro", "left_anti").select("candidate_id", "bairro")
+
+
+def address_csv_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Export the address table as headed CSV and read it back with its schema."""
+    from ..session import output_dir
+    from ..sources.csv_io import read_csv, write_csv
+    path = out or output_dir(spark, "addresses_csv")
+    write_csv(tables.addresses(spark, base), path)
+    return read_csv(spark, path, tables.ADDRESSES)
