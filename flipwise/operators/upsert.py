@@ -64,3 +64,25 @@ class CurrentTable:
         self.spark.createDataFrame([(version,)], "version string").coalesce(1) \
             .write.mode("overwrite").json(self._pointer)
         return version
+
+
+class PublishedTable:
+    """A table replaced as a whole (a small report), readable at any time.
+
+    Each publication is written to its own folder and then becomes current by
+    moving the pointer, like :class:`CurrentTable`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self._t = CurrentTable(spark, path, schema, [], [])
+
+    def publish(self, df: DataFrame) -> str:
+        t = self._t
+        version = f"v-{uuid.uuid4().hex}"
+        df.select(*t.schema.fieldNames()).write.mode("errorifexists").parquet(f"{t.path}/{version}")
+        t.spark.createDataFrame([(version,)], "version string").coalesce(1) \
+            .write.mode("overwrite").json(t._pointer)
+        return version
+
+    def read(self) -> DataFrame:
+        return self._t.read()

@@ -10,6 +10,7 @@ from ..operators.enrichment import COORDS
 from ..operators.ordering import with_positions
 from ..sources import tables
 from .common import enriched_candidates, enriched_listings
+from .sql_views import ENRICHED_CANDIDATES, ENRICHED_LISTINGS
 
 PART_NAMES = ("cep", "bairro", "rua")
 
@@ -114,3 +115,48 @@ def address_csv_roundtrip(spark: SparkSession, base: str, out: str | None = None
     path = out or output_dir(spark, "addresses_csv")
     write_csv(tables.addresses(spark, base), path)
     return read_csv(spark, path, tables.ADDRESSES)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ADDRESS_PARTS_SQL = """
+SELECT row_index,
+       string_split(string_split(endereco, ',')[1], '-')[-1] AS rua,
+       CASE WHEN len(string_split(endereco, ',')) >= 2 THEN string_split(endereco, ',')[-2] END AS cep,
+       string_split(string_split(endereco, ',')[-4], '-')[-1] AS bairro
+FROM addresses"""
+
+_PARTS = "WITH " + ENRICHED_LISTINGS + """,
+parts AS (
+  SELECT 'cep' AS part, CASE WHEN len(string_split(endereco, ',')) >= 2
+                             THEN string_split(endereco, ',')[-2] END AS value FROM enriched_listings
+  UNION ALL SELECT 'bairro', bairro FROM enriched_listings
+  UNION ALL SELECT 'rua', string_split(string_split(endereco, ',')[1], '-')[-1] FROM enriched_listings)
+"""
+
+ADDRESS_PART_COUNTS_SQL = _PARTS + """
+SELECT part, value, count(*) AS n_rows FROM parts WHERE value IS NOT NULL GROUP BY part, value"""
+
+ADDRESS_PART_DISTINCT_COUNTS_SQL = _PARTS + """
+SELECT part, count(DISTINCT value) AS n_distinct FROM parts WHERE value IS NOT NULL GROUP BY part"""
+
+DISTINCT_POSTCODES_SQL = _PARTS + """
+SELECT row_number() OVER (ORDER BY cep ASC NULLS LAST) AS position, cep
+FROM (SELECT DISTINCT value AS cep FROM parts WHERE part = 'cep')"""
+
+DUPLICATE_ADDRESS_COORDINATES_SQL = """
+SELECT latitude, longitude, count(*) AS n_rows, min(row_index) AS min_row_index
+FROM addresses GROUP BY latitude, longitude HAVING count(*) >= 2"""
+
+UNMATCHED_LISTING_COORDINATES_SQL = """
+SELECT l.latitude, l.longitude, count(*) AS n_rows, count(DISTINCT l.listing_id) AS n_listings
+FROM listings l
+WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL
+  AND NOT isnan(l.latitude) AND NOT isnan(l.longitude)
+  AND NOT EXISTS (SELECT 1 FROM addresses a WHERE a.latitude = l.latitude AND a.longitude = l.longitude)
+GROUP BY l.latitude, l.longitude"""
+
+CANDIDATE_UNSEEN_NEIGHBOURHOODS_SQL = "WITH " + ENRICHED_LISTINGS + "," + ENRICHED_CANDIDATES + """
+SELECT candidate_id, bairro FROM enriched_candidates c
+WHERE bairro IS NULL
+   OR NOT EXISTS (SELECT 1 FROM enriched_listings l WHERE l.bairro = c.bairro)"""

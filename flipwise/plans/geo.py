@@ -67,3 +67,36 @@ def geocode_address_table(spark: SparkSession, base: str, out: str | None = None
     """Write the address table built from stored geocoder responses; return it."""
     rows = address_rows(tables.gps_points(spark, base), latest_ok_responses(tables.geocodes(spark, base)))
     return tables.write_table(rows, out or output_dir(spark, "geocode_address_table"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# brute force: every point against every address
+NEAREST_ADDRESS_LOOKUP_SQL = """
+WITH pairs AS (
+  SELECT p.point_id, a.row_index, a.endereco, a.new_bairro,
+         2 * 6371000 * asin(least(1, sqrt(
+           pow(sin(radians(a.latitude - p.latitude) / 2), 2) +
+           cos(radians(p.latitude)) * cos(radians(a.latitude)) *
+           pow(sin(radians(a.longitude - p.longitude) / 2), 2)))) AS distance_m
+  FROM gps_points p, addresses a),
+best AS (
+  SELECT point_id, arg_min(row_index, (distance_m, row_index)) AS row_index, min(distance_m) AS distance_m
+  FROM pairs WHERE distance_m <= 150 GROUP BY point_id)
+SELECT p.point_id, b.row_index, b.distance_m, a.endereco, a.new_bairro
+FROM gps_points p LEFT JOIN best b USING (point_id) LEFT JOIN addresses a ON a.row_index = b.row_index"""
+
+_PICK = """
+CASE WHEN len(list_filter(address_components, lambda c: list_contains(c.types, 'sublocality'))) > 0
+     THEN list_filter(address_components, lambda c: list_contains(c.types, 'sublocality'))[-1].long_name
+     ELSE address_components[1].long_name END"""
+
+GEOCODE_NEIGHBOURHOOD_PICK_SQL = "SELECT response_id, point_id, " + _PICK + " AS bairro FROM geocodes"
+
+GEOCODE_ADDRESS_TABLE_SQL = """
+WITH ok AS (
+  SELECT g.*, row_number() OVER (PARTITION BY point_id ORDER BY requested_at DESC, response_id DESC) AS rn
+  FROM geocodes g WHERE status = 'OK' AND point_id IN (SELECT point_id FROM gps_points))
+SELECT p.point_id, p.latitude, p.longitude, ok.formatted_address AS endereco, """ + _PICK + """ AS bairro,
+       ok.location.lat AS point_lat, ok.location.lng AS point_lng
+FROM ok JOIN gps_points p USING (point_id) WHERE rn = 1"""

@@ -17,6 +17,7 @@ from ..session import output_dir
 from ..sources import tables
 from .common import (PRICE_CAPS, RARE_THRESHOLD, TIME_CAPS, enriched_candidates,
                      enriched_listings, location_encoder, price_capped_listings)
+from .sql_views import ENRICHED_CANDIDATES, ENRICHED_LISTINGS, LISTINGS_CLEAN
 
 
 # ---------------------------------------------------------------- enrichment
@@ -297,3 +298,168 @@ def price_band_encoder(spark: SparkSession, base: str, unseen_band: int | None =
     levels = common_levels(lrows.select("bairro_merged").distinct(), crows.select("bairro_merged").distinct())
     return crows.select("candidate_id", "row_index", "rooms", "garages", "useful_area", "interior_quality",
                         "value", "bairro", "bairro_faixa", "bairro_merged", *indicator_columns(levels))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CATEG = "WITH " + ENRICHED_LISTINGS + """,
+groups AS (
+  SELECT bairro, count(sold) AS bairro_count,
+         CASE WHEN count(sold) > 50 THEN bairro ELSE 'outros' END AS bairro_categ
+  FROM enriched_listings WHERE bairro IS NOT NULL GROUP BY bairro),
+grouped AS (SELECT e.*, g.bairro_categ FROM enriched_listings e JOIN groups g USING (bairro))
+"""
+
+LISTING_ENRICHMENT_SQL = "WITH " + ENRICHED_LISTINGS + """
+SELECT listing_id, scraped_at, rooms, garages, useful_area, value, interior_quality,
+       time_on_market, sold, bairro FROM enriched_listings"""
+
+CANDIDATE_ENRICHMENT_SQL = "WITH " + ENRICHED_CANDIDATES + """
+SELECT candidate_id, rooms, garages, useful_area, interior_quality, value, bairro FROM enriched_candidates"""
+
+RARE_NEIGHBOURHOOD_GROUPING_SQL = _CATEG + "SELECT bairro, bairro_count, bairro_categ FROM groups"
+
+STREET_RARE_GROUPING_SQL = "WITH " + ENRICHED_LISTINGS + """,
+streets AS (SELECT *, string_split(string_split(endereco, ',')[1], '-')[-1] AS rua
+            FROM enriched_listings WHERE bairro IS NOT NULL)
+SELECT rua, count(sold) AS rua_count, CASE WHEN count(sold) > 50 THEN rua ELSE 'outros' END AS rua_categ
+FROM streets WHERE rua IS NOT NULL GROUP BY rua"""
+
+NEIGHBOURHOOD_SHARES_SQL = "WITH " + ENRICHED_LISTINGS + """
+SELECT bairro, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
+FROM enriched_listings WHERE bairro IS NOT NULL GROUP BY bairro"""
+
+RARE_SHARE_GROUPING_SQL = "WITH " + ENRICHED_LISTINGS + "," + ENRICHED_CANDIDATES + """,
+shares AS (SELECT bairro, count(*) / sum(count(*)) OVER () AS share
+           FROM enriched_listings WHERE bairro IS NOT NULL GROUP BY bairro)
+SELECT c.candidate_id, c.bairro,
+       CASE WHEN s.share IS NULL THEN NULL WHEN s.share >= 0.01 THEN c.bairro ELSE 'Other' END AS bairro_merged
+FROM enriched_candidates c LEFT JOIN shares s ON c.bairro = s.bairro"""
+
+NEIGHBOURHOOD_PRICE_BANDS_SQL = "WITH " + ENRICHED_LISTINGS + """,
+means AS (SELECT bairro, avg(CASE WHEN useful_area <> 0 THEN value / useful_area END) AS mean_price_m2
+          FROM enriched_listings WHERE bairro IS NOT NULL GROUP BY bairro),
+edges AS (SELECT quantile_cont(mean_price_m2, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q FROM means)
+SELECT bairro, mean_price_m2,
+       CASE WHEN mean_price_m2 IS NULL THEN NULL
+            ELSE CAST(len(list_filter(q, lambda e: e < mean_price_m2)) AS INTEGER) END AS band
+FROM means, edges"""
+
+LOCATION_TARGET_ENCODING_SQL = "WITH " + ENRICHED_LISTINGS + "," + ENRICHED_CANDIDATES + """,
+fit AS (SELECT bairro, least(rooms, 5) AS rooms, least(garages, 5) AS garages,
+               least(coalesce(useful_area, 400), 400) AS useful_area, value, time_on_market, sold
+        FROM enriched_listings WHERE bairro IS NOT NULL),
+fit_fixed AS (SELECT bairro, coalesce(rooms, 5) AS rooms, coalesce(garages, 5) AS garages,
+                     useful_area, value, time_on_market, sold FROM fit),
+groups AS (SELECT bairro, CASE WHEN count(sold) > 50 THEN bairro ELSE 'outros' END AS bairro_categ
+           FROM fit_fixed GROUP BY bairro),
+profile AS (SELECT g.bairro_categ, avg(rooms) AS room_bairro_categ, avg(garages) AS garages_bairro_categ,
+                   avg(useful_area) AS useful_area_bairro_categ, avg(value) AS value_bairro_categ,
+                   avg(time_on_market) AS time_on_market_bairro_categ
+            FROM fit_fixed f JOIN groups g USING (bairro) GROUP BY g.bairro_categ)
+SELECT c.candidate_id, p.*
+FROM enriched_candidates c JOIN groups g ON c.bairro = g.bairro JOIN profile p USING (bairro_categ)"""
+
+NEIGHBOURHOOD_PROFILE_SQL = _CATEG + """
+SELECT bairro_categ, avg(rooms) AS room_bairro_categ, avg(garages) AS garages_bairro_categ,
+       avg(useful_area) AS useful_area_bairro_categ, avg(value) AS value_bairro_categ,
+       avg(time_on_market) AS time_on_market_bairro_categ
+FROM grouped GROUP BY bairro_categ"""
+
+NEIGHBOURHOOD_EXTENDED_PROFILE_SQL = _CATEG + """,
+report AS (
+  SELECT bairro_categ, avg(rooms) AS rooms_mean, avg(garages) AS garages_mean,
+         avg(useful_area) AS useful_area_mean, avg(value) AS value_mean, stddev_samp(value) AS value_std,
+         avg(interior_quality) AS interior_quality_mean, avg(time_on_market) AS time_mean,
+         stddev_samp(time_on_market) AS time_std, count(sold) AS n_sold_known
+  FROM grouped GROUP BY bairro_categ)
+SELECT *, row_number() OVER (ORDER BY value_mean ASC NULLS LAST, bairro_categ) AS value_position,
+          row_number() OVER (ORDER BY time_mean ASC NULLS LAST, bairro_categ) AS time_position
+FROM report"""
+
+STREET_EXTENDED_PROFILE_SQL = "WITH " + ENRICHED_LISTINGS + """,
+streets AS (SELECT *, string_split(string_split(endereco, ',')[1], '-')[-1] AS rua
+            FROM enriched_listings WHERE bairro IS NOT NULL),
+groups AS (SELECT rua, CASE WHEN count(sold) > 50 THEN rua ELSE 'outros' END AS rua_categ
+           FROM streets WHERE rua IS NOT NULL GROUP BY rua),
+report AS (
+  SELECT rua_categ, avg(rooms) AS rooms_mean, avg(garages) AS garages_mean,
+         avg(useful_area) AS useful_area_mean, avg(value) AS value_mean, stddev_samp(value) AS value_std,
+         avg(interior_quality) AS interior_quality_mean, avg(time_on_market) AS time_mean,
+         stddev_samp(time_on_market) AS time_std, count(sold) AS n_sold_known
+  FROM streets JOIN groups USING (rua) GROUP BY rua_categ)
+SELECT *, row_number() OVER (ORDER BY value_mean ASC NULLS LAST, rua_categ) AS value_position FROM report"""
+
+PRICE_BY_AREA_BIN_SQL = "WITH " + LISTINGS_CLEAN + """
+SELECT CAST(trunc(useful_area / 50) AS BIGINT) * 50 AS area_bin,
+       coalesce(avg(value), 0) AS value_mean, coalesce(stddev_samp(value), 0) AS value_std,
+       count(sold) AS n_sold_known
+FROM listings_clean WHERE useful_area IS NOT NULL GROUP BY 1"""
+
+TIME_BY_AREA_BIN_SOLD_STATUS_SQL = "WITH " + LISTINGS_CLEAN + """,
+b AS (SELECT CAST(trunc(useful_area / 25) AS BIGINT) * 25 AS area_bin, sold, time_on_market
+      FROM listings_clean WHERE useful_area IS NOT NULL AND sold IN (0, 1))
+SELECT area_bin,
+  CASE WHEN count(*) FILTER (sold = 1) > 0 THEN coalesce(avg(time_on_market) FILTER (sold = 1), 0) END AS sold_mean,
+  CASE WHEN count(*) FILTER (sold = 1) > 0 THEN coalesce(stddev_samp(time_on_market) FILTER (sold = 1), 0) END AS sold_std,
+  count(*) FILTER (sold = 1) AS n_sold,
+  CASE WHEN count(*) FILTER (sold = 0) > 0 THEN coalesce(avg(time_on_market) FILTER (sold = 0), 0) END AS unsold_mean,
+  CASE WHEN count(*) FILTER (sold = 0) > 0 THEN coalesce(stddev_samp(time_on_market) FILTER (sold = 0), 0) END AS unsold_std,
+  count(*) FILTER (sold = 0) AS n_unsold,
+  count(*) AS n_total
+FROM b GROUP BY area_bin"""
+
+SOLD_TIME_BY_PRICE_BIN_SQL = "WITH " + LISTINGS_CLEAN + """,
+w AS (SELECT * FROM (VALUES (200000), (30000), (1000)) t(width)),
+b AS (SELECT CAST(w.width AS BIGINT) AS width, CAST(trunc(value / w.width) AS BIGINT) * w.width AS value_bin,
+             time_on_market
+      FROM listings_clean, w WHERE sold = 1 AND value IS NOT NULL)
+SELECT width, value_bin,
+       CASE WHEN width = 30000 THEN avg(time_on_market) ELSE coalesce(avg(time_on_market), 0) END AS time_mean,
+       CASE WHEN width = 30000 THEN stddev_samp(time_on_market)
+            ELSE coalesce(stddev_samp(time_on_market), 0) END AS time_std,
+       count(*) AS n_rows
+FROM b GROUP BY width, value_bin"""
+
+SOLD_TIME_BY_PRICE_BIN_QUALITY_SQL = "WITH " + LISTINGS_CLEAN + """,
+b AS (SELECT CAST(trunc(value / 200000) AS BIGINT) * 200000 AS value_bin, interior_quality AS q, time_on_market AS t
+      FROM listings_clean WHERE sold = 1 AND value IS NOT NULL AND interior_quality IN (1, 2, 3))
+SELECT value_bin,
+  avg(t) FILTER (q = 1) AS time_mean_1, stddev_samp(t) FILTER (q = 1) AS time_std_1, count(*) FILTER (q = 1) AS n_1,
+  avg(t) FILTER (q = 2) AS time_mean_2, stddev_samp(t) FILTER (q = 2) AS time_std_2, count(*) FILTER (q = 2) AS n_2,
+  avg(t) FILTER (q = 3) AS time_mean_3, stddev_samp(t) FILTER (q = 3) AS time_std_3, count(*) FILTER (q = 3) AS n_3
+FROM b GROUP BY value_bin"""
+
+_MEANS = "WITH " + LISTINGS_CLEAN + """,
+pop AS (SELECT 'all' AS population, * FROM listings_clean
+        UNION ALL SELECT 'sold', * FROM listings_clean WHERE sold = 1),
+means AS (
+  SELECT population, 'overall' AS grouping, CAST(NULL AS INTEGER) AS interior_quality,
+         avg(value) AS value_mean, avg(time_on_market) AS time_mean, count(*) AS n_rows
+  FROM pop GROUP BY population
+  UNION ALL
+  SELECT population, 'quality', interior_quality, avg(value), avg(time_on_market), count(*)
+  FROM pop WHERE interior_quality IS NOT NULL GROUP BY population, interior_quality)
+"""
+
+VALUE_TIME_MEANS_BY_QUALITY_SQL = _MEANS + "SELECT * FROM means"
+
+QUALITY_LIFT_SQL = _MEANS + """
+SELECT q.population, q.interior_quality,
+       (q.value_mean - o.value_mean) / nullif(o.value_mean, 0) AS value_lift,
+       (q.time_mean - o.time_mean) / nullif(o.time_mean, 0) AS time_lift
+FROM means q JOIN means o ON q.population = o.population AND o.grouping = 'overall'
+WHERE q.grouping = 'quality'"""
+
+LISTING_CAPS_SQL = """
+SELECT listing_id, scraped_at,
+       CAST(coalesce(least(rooms, 5), 5) AS INTEGER) AS rooms_p, CAST(coalesce(least(garages, 5), 5) AS INTEGER) AS garages_p,
+       CASE WHEN useful_area IS NULL OR isnan(useful_area) THEN 400 ELSE least(useful_area, 400) END AS useful_area_p,
+       CAST(coalesce(least(rooms, 4), 4) AS INTEGER) AS rooms_t, CAST(coalesce(least(garages, 4), 4) AS INTEGER) AS garages_t,
+       CASE WHEN useful_area IS NULL OR isnan(useful_area) THEN 300 ELSE least(useful_area, 300) END AS useful_area_t,
+       CASE WHEN value IS NULL OR isnan(value) THEN 2500000 ELSE least(value, 2500000) END AS value_t
+FROM listings"""
+
+LISTING_DUPLICATE_ROWS_SQL = """
+SELECT listing_id, scraped_at, count(*) AS copies FROM listings
+GROUP BY ALL HAVING count(*) >= 2"""

@@ -18,6 +18,7 @@ from ..session import output_dir
 from ..sources import tables
 from . import models as M
 from .common import BUDGET, PRICE_FEATURES, TIME_FEATURES
+from .sql_views import DISTINCT_VALUATIONS
 
 log = logging.getLogger(__name__)
 APPROX_GAP = 0.001
@@ -199,3 +200,29 @@ def portfolio_decision(spark: SparkSession, base: str) -> DataFrame:
     """Scored candidates with purchase flags maximising profit per day within budget."""
     flagged, _ = decide_portfolio(spark, base)
     return flagged
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VALUATION_PROFIT_PER_DAY_SQL = "WITH " + DISTINCT_VALUATIONS + """
+SELECT valuation_id, run_id, candidate_id, lucro, lucro / nullif(market_prediction, 0) AS lucro_por_dia
+FROM distinct_valuations"""
+
+VALUATIONS_BY_PREDICTED_DAYS_SQL = "WITH " + DISTINCT_VALUATIONS + """
+SELECT run_id, valuation_id, candidate_id, market_prediction,
+       row_number() OVER (PARTITION BY run_id ORDER BY market_prediction ASC NULLS LAST, valuation_id) AS position
+FROM distinct_valuations"""
+
+_WEEKS = "WITH " + DISTINCT_VALUATIONS + """,
+weeks AS (
+  SELECT run_id, CAST(trunc(market_prediction / 7) AS BIGINT) * 7 AS week_bin,
+         count(lucro) AS n_sales, coalesce(sum(lucro), 0) AS profit
+  FROM distinct_valuations WHERE market_prediction IS NOT NULL GROUP BY 1, 2)
+"""
+
+WEEKLY_PROJECTED_SALES_SQL = _WEEKS + "SELECT run_id, week_bin, n_sales FROM weeks"
+
+WEEKLY_PROJECTED_PROFIT_SQL = _WEEKS + """
+SELECT run_id, week_bin, profit,
+       sum(profit) OVER (PARTITION BY run_id ORDER BY week_bin ROWS UNBOUNDED PRECEDING) AS cumulative_profit
+FROM weeks"""

@@ -46,3 +46,32 @@ def listing_latest_snapshot(spark: SparkSession, base: str, table: str | None =
                            ["listing_id"], ["scraped_at"])
     current.merge(latest_per_key(rows, ["listing_id"], ["scraped_at"]))
     return current.read()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LISTING_VALIDATION_SQL = """
+SELECT listing_id, scraped_at, reason IS NULL AS valid, reason FROM (
+  SELECT listing_id, scraped_at, CASE
+    WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) THEN 'missing_coordinates'
+    WHEN sold IS NOT NULL AND sold NOT IN (0, 1) THEN 'bad_sold'
+    WHEN interior_quality IS NOT NULL AND interior_quality NOT IN (1, 2, 3) THEN 'bad_quality'
+    WHEN coalesce(rooms < 0, false) OR coalesce(garages < 0, false)
+      OR coalesce(useful_area < 0 OR isnan(useful_area), false) OR coalesce(value < 0 OR isnan(value), false)
+      OR coalesce(time_on_market < 0 OR isnan(time_on_market), false) THEN 'bad_number'
+  END AS reason FROM listings)"""
+
+CANDIDATE_VALIDATION_SQL = """
+SELECT candidate_id, reason IS NULL AS valid, reason FROM (
+  SELECT candidate_id, CASE
+    WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) THEN 'missing_coordinates'
+    WHEN value IS NULL OR isnan(value) OR value <= 0 THEN 'missing_cost'
+    WHEN interior_quality IS NOT NULL AND interior_quality NOT IN (1, 2, 3) THEN 'bad_quality'
+    WHEN coalesce(rooms < 0, false) OR coalesce(garages < 0, false)
+      OR coalesce(useful_area < 0 OR isnan(useful_area), false) THEN 'bad_number'
+  END AS reason FROM candidates)"""
+
+LISTING_LATEST_SNAPSHOT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at DESC) AS rn FROM listings)
+WHERE rn = 1"""

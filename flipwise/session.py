@@ -7,25 +7,33 @@ in ``spark.checkpoint.dir`` (a shared file system on a cluster).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
 
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: writing checkpoints or result tables to a
-    machine-local folder would lose them with the executor.
+    On a cluster the setting is required: checkpoints and result tables in a
+    machine-local folder would be lost with the executor.  Only a local-mode
+    session without the setting gets a scratch folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running jobs"
-        )
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an HDFS or object-store path) before running jobs"
+            )
+        path = _LOCAL_FALLBACK.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="flipwise-"))
+        sc.setCheckpointDir(path + "/checkpoints")
     return path.rstrip("/")
 
 
