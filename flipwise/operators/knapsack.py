@@ -50,17 +50,19 @@ class _NodeLimit(Exception):
 
 
 def solve_exact(values: np.ndarray, costs: np.ndarray, capacity: float, rel_gap: float = 0.0,
-                node_limit: int = 2_000_000) -> tuple[np.ndarray, float, float, bool]:
+                node_limit: int = 2_000_000) -> tuple[np.ndarray, float, float, str]:
     """Branch and bound for a small 0/1 knapsack with non-negative costs.
 
-    Returns (take mask, best value, upper bound, proven).  With ``rel_gap`` > 0
-    subtrees that cannot beat the incumbent by more than that fraction are cut,
-    and the returned bound accounts for them.
+    Returns (take mask, best value, upper bound, status).  Status is
+    ``optimal`` when the search finished without gap cuts, ``within_gap`` when
+    subtrees that could not beat the incumbent by more than ``rel_gap`` were
+    cut (the bound accounts for them), and ``feasible`` when the node limit
+    stopped the search (the bound is the LP bound).
     """
     n = len(values)
     take = np.zeros(n, dtype=bool)
     if n == 0:
-        return take, 0.0, 0.0, True
+        return take, 0.0, 0.0, "optimal"
     ratio = np.where(costs > 0, values / np.where(costs > 0, costs, 1.0), INF)
     order = np.lexsort((np.arange(n), -ratio))
     v = values[order].astype(float)
@@ -123,11 +125,13 @@ def solve_exact(values: np.ndarray, costs: np.ndarray, capacity: float, rel_gap:
         sys.setrecursionlimit(old)
     best = state["best"]
     if not proven:
-        bound = max(root_bound, best)
+        bound, status = max(root_bound, best), "feasible"
+    elif state["cut"] > best:
+        bound, status = state["cut"], "within_gap"
     else:
-        bound = max(best, state["cut"])
+        bound, status = best, "optimal"
     take[order[state["best_x"]]] = True
-    return take, best, bound, proven
+    return take, best, bound, status
 
 
 @dataclass
@@ -146,7 +150,8 @@ def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str],
 
     ``id_col`` must be unique within a group.  The report has, per group:
     objective, spend, n_selected, upper_bound and status (``optimal`` when
-    proven, else ``feasible``), plus the core size.
+    proven, ``within_gap`` when proven within ``rel_gap``, else ``feasible``),
+    plus the core size.
     """
     spark = items.sparkSession
     groups = list(groups)
@@ -222,12 +227,12 @@ def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str],
         vals = pdf["_v"].to_numpy(dtype=float)
         costs = pdf["_w"].to_numpy(dtype=float)
         if len(pdf) > max_core:
-            take, best, bound, proven = _greedy(vals, costs, cap)
+            take, best, bound, status = _greedy(vals, costs, cap)
         else:
-            take, best, bound, proven = solve_exact(vals, costs, cap, rel_gap, node_limit)
+            take, best, bound, status = solve_exact(vals, costs, cap, rel_gap, node_limit)
         out = pdf[[*grp, id_col]].copy()
         out["_take"] = take.astype("int32")
-        out["_status"] = "optimal" if proven else "feasible"
+        out["_status"] = status
         out["_core_best"] = best
         out["_core_bound"] = bound
         out["_core_n"] = len(pdf)
@@ -294,4 +299,4 @@ def _greedy(values, costs, cap):
         else:
             bound += (cap - cum) * values[i] / costs[i]
             break
-    return take, best, max(bound, best), False
+    return take, best, max(bound, best), "feasible"

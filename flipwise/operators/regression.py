@@ -240,8 +240,9 @@ def solve_ols(m: Moments, require_unique: bool = False) -> tuple[float, np.ndarr
         r_mat = sxx[np.ix_(idx, idx)] / np.outer(dd, dd)
         if require_unique and np.linalg.cond(r_mat) > 1e12:
             raise CollinearFeaturesError("features are collinear; the minimiser is not unique")
-        sol, *_ = np.linalg.lstsq(sxx[np.ix_(idx, idx)], sxy[idx], rcond=None)
-        w[idx] = sol
+        # solve in standardised units (well conditioned), then scale back
+        sol, *_ = np.linalg.lstsq(r_mat, sxy[idx] / dd, rcond=1e-13)
+        w[idx] = sol / dd
     b = m.mean[p] - m.mean[:p] @ w
     return float(b), w, {}
 
