@@ -13,8 +13,9 @@ Method (Dantzig's LP bound with Balas-Zemel core reduction):
    partitioning (:mod:`ordering`), and per-partition cost sums locate the
    partition holding the critical item: the first item that no longer fits.
    Only that one partition is scanned row by row to find it.
-3. The critical ratio ``r`` gives the LP upper bound ``UB`` and the greedy
-   prefix gives a feasible value ``LB``.  An item whose reduced value
+3. The critical ratio ``r`` gives the LP upper bound ``UB``; the greedy
+   prefix, topped up with later items of the crossing partition that still
+   fit, gives a feasible value ``LB``.  An item whose reduced value
    ``|value - r * cost|`` exceeds ``UB - LB`` takes its LP decision in every
    optimal solution, so it is fixed by a filter.
 4. The few undecided items of each group (the core) are solved exactly by a
@@ -39,7 +40,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_checked
+from .joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_checked
+from ..session import cut_lineage
 from .ordering import chunk_offsets, sorted_chunks
 
 INF = float("inf")
@@ -145,7 +147,7 @@ class Selection:
 def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str], id_col: str,
                          value_col: str, cost_col: str, flag_col: str = "portfolio",
                          rel_gap: float = 0.0, node_limit: int = 2_000_000,
-                         max_core: int = 50_000) -> Selection:
+                         max_core: int = 50_000, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Selection:
     """Flag the value-maximising set of items within ``budget`` in every group.
 
     ``id_col`` must be unique within a group.  The report has, per group:
@@ -155,6 +157,8 @@ def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str],
     """
     spark = items.sparkSession
     groups = list(groups)
+    # every branch below reads the items: materialise them once
+    items = cut_lineage(items)
     if not groups:
         items = items.withColumn("_group", F.lit(0))
         grp = ["_group"]
@@ -170,11 +174,18 @@ def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str],
     caps = (items.where(open_cond).select(*grp).distinct()
             .join(forced_cost, grp, "left")
             .withColumn("_cap", F.lit(float(budget)) - F.coalesce(F.col("_forced_cost"), F.lit(0.0))))
-    caps = broadcast_checked(caps.select(*grp, "_cap"))
+    # one count bounds every per-group table below (at most one row per group)
+    caps = caps.select(*grp, "_cap").persist()
+    n_groups = caps.count()
+
+    def per_group(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if n_groups <= max_broadcast_rows else df
+
+    caps = per_group(caps)
     opened = items.where(open_cond).join(caps, grp, "inner")
     cand = opened.where(w <= F.col("_cap"))
     too_big = opened.where(w > F.col("_cap")).withColumn(flag_col, F.lit(0))
-    totals = broadcast_checked(cand.groupBy(*grp).agg(F.sum(w).alias("_open_cost")))
+    totals = per_group(cand.groupBy(*grp).agg(F.sum(w).alias("_open_cost")))
     cand = cand.join(totals, grp, "inner")
     rest = items.where(~open_cond | open_cond.isNull()).withColumn(
         flag_col, F.when(forced_cond, F.lit(1)).otherwise(F.lit(0)))
@@ -188,7 +199,10 @@ def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str],
     chunks = chunk_offsets(keyed, grp, {"cw": w, "cv": v}).join(caps, grp, "inner")
     crossing = chunks.where((F.col("_before_cw") <= F.col("_cap")) &
                             (F.col("_before_cw") + F.col("cw") > F.col("_cap")))
-    crossing = broadcast_checked(crossing.select(*grp, "_pid", "_before_cw", "_before_cv"))
+    # one row per (group, partition) chunk: at most partitions + groups rows
+    chunk_bound = keyed.rdd.getNumPartitions() + n_groups
+    crossing = crossing.select(*grp, "_pid", "_before_cw", "_before_cv")
+    crossing = F.broadcast(crossing) if chunk_bound <= max_broadcast_rows else crossing
     in_chunk = keyed.join(crossing, [*grp, "_pid"], "inner")
     run = Window.partitionBy(*grp, "_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     in_chunk = in_chunk.withColumns({"_run_w": F.sum(w).over(run), "_run_v": F.sum(v).over(run)})
@@ -199,9 +213,33 @@ def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str],
                 (F.col("_before_cv") + F.col("_run_v") - v).alias("v_prefix"),
                 F.col("_cap").alias("cap")), F.col("_mid")).alias("c"))
             .select(*grp, "c.*"))
-    crit = crit.withColumn("ub", F.col("v_prefix") + (F.col("cap") - F.col("w_prefix")) * F.col("r")) \
-        .withColumn("gap", F.col("ub") - F.col("v_prefix"))
-    crit = broadcast_checked(crit)
+    crit = crit.withColumn("ub", F.col("v_prefix") + (F.col("cap") - F.col("w_prefix")) * F.col("r"))
+
+    # A better feasible value: the greedy prefix topped up with later items of
+    # the crossing partition that still fit.  Only that one partition per group
+    # is read, in order, by one pandas task per group.
+    grp_types = dict(items.dtypes)
+    grp_schema = ", ".join(f"{g} {grp_types[g]}" for g in grp)
+
+    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_mid")
+        first = pdf.iloc[0]
+        residual = float(first["cap"]) - float(first["w_prefix"])
+        lb = float(first["v_prefix"])
+        after = pdf[pdf["_mid"] > first["crit_mid"]]
+        for cost, val in zip(after["_w"].to_numpy(dtype=float), after["_v"].to_numpy(dtype=float)):
+            if cost <= residual:
+                residual -= cost
+                lb += val
+        return pd.DataFrame([[*first[grp].tolist(), lb]], columns=[*grp, "_lb"])
+
+    filled = (in_chunk.join(crit.select(*grp, "crit_mid", "cap", "w_prefix", "v_prefix"), grp, "inner")
+              .select(*grp, "_mid", v.alias("_v"), w.alias("_w"), "crit_mid", "cap", "w_prefix", "v_prefix")
+              .groupBy(*grp).applyInPandas(fill, f"{grp_schema}, _lb double"))
+    crit = crit.join(filled, grp, "left").withColumn(
+        "gap", F.col("ub") - F.greatest(F.col("v_prefix"), F.coalesce(F.col("_lb"), F.col("v_prefix")))
+    ).drop("_lb")
+    crit = per_group(crit.persist())
 
     rc = v - F.col("r") * w
     tol = F.col("gap") * F.lit(1 + 1e-9) + F.lit(1e-12)
@@ -218,7 +256,6 @@ def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str],
             .select(*grp, id_col, F.col(value_col).alias("_v"), F.col(cost_col).alias("_w"), "_core_cap"))
 
     id_type = dict(items.dtypes)[id_col]
-    grp_schema = ", ".join(f"{g} {dict(items.dtypes)[g]}" for g in grp)
     out_schema = f"{grp_schema}, {id_col} {id_type}, _take int, _status string, _core_best double, " \
                  f"_core_bound double, _core_n long"
 

@@ -93,23 +93,31 @@ def complete_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFra
     return df.where(cond)
 
 
-def _means(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
-    row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    return np.array([0.0 if row[i] is None else float(row[i]) for i in range(len(cols))])
+def _pilot(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """Values of one complete row, used as the shift of the sums.
+
+    Any value inside the data's range keeps the centred sums accurate (the
+    shifted-data method), and fetching one row stops at the first partition
+    that has one instead of scanning everything.
+    """
+    row = df.select(*[F.col(c).cast("double") for c in cols]).limit(1).collect()
+    if not row:
+        return np.zeros(len(cols))
+    return np.array([float(v) for v in row[0]])
 
 
 def moments(df: DataFrame, features: Sequence[str], label: str, by: str | None = None,
             shift: np.ndarray | None = None) -> dict:
     """Sufficient statistics of complete rows, per value of ``by`` (or one group).
 
-    Sums are taken around ``shift`` (by default the overall means, computed in
-    a first small aggregation) so that centring does not lose precision on
-    large-valued columns such as prices.
+    Sums are taken around ``shift`` (by default the values of one row of the
+    data) so that centring does not lose precision on large-valued columns
+    such as prices; the exact centring is then done on the driver.
     """
     cols = [*features, label]
     rows = complete_rows(df, features, label)
     if shift is None:
-        shift = _means(rows, cols)
+        shift = _pilot(rows, cols)
     z = [F.col(c).cast("double") - F.lit(float(shift[i])) for i, c in enumerate(cols)]
     k = len(cols)
     aggs = [F.count(F.lit(1)).alias("n")]

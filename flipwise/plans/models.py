@@ -37,22 +37,24 @@ class FittedModels:
     time: reg.LinearFit | None = None
 
 
-def encoded_listings(spark: SparkSession, base: str, keep=()):
-    rows = price_capped_listings(spark, base, keep)
-    encoder = location_encoder().fit(rows)
-    return encoder, encoder.transform(rows)
-
+def fit_rows(spark: SparkSession, base: str, capped: DataFrame | None = None) -> FittedModels:
+    """Fit rows of both models (no fitting yet).
 
-def fit_rows(spark: SparkSession, base: str) -> FittedModels:
-    """Fit rows of both models (no fitting yet)."""
-    encoder, encoded = encoded_listings(spark, base)
+    ``capped`` are price-capped enriched listings when the caller has them
+    already (for example read back from a written table); by default they are
+    derived from the raw tables under ``base``.
+    """
+    rows = capped if capped is not None else price_capped_listings(spark, base)
+    encoder = location_encoder().fit(rows)
+    encoded = encoder.transform(rows)
     time_rows = apply_caps(encoded.where(F.col("sold") == 1), TIME_CAPS)
     return FittedModels(encoder, encoded, encoded, time_rows)
 
 
-def fit_models(spark: SparkSession, base: str, which=("price", "time")) -> FittedModels:
+def fit_models(spark: SparkSession, base: str, which=("price", "time"),
+               capped: DataFrame | None = None) -> FittedModels:
     """Fit the L1-penalised price and days-to-sell models."""
-    m = fit_rows(spark, base)
+    m = fit_rows(spark, base, capped)
     if "price" in which:
         m.price = reg.fit_linear(m.price_rows, PRICE_FEATURES, "value", LASSO_ALPHA)
     if "time" in which:

@@ -17,7 +17,8 @@ from ..operators.ordering import with_positions
 from ..session import output_dir
 from ..sources import tables
 from . import models as M
-from .common import BUDGET, PRICE_FEATURES, TIME_FEATURES
+from ..functions.numeric import apply_caps
+from .common import BUDGET, PRICE_CAPS, PRICE_FEATURES, TIME_FEATURES, enriched_listings
 from .sql_views import DISTINCT_VALUATIONS
 
 log = logging.getLogger(__name__)
@@ -163,13 +164,15 @@ def decide_portfolio(spark: SparkSession, base: str, out: str | None = None,
     budgeted selection over the scored rows (each enriched row is an item).
     """
     info = PortfolioDecision()
-    rows = M._validation_rows(spark, base)
+    # the enriched listing table is written once; every later step reads it
+    enriched = tables.write_table(enriched_listings(spark, base), output_dir(spark, "listing_enrichment"))
+    rows = apply_caps(enriched, PRICE_CAPS)
     if validate:
         info.price_validation = M.fold_validation(rows, PRICE_FEATURES, "value", False, False)
         info.time_validation = M.fold_validation(rows, TIME_FEATURES, "time_on_market", True, False)
         info.report["price_validation"] = [r.asDict() for r in info.price_validation.collect()]
         info.report["time_validation"] = [r.asDict() for r in info.time_validation.collect()]
-    models = M.fit_models(spark, base)
+    models = M.fit_models(spark, base, capped=rows)
     info.models = models
     if validate:
         info.price_cv = M.cross_validation_scores(models.price_rows, PRICE_FEATURES, "value")
@@ -177,7 +180,7 @@ def decide_portfolio(spark: SparkSession, base: str, out: str | None = None,
         info.report["price_cv"] = [r.asDict() for r in info.price_cv.collect()]
         info.report["time_cv"] = [r.asDict() for r in info.time_cv.collect()]
         info.residuals = M.censored_residuals(
-            M.apply_caps(models.encoded_listings, M.TIME_CAPS).withColumn(
+            apply_caps(models.encoded_listings, M.TIME_CAPS).withColumn(
                 "market_prediction", models.time.predict()), "time_on_market", "market_prediction")
         info.report["residuals"] = info.residuals.groupBy("sold").agg(
             F.count(F.lit(1)).alias("n"), F.avg("error").alias("mean_error"),

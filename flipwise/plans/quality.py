@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import candidate_rules, listing_rules, with_checks
-from ..operators.upsert import CurrentTable, latest_per_key
+from ..operators.upsert import CurrentTable
 from ..session import output_dir
 from ..sources import tables
 
@@ -44,7 +44,7 @@ def listing_latest_snapshot(spark: SparkSession, base: str, table: str | None =
     rows = tables.listings(spark, base, keep_nan=True)
     current = CurrentTable(spark, table or output_dir(spark, "current_listings"), tables.LISTINGS,
                            ["listing_id"], ["scraped_at"])
-    current.merge(latest_per_key(rows, ["listing_id"], ["scraped_at"]))
+    current.merge(rows)
     return current.read()
 
 
