@@ -229,3 +229,26 @@ WEEKLY_PROJECTED_PROFIT_SQL = _WEEKS + """
 SELECT run_id, week_bin, profit,
        sum(profit) OVER (PARTITION BY run_id ORDER BY week_bin ROWS UNBOUNDED PRECEDING) AS cumulative_profit
 FROM weeks"""
+
+
+def budget_selection_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per valuation run: objective, spend, items bought, upper bound, whether
+    optimality was proven, and the size of the core solved exactly."""
+    _, sel = run_selection(spark, base)
+    return sel.report.select("run_id", "objective", "spend", "n_selected", "upper_bound", "status", "core_size")
+
+
+def portfolio_decision_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One line about the purchase decision: objective, spend, items bought,
+    proof status, and the mean validation errors of both models."""
+    _, info = decide_portfolio(spark, base)
+    sel = info.report["selection"]
+
+    def mean_error(key):
+        vals = [r["mean_error"] for r in info.report.get(key, []) if r["mean_error"] is not None]
+        return float(sum(vals) / len(vals)) if vals else None
+
+    row = (float(sel["objective"]), float(sel["spend"]), int(sel["n_selected"]), float(sel["upper_bound"]),
+           sel["status"], int(sel["core_size"]), mean_error("price_validation"), mean_error("time_validation"))
+    return spark.createDataFrame([row], "objective double, spend double, n_selected long, upper_bound double, "
+                                        "status string, core_size long, price_mape double, time_error double")
