@@ -6,9 +6,10 @@ so an input row matching k addresses gives k output rows.  The neighbourhood
 ``bairro`` is parsed from the address text.
 
 Scale: the address table is broadcast when its row count is under the checked
-limit; otherwise both sides shuffle on the coordinates and adaptive execution
-splits the partition of the hot building (one coordinate pair can hold a large
-share of all listing rows).
+limit, so listings are never shuffled for the join.  Otherwise both sides
+shuffle on the coordinates, and coordinates holding a large share of the rows
+(one building can hold a tenth of all listings) are salted: their rows are
+spread over many buckets and their few address rows copied into each.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.address import neighbourhood
-from .joins import broadcast_checked
+from .joins import skew_aware_join
 
 COORDS = ["latitude", "longitude"]
 
@@ -30,23 +31,24 @@ CANDIDATE_FIELDS = ["candidate_id", "rooms", "garages", "useful_area", "interior
 
 def match_addresses(rows: DataFrame, addresses: DataFrame,
                     address_cols: Sequence[str] = ("row_index", "endereco"),
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                    max_broadcast_rows: int = 1_000_000, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Inner join of ``rows`` to every address row at exactly the same coordinates."""
     side = addresses.select(*COORDS, *address_cols)
-    side = broadcast_checked(side, max_broadcast_rows, persist=False)
-    return rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
-        .join(side, COORDS, "inner")
+    located = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return skew_aware_join(located, side, COORDS, "inner", max_broadcast_rows,
+                           spread_by=list(spread_by) if spread_by else None)
 
 
 def enrich(rows: DataFrame, addresses: DataFrame, fields: Sequence[str],
-           keep: Sequence[str] = ()) -> DataFrame:
+           keep: Sequence[str] = (), max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Join to addresses, parse ``bairro`` and keep ``fields`` plus ``keep``.
 
     ``keep`` may name address columns (``row_index``, ``endereco``,
     ``new_bairro``) or coordinates to carry along.
     """
     address_cols = ["endereco"] + [c for c in keep if c in ("row_index", "new_bairro", "point_location")]
-    joined = match_addresses(rows, addresses, address_cols)
+    kept = [c for c in [*fields, *keep] if c in rows.columns]
+    joined = match_addresses(rows, addresses, address_cols, max_broadcast_rows, spread_by=kept)
     extra = [c for c in keep if c not in fields]
     return joined.select(*fields, neighbourhood(F.col("endereco")).alias("bairro"), *extra)
 
