@@ -100,3 +100,24 @@ WITH ok AS (
 SELECT p.point_id, p.latitude, p.longitude, ok.formatted_address AS endereco, """ + _PICK + """ AS bairro,
        ok.location.lat AS point_lat, ok.location.lng AS point_lng
 FROM ok JOIN gps_points p USING (point_id) WHERE rn = 1"""
+
+UNMATCHED_LISTING_NEAREST_ADDRESS_SQL = """
+WITH unmatched AS (
+  SELECT l.listing_id, l.scraped_at, l.latitude, l.longitude FROM listings l
+  WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL AND NOT isnan(l.latitude) AND NOT isnan(l.longitude)
+    AND NOT EXISTS (SELECT 1 FROM addresses a WHERE a.latitude = l.latitude AND a.longitude = l.longitude)),
+coords AS (SELECT DISTINCT latitude, longitude FROM unmatched),
+pairs AS (
+  SELECT c.latitude, c.longitude, a.row_index, a.endereco,
+         2 * 6371000 * asin(least(1, sqrt(
+           pow(sin(radians(a.latitude - c.latitude) / 2), 2) +
+           cos(radians(c.latitude)) * cos(radians(a.latitude)) *
+           pow(sin(radians(a.longitude - c.longitude) / 2), 2)))) AS distance_m
+  FROM coords c, addresses a),
+best AS (
+  SELECT latitude, longitude, arg_min(row_index, (distance_m, row_index)) AS row_index, min(distance_m) AS distance_m
+  FROM pairs WHERE distance_m <= 150 GROUP BY latitude, longitude)
+SELECT u.listing_id, u.scraped_at, b.row_index, b.distance_m,
+       string_split(string_split(a.endereco, ',')[-4], '-')[-1] AS bairro
+FROM unmatched u LEFT JOIN best b ON u.latitude = b.latitude AND u.longitude = b.longitude
+LEFT JOIN addresses a ON a.row_index = b.row_index"""

@@ -47,6 +47,7 @@ CASES = [
     (P.weekly_projected_sales, P.WEEKLY_PROJECTED_SALES_SQL),
     (P.weekly_projected_profit, P.WEEKLY_PROJECTED_PROFIT_SQL),
     (G.nearest_address_lookup, G.NEAREST_ADDRESS_LOOKUP_SQL),
+    (G.unmatched_listing_nearest_address, G.UNMATCHED_LISTING_NEAREST_ADDRESS_SQL),
     (G.geocode_neighbourhood_pick, G.GEOCODE_NEIGHBOURHOOD_PICK_SQL),
     (G.geocode_address_table, G.GEOCODE_ADDRESS_TABLE_SQL),
     (Q.listing_validation, Q.LISTING_VALIDATION_SQL),
