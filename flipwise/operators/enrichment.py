@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.address import neighbourhood
+from ..sources.tables import located
 from .joins import skew_aware_join
 
 COORDS = ["latitude", "longitude"]
@@ -34,8 +35,7 @@ def match_addresses(rows: DataFrame, addresses: DataFrame,
                     max_broadcast_rows: int = 1_000_000, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Inner join of ``rows`` to every address row at exactly the same coordinates."""
     side = addresses.select(*COORDS, *address_cols)
-    located = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return skew_aware_join(located, side, COORDS, "inner", max_broadcast_rows,
+    return skew_aware_join(rows.where(located()), side, COORDS, "inner", max_broadcast_rows,
                            spread_by=list(spread_by) if spread_by else None)
 
 

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import located
 from ..functions.geo import cell_of, cell_size_deg, haversine_m, lon_half_width_deg
 
 
@@ -39,7 +40,7 @@ def nearest_within(points: DataFrame, targets: DataFrame, radius_m: float, point
     }).withColumn("_cx", F.explode(F.sequence(cell_of(F.col("_tlon") - half, size),
                                               cell_of(F.col("_tlon") + half, size))))
     p = points.select(*point_key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon")) \
-        .where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull()) \
+        .where(located("_plat", "_plon")) \
         .withColumns({"_cy": cell_of(F.col("_plat"), size), "_cx": cell_of(F.col("_plon"), size)})
     pairs = p.join(t, ["_cy", "_cx"], "inner").withColumn(
         "distance_m", haversine_m(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon")))

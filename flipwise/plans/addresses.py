@@ -93,8 +93,7 @@ def duplicate_address_coordinates(spark: SparkSession, base: str) -> DataFrame:
 
 def unmatched_listing_coordinates(spark: SparkSession, base: str) -> DataFrame:
     """Listing coordinates with no exactly equal address coordinates."""
-    listings = tables.listings(spark, base).where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    listings = tables.listings(spark, base).where(tables.located())
     coords = tables.addresses(spark, base).select(*COORDS).distinct()
     missing = listings.join(coords, COORDS, "left_anti")
     return missing.groupBy(*COORDS).agg(F.count(F.lit(1)).alias("n_rows"),

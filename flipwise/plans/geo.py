@@ -30,7 +30,7 @@ def nearest_address_lookup(spark: SparkSession, base: str, radius_m: float = DEF
 def unmatched_listing_nearest_address(spark: SparkSession, base: str,
                                       radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Address and neighbourhood for listing rows whose coordinates match no address."""
-    listings = tables.listings(spark, base).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    listings = tables.listings(spark, base).where(tables.located())
     addr = tables.addresses(spark, base)
     unmatched = listings.join(addr.select(*COORDS).distinct(), COORDS, "left_anti")
     coords = unmatched.select(*COORDS).distinct()

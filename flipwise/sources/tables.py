@@ -99,9 +99,21 @@ def nan_to_null(col: Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
+# Coordinates stay as stored: every consumer filters them with ``located``,
+# which tests NULL on the raw column so the scan can skip rows early.
+COORDINATES = ("latitude", "longitude")
+
+
+def located(lat: str = "latitude", lon: str = "longitude") -> Column:
+    """Both coordinates present: not NULL and not NaN."""
+    return (F.col(lat).isNotNull() & F.col(lon).isNotNull()
+            & ~F.isnan(F.col(lat)) & ~F.isnan(F.col(lon)))
+
+
 def with_nan_as_null(df: DataFrame) -> DataFrame:
-    """Replace NaN by NULL in every top-level double column."""
-    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    """Replace NaN by NULL in every top-level double column but the coordinates."""
+    doubles = [f.name for f in df.schema.fields
+               if isinstance(f.dataType, T.DoubleType) and f.name not in COORDINATES]
     if not doubles:
         return df
     return df.withColumns({c: nan_to_null(F.col(c)) for c in doubles})
