@@ -3,9 +3,10 @@
 Keeping, per key, the row with the greatest ordering value is commutative,
 associative and idempotent, so merging batches in any order, any number of
 times (a replay after a failure included) gives the same table.  The
-current-state table is a folder of immutable versions plus a one-line pointer
-to the newest complete version; a merge writes a new version and then moves
-the pointer, so a reader never sees a half-written table.
+current-state table is a folder of immutable snapshot versions plus a
+one-line pointer to the newest complete one (a merge writes a new version and
+then moves the pointer, so a reader never sees a half-written table), and a
+log of micro-batch updates that readers merge in.
 """
 
 from __future__ import annotations
@@ -31,7 +32,20 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 class CurrentTable:
-    """A table holding the latest row per key, updated by merges."""
+    """A table holding the latest row per key.
+
+    Two ways to update it:
+
+    * :meth:`merge` folds a batch into a new snapshot version at once (batch jobs);
+    * :meth:`append` writes only a micro-batch's rows to ``log/batch_id=N``
+      (overwritten if the batch is replayed), and :meth:`read` merges the
+      snapshot with the log.  :meth:`compact` folds the log into a new snapshot
+      now and then, so a stream writes work proportional to its batches, not to
+      the whole table.
+
+    The latest-row merge is idempotent and order-free, so a log batch that is
+    also inside the snapshot, or a replayed batch, changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str],
                  order: Sequence[str]):
@@ -42,29 +56,74 @@ class CurrentTable:
     def _pointer(self) -> str:
         return f"{self.path}/_current"
 
-    def current_version(self) -> str | None:
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/log"
+
+    def _state(self) -> tuple[str | None, int]:
         try:
-            row = self.spark.read.schema("version string").json(self._pointer).first()
+            row = self.spark.read.schema("version string, upto long").json(self._pointer).first()
         except AnalysisException:
-            return None
-        return row["version"] if row else None
+            return None, -1
+        if not row:
+            return None, -1
+        return row["version"], -1 if row["upto"] is None else int(row["upto"])
 
-    def read(self) -> DataFrame:
-        version = self.current_version()
+    def current_version(self) -> str | None:
+        return self._state()[0]
+
+    def _snapshot(self, version: str | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version}")
 
-    def merge(self, updates: DataFrame) -> str:
-        """Merge ``updates`` (same columns) and publish the result as a new version."""
-        merged = latest_per_key(self.read().unionByName(updates.select(*self.schema.fieldNames())),
-                                self.key, self.order)
+    def _log_rows(self, after: int) -> DataFrame | None:
+        log_schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        try:
+            log = self.spark.read.schema(log_schema).parquet(self._log)
+        except AnalysisException:
+            return None
+        return log.where(F.col("batch_id") > after).drop("batch_id")
+
+    def read(self) -> DataFrame:
+        version, upto = self._state()
+        snap = self._snapshot(version)
+        log = self._log_rows(upto)
+        if log is None:
+            return snap
+        return latest_per_key(snap.unionByName(log), self.key, self.order)
+
+    def _publish(self, df: DataFrame, upto: int) -> str:
         version = f"v-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1) \
+        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        self.spark.createDataFrame([(version, upto)], "version string, upto long").coalesce(1) \
             .write.mode("overwrite").json(self._pointer)
         return version
 
+    def merge(self, updates: DataFrame) -> str:
+        """Merge ``updates`` (same columns) and publish the result as a new snapshot."""
+        _, upto = self._state()
+        merged = latest_per_key(self.read().unionByName(updates.select(*self.schema.fieldNames())),
+                                self.key, self.order)
+        return self._publish(merged, upto)
+
+    def append(self, updates: DataFrame, batch_id: int) -> None:
+        """Record one micro-batch's latest rows in the log (idempotent per batch)."""
+        latest = latest_per_key(updates.select(*self.schema.fieldNames()), self.key, self.order)
+        latest.write.mode("overwrite").parquet(f"{self._log}/batch_id={int(batch_id)}")
+
+    def compact(self, upto: int) -> str:
+        """Fold every log batch up to ``upto`` into a new snapshot."""
+        version, done = self._state()
+        log = self._log_rows(done)
+        snap = self._snapshot(version)
+        if log is not None:
+            log_schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+            upto_rows = self.spark.read.schema(log_schema).parquet(self._log) \
+                .where((F.col("batch_id") > done) & (F.col("batch_id") <= upto)).drop("batch_id")
+            snap = latest_per_key(snap.unionByName(upto_rows), self.key, self.order)
+        return self._publish(snap, max(upto, done))
+
 
 class PublishedTable:
     """A table replaced as a whole (a small report), readable at any time.
@@ -80,9 +139,9 @@ class PublishedTable:
         t = self._t
         version = f"v-{uuid.uuid4().hex}"
         df.select(*t.schema.fieldNames()).write.mode("errorifexists").parquet(f"{t.path}/{version}")
-        t.spark.createDataFrame([(version,)], "version string").coalesce(1) \
+        t.spark.createDataFrame([(version, -1)], "version string, upto long").coalesce(1) \
             .write.mode("overwrite").json(t._pointer)
         return version
 
     def read(self) -> DataFrame:
-        return self._t.read()
+        return self._t._snapshot(self._t.current_version())

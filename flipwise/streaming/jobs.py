@@ -58,13 +58,18 @@ def current_listings(spark: SparkSession, paths: StreamPaths) -> CurrentTable:
     return CurrentTable(spark, f"{paths.sink}/current", tables.LISTINGS, ["listing_id"], ["scraped_at"])
 
 
-def listing_ingest_stream(spark: SparkSession, source: str, paths: StreamPaths) -> StreamingQuery:
+COMPACT_EVERY = 10
+
+
+def listing_ingest_stream(spark: SparkSession, source: str, paths: StreamPaths,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Validate each micro-batch; quarantine failures; upsert valid rows by listing_id.
 
-    Quarantined rows of batch N go to ``quarantine/batch_id=N`` (overwritten on
-    replay); the upsert keeps the latest scraped row per listing, which is
-    idempotent and order-insensitive, so late or replayed rows never win over
-    newer ones.
+    Quarantined rows of batch N go to ``quarantine/batch_id=N`` and the batch's
+    latest valid row per listing to the current table's log (both overwritten
+    on replay); every ``compact_every`` batches the log is folded into a new
+    snapshot.  The latest-row merge is idempotent and order-insensitive, so
+    late or replayed rows never win over newer ones.
     """
     current = current_listings(spark, paths)
     quarantine = f"{paths.sink}/quarantine"
@@ -74,7 +79,9 @@ def listing_ingest_stream(spark: SparkSession, source: str, paths: StreamPaths)
         checked.where(~F.col("valid")).drop("valid") \
             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         valid = checked.where(F.col("valid")).drop("valid", "reason")
-        current.merge(latest_per_key(valid, ["listing_id"], ["scraped_at"]))
+        current.append(valid, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            current.compact(batch_id)
         checked.unpersist()
 
     stream = file_stream(spark, source, tables.LISTINGS)
@@ -138,7 +145,7 @@ def current_addresses(spark: SparkSession, paths: StreamPaths) -> CurrentTable:
 
 
 def geocode_ingest_stream(spark: SparkSession, source: str, points: DataFrame,
-                          paths: StreamPaths) -> StreamingQuery:
+                          paths: StreamPaths, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Non-OK responses to a side table; the newest OK response per point upserted."""
     current = current_addresses(spark, paths)
     rejected = f"{paths.sink}/rejected"
@@ -150,7 +157,9 @@ def geocode_ingest_stream(spark: SparkSession, source: str, points: DataFrame,
         newest = latest_per_key(ok, ["point_id"], ["requested_at", "response_id"])
         rows = address_rows(points, newest).join(newest.select("point_id", "requested_at", "response_id"),
                                                  "point_id", "inner")
-        current.merge(rows)
+        current.append(rows, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            current.compact(batch_id)
         batch.unpersist()
 
     stream = file_stream(spark, source, tables.GEOCODES)

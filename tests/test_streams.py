@@ -86,3 +86,20 @@ def test_merge_is_order_free_and_idempotent(spark):
     t.merge(late)
     once = latest_per_key(rows, ["listing_id"], ["scraped_at"])
     assert sorted(map(str, rows_of_spark(t.read()))) == sorted(map(str, rows_of_spark(once)))
+
+
+def test_log_append_compact_and_replay(spark):
+    base = data_dir("odd")
+    rows = tables.listings(spark, base, keep_nan=True)
+    parts = [rows.where(F.pmod(F.xxhash64("listing_id", "scraped_at"), F.lit(4)) == i) for i in range(4)]
+    t = CurrentTable(spark, tempfile.mkdtemp(prefix="log-"), tables.LISTINGS, ["listing_id"], ["scraped_at"])
+    t.append(parts[2], 0)
+    t.append(parts[0], 1)
+    t.append(parts[0], 1)  # a replayed batch
+    t.compact(1)
+    t.append(parts[3], 2)
+    t.append(parts[1], 3)
+    t.compact(2)
+    t.append(parts[2], 4)  # a late replay of old rows changes nothing
+    once = latest_per_key(rows, ["listing_id"], ["scraped_at"])
+    assert sorted(map(str, rows_of_spark(t.read()))) == sorted(map(str, rows_of_spark(once)))
