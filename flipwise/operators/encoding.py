@@ -50,7 +50,7 @@ def rare_grouping(rows: DataFrame, key: str = "bairro", threshold: int = 50,
     return counts.withColumn(f"{key}_categ", categ_column(key, F.col(f"{key}_count"), threshold))
 
 
-def _partial_sums(rows: DataFrame, key: str, count_col: str, group_extra: Sequence[str] = ()) -> DataFrame:
+def partial_sums(rows: DataFrame, key: str, count_col: str, group_extra: Sequence[str] = ()) -> DataFrame:
     """Per (extra keys, category): counted rows and sum/count of each measure."""
     aggs = [F.count(count_col).alias("_n_known")]
     for measure, _ in PROFILE_MEASURES:
@@ -59,11 +59,11 @@ def _partial_sums(rows: DataFrame, key: str, count_col: str, group_extra: Sequen
     return rows.where(F.col(key).isNotNull()).groupBy(*group_extra, key).agg(*aggs)
 
 
-def _with_categ(sums: DataFrame, key: str, threshold: int) -> DataFrame:
+def assign_groups(sums: DataFrame, key: str, threshold: int) -> DataFrame:
     return sums.withColumn(f"{key}_categ", categ_column(key, F.col("_n_known"), threshold))
 
 
-def _profile_from_sums(mapped: DataFrame, key: str, group_extra: Sequence[str] = ()) -> DataFrame:
+def profile_from_sums(mapped: DataFrame, key: str, group_extra: Sequence[str] = ()) -> DataFrame:
     """Profile means per category group, from per-category partial sums."""
     categ = f"{key}_categ"
     aggs = [F.try_divide(F.sum(f"_s_{measure}"), F.sum(f"_c_{measure}")).alias(f"{prefix}_{categ}")
@@ -71,11 +71,11 @@ def _profile_from_sums(mapped: DataFrame, key: str, group_extra: Sequence[str] =
     return mapped.groupBy(*group_extra, categ).agg(*aggs)
 
 
-def _lookup_from_sums(sums: DataFrame, key: str, threshold: int, group_extra: Sequence[str] = ()) -> DataFrame:
+def lookup_from_sums(sums: DataFrame, key: str, threshold: int, group_extra: Sequence[str] = ()) -> DataFrame:
     """Category mapping and profile from per-category partial sums (small input)."""
     categ = f"{key}_categ"
-    mapped = _with_categ(sums, key, threshold)
-    profile = _profile_from_sums(mapped, key, group_extra)
+    mapped = assign_groups(sums, key, threshold)
+    profile = profile_from_sums(mapped, key, group_extra)
     return mapped.select(*group_extra, key, F.col("_n_known").alias(f"{key}_count"), categ) \
         .join(profile, [*group_extra, categ], "inner")
 
@@ -87,8 +87,8 @@ def location_profile(rows: DataFrame, key: str = "bairro", threshold: int = 50,
     Computed from a single aggregation by raw category followed by a re-grouping
     of that small table, so the fit rows are scanned once.
     """
-    mapped = _with_categ(_partial_sums(rows, key, count_col), key, threshold)
-    return _profile_from_sums(mapped, key)
+    mapped = assign_groups(partial_sums(rows, key, count_col), key, threshold)
+    return profile_from_sums(mapped, key)
 
 
 @dataclass
@@ -119,7 +119,7 @@ class LocationEncoder:
     count_col: str = "sold"
 
     def fit(self, rows: DataFrame) -> LocationEncoderModel:
-        lookup = _lookup_from_sums(_partial_sums(rows, self.key, self.count_col), self.key, self.threshold)
+        lookup = lookup_from_sums(partial_sums(rows, self.key, self.count_col), self.key, self.threshold)
         return LocationEncoderModel(self.key, lookup)
 
 
@@ -131,13 +131,13 @@ def fold_lookups(rows: DataFrame, fold_col: str, folds: Sequence[int], key: str
     sums are then derived from that small table, so k folds cost one scan.
     Result columns: ``_holdout``, ``key`` and the encoder outputs.
     """
-    sums = _partial_sums(rows, key, count_col, [fold_col])
+    sums = partial_sums(rows, key, count_col, [fold_col])
     value_cols = [c for c in sums.columns if c.startswith("_")]
     holdouts = F.array(*[F.lit(int(f)) for f in folds])
     train = (sums.withColumn("_holdout", F.explode(holdouts))
              .where(F.col(fold_col) != F.col("_holdout"))
              .groupBy("_holdout", key).agg(*[F.sum(c).alias(c) for c in value_cols]))
-    return _lookup_from_sums(train, key, threshold, ["_holdout"])
+    return lookup_from_sums(train, key, threshold, ["_holdout"])
 
 
 def share_table(rows: DataFrame, key: str = "bairro") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.encoding import _partial_sums, _profile_from_sums, _with_categ, profile_names
+from ..operators.encoding import assign_groups, partial_sums, profile_from_sums, profile_names
 from ..operators.enrichment import enrich_listings
 from ..operators.quality import listing_rules, with_checks
 from ..operators.upsert import CurrentTable, PublishedTable, latest_per_key
@@ -108,10 +108,10 @@ def neighbourhood_profile_stream(spark: SparkSession, source: str, addresses: Da
     republished after every batch from that small table."""
     published = PublishedTable(spark, f"{paths.sink}/profile", PROFILE_SCHEMA)
     stream = tables.with_nan_as_null(file_stream(spark, source, tables.LISTINGS))
-    sums = _partial_sums(enrich_listings(stream, addresses), "bairro", "sold")
+    sums = partial_sums(enrich_listings(stream, addresses), "bairro", "sold")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        published.publish(_profile_from_sums(_with_categ(batch, "bairro", RARE_THRESHOLD), "bairro"))
+        published.publish(profile_from_sums(assign_groups(batch, "bairro", RARE_THRESHOLD), "bairro"))
 
     return (sums.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", f"{paths.checkpoint}/profile")
