@@ -5,6 +5,7 @@ decision from raw listings, candidates and addresses."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -167,24 +168,36 @@ def decide_portfolio(spark: SparkSession, base: str, out: str | None = None,
     # the enriched listing table is written once; every later step reads it
     enriched = tables.write_table(enriched_listings(spark, base), output_dir(spark, "listing_enrichment"))
     rows = apply_caps(enriched, PRICE_CAPS)
-    if validate:
-        info.price_validation = M.fold_validation(rows, PRICE_FEATURES, "value", False, False)
-        info.time_validation = M.fold_validation(rows, TIME_FEATURES, "time_on_market", True, False)
-        info.report["price_validation"] = [r.asDict() for r in info.price_validation.collect()]
-        info.report["time_validation"] = [r.asDict() for r in info.time_validation.collect()]
     models = M.fit_models(spark, base, capped=rows)
     info.models = models
     if validate:
-        info.price_cv = M.cross_validation_scores(models.price_rows, PRICE_FEATURES, "value")
-        info.time_cv = M.cross_validation_scores(models.time_rows, TIME_FEATURES, "time_on_market")
-        info.report["price_cv"] = [r.asDict() for r in info.price_cv.collect()]
-        info.report["time_cv"] = [r.asDict() for r in info.time_cv.collect()]
-        info.residuals = M.censored_residuals(
-            apply_caps(models.encoded_listings, M.TIME_CAPS).withColumn(
-                "market_prediction", models.time.predict()), "time_on_market", "market_prediction")
-        info.report["residuals"] = info.residuals.groupBy("sold").agg(
-            F.count(F.lit(1)).alias("n"), F.avg("error").alias("mean_error"),
-            F.avg("time_rate_error").alias("mean_rate")).collect()
+        def residual_summary():
+            info.residuals = M.censored_residuals(
+                apply_caps(models.encoded_listings, M.TIME_CAPS).withColumn(
+                    "market_prediction", models.time.predict()), "time_on_market", "market_prediction")
+            return info.residuals.groupBy("sold").agg(
+                F.count(F.lit(1)).alias("n"), F.avg("error").alias("mean_error"),
+                F.avg("time_rate_error").alias("mean_rate"))
+
+        checks = {
+            "price_validation": lambda: M.fold_validation(rows, PRICE_FEATURES, "value", False, False),
+            "time_validation": lambda: M.fold_validation(rows, TIME_FEATURES, "time_on_market", True, False),
+            "price_cv": lambda: M.cross_validation_scores(models.price_rows, PRICE_FEATURES, "value"),
+            "time_cv": lambda: M.cross_validation_scores(models.time_rows, TIME_FEATURES, "time_on_market"),
+            "residuals": residual_summary,
+        }
+
+        def run(build):
+            df = build()
+            return df, [r.asDict() for r in df.collect()]
+
+        # independent steps: submit them together so their small stages share the cluster
+        with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+            done = {k: pool.submit(run, build) for k, build in checks.items()}
+        results = {k: f.result() for k, f in done.items()}
+        info.report.update({k: rows_ for k, (_, rows_) in results.items()})
+        info.price_validation, info.time_validation = results["price_validation"][0], results["time_validation"][0]
+        info.price_cv, info.time_cv = results["price_cv"][0], results["time_cv"][0]
     scored = M.score_candidates(spark, base, models, keep=["row_index"])
     items = scored.withColumn("_item", F.concat_ws(":", F.col("candidate_id").cast("string"),
                                                    F.col("row_index").cast("string")))
