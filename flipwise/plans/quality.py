@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.quality import candidate_rules, listing_rules, with_checks
@@ -75,3 +75,39 @@ LISTING_LATEST_SNAPSHOT_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at DESC) AS rn FROM listings)
 WHERE rn = 1"""
+
+
+def listing_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per listing: scrapes seen, first and latest known asking price, price cuts.
+
+    Exact copies of a scrape count once; scrapes without a price do not set
+    the first or latest price.  A cut is a scrape whose price is
+    below the previous scrape's price (both known).  The window is partitioned
+    by listing, and a listing has only a handful of scrapes, so no task holds
+    more than a few rows of one key.
+    """
+    rows = tables.listings(spark, base).select("listing_id", "scraped_at", "value") \
+        .dropDuplicates(["listing_id", "scraped_at"])
+    order = Window.partitionBy("listing_id").orderBy("scraped_at")
+    prev = F.lag("value").over(order)
+    marked = rows.withColumn("_cut", F.coalesce((F.col("value") < prev).cast("int"), F.lit(0)))
+    return marked.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("n_scrapes"),
+        F.min("scraped_at").alias("first_scraped_at"),
+        F.max("scraped_at").alias("last_scraped_at"),
+        F.min_by("value", F.when(F.col("value").isNotNull(), F.col("scraped_at"))).alias("first_value"),
+        F.max_by("value", F.when(F.col("value").isNotNull(), F.col("scraped_at"))).alias("last_value"),
+        F.sum("_cut").cast("long").alias("n_price_cuts"))
+
+
+LISTING_PRICE_HISTORY_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (listing_id, scraped_at) listing_id, scraped_at,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM listings ORDER BY listing_id, scraped_at),
+m AS (SELECT *, coalesce(CAST(value < lag(value) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS INTEGER), 0)
+                AS cut FROM s)
+SELECT listing_id, count(*) AS n_scrapes, min(scraped_at) AS first_scraped_at, max(scraped_at) AS last_scraped_at,
+       arg_min(value, scraped_at) AS first_value, arg_max(value, scraped_at) AS last_value,
+       CAST(sum(cut) AS BIGINT) AS n_price_cuts
+FROM m GROUP BY listing_id"""

@@ -53,6 +53,7 @@ CASES = [
     (Q.listing_validation, Q.LISTING_VALIDATION_SQL),
     (Q.candidate_validation, Q.CANDIDATE_VALIDATION_SQL),
     (Q.listing_latest_snapshot, Q.LISTING_LATEST_SNAPSHOT_SQL),
+    (Q.listing_price_history, Q.LISTING_PRICE_HISTORY_SQL),
     (S.valuation_stream_dedup, "SELECT DISTINCT * FROM valuations"),
     (S.geocode_stream_ingest, G.GEOCODE_ADDRESS_TABLE_SQL),
     (S.listing_stream_neighbourhood_profile, M.NEIGHBOURHOOD_PROFILE_SQL),
