@@ -34,7 +34,13 @@ class StreamPaths:
         return cls(f"{root}/sink", f"{root}/checkpoint")
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
+# files per micro-batch: large enough to keep a cluster busy, small enough to
+# bound the work one batch redoes after a failure
+MAX_FILES_PER_BATCH = 64
+
+
+def file_stream(spark: SparkSession, source: str, schema: T.StructType,
+                max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Parquet files at ``source`` (a folder, or one ``.parquet`` file) as an
     append-only stream, a few files per batch."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
