@@ -153,3 +153,73 @@ def share_merge_lookup(rows: DataFrame, key: str = "bairro", min_share: float =
     shares = share_table(rows, key)
     return shares.select(key, F.when(F.col("share") >= F.lit(min_share), F.col(key))
                          .otherwise(F.lit(other)).alias(f"{key}_merged"))
+
+
+def indicator_name(level: str, prefix: str = "bairro_merged") -> str:
+    return f"{prefix}_{level}"
+
+
+def indicators(col: str, levels: Sequence[str]) -> list[Column]:
+    """0/1 column per level; a NULL or other value gives 0 everywhere."""
+    return [F.coalesce((F.col(col) == F.lit(lv)).cast("int"), F.lit(0)).alias(indicator_name(lv, col))
+            for lv in levels]
+
+
+def shared_levels(a: DataFrame, b: DataFrame, col: str) -> list[str]:
+    """Non-null values of ``col`` present in both tables.
+
+    Used for indicator columns over share-merged levels: each kept level holds
+    at least the minimum share of the fit rows, so there are at most
+    1 / min_share + 1 of them and collecting them is bounded.
+    """
+    both = a.select(col).distinct().intersect(b.select(col).distinct()).where(F.col(col).isNotNull())
+    return sorted(r[col] for r in both.collect())
+
+
+@dataclass
+class PriceBandModel:
+    """Fitted price-band encoder: band and merged level per neighbourhood."""
+
+    key: str
+    bands: DataFrame       # key, {key}_faixa
+    merged: DataFrame      # key, {key}_merged
+    unseen_band: int | None = None
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Attach band and merged level; unseen neighbourhoods get ``unseen_band``
+        (NULL by default) and a NULL merged level."""
+        out = df.join(broadcast_checked(self.merged), self.key, "left") \
+            .join(broadcast_checked(self.bands), self.key, "left")
+        if self.unseen_band is not None:
+            band = f"{self.key}_faixa"
+            out = out.withColumn(band, F.coalesce(F.col(band), F.lit(int(self.unseen_band))))
+        return out
+
+    def transform_pair(self, fit_rows: DataFrame, scored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both tables encoded, with indicator columns for the merged levels
+        present in both (so the two tables end with the same columns)."""
+        a, b = self.transform(fit_rows), self.transform(scored)
+        merged = f"{self.key}_merged"
+        levels = shared_levels(a, b, merged)
+        return a.select("*", *indicators(merged, levels)), b.select("*", *indicators(merged, levels))
+
+
+@dataclass
+class PriceBandEncoder:
+    """Learn, on listings, each neighbourhood's price-per-m2 decile band
+    (neighbourhoods weigh equally) and its share-merged level (< 1 % -> 'Other')."""
+
+    key: str = "bairro"
+    price: str = "value"
+    area: str = "useful_area"
+    min_share: float = 0.01
+    unseen_band: int | None = None
+
+    def fit(self, rows: DataFrame) -> PriceBandModel:
+        from .bands import category_means, decile_bands
+        priced = rows.withColumn("_price_m2", F.try_divide(F.col(self.price), F.col(self.area)))
+        band = f"{self.key}_faixa"
+        bands = decile_bands(category_means(priced, self.key, "_price_m2", "_mean"), "_mean", band) \
+            .select(self.key, band)
+        merged = share_merge_lookup(rows, self.key, self.min_share)
+        return PriceBandModel(self.key, bands, merged, self.unseen_band)

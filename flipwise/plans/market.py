@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ..functions.address import street
 from ..functions.numeric import apply_caps, trunc_bin
 from ..operators.bands import category_means, decile_bands
-from ..operators.encoding import (location_profile, rare_grouping, share_merge_lookup,
-                                  share_table)
+from ..operators.encoding import (PriceBandEncoder, indicators, location_profile, rare_grouping,
+                                  share_merge_lookup, share_table, shared_levels)
 from ..operators.joins import broadcast_checked
 from ..operators.ordering import with_positions
 from ..session import output_dir
@@ -242,22 +242,6 @@ def _merged(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.join(broadcast_checked(lookup), "bairro", "left")
 
 
-def _level_name(level: str) -> str:
-    return f"bairro_merged_{level}"
-
-
-def common_levels(listing_levels: DataFrame, candidate_levels: DataFrame) -> list[str]:
-    """Merged levels present in both tables.  At most 101 (100 levels of >= 1 %
-    plus 'Other'), so collecting them to build the projection is bounded."""
-    both = listing_levels.intersect(candidate_levels).where(F.col("bairro_merged").isNotNull())
-    return sorted(r["bairro_merged"] for r in both.collect())
-
-
-def indicator_columns(levels: list[str]) -> list:
-    return [F.coalesce((F.col("bairro_merged") == F.lit(lv)).cast("int"), F.lit(0)).alias(_level_name(lv))
-            for lv in levels]
-
-
 def neighbourhood_one_hot(spark: SparkSession, base: str) -> DataFrame:
     """Indicator columns per merged neighbourhood level, for listings and candidates.
 
@@ -268,8 +252,8 @@ def neighbourhood_one_hot(spark: SparkSession, base: str) -> DataFrame:
     lookup = share_merge_lookup(listings, "bairro", 0.01)
     lrows = _merged(listings, lookup)
     crows = _merged(enriched_candidates(spark, base, keep=["row_index"]), lookup)
-    levels = common_levels(lrows.select("bairro_merged").distinct(), crows.select("bairro_merged").distinct())
-    ind = indicator_columns(levels)
+    levels = shared_levels(lrows, crows, "bairro_merged")
+    ind = indicators("bairro_merged", levels)
     left = lrows.select(F.lit("listing").alias("table"), F.col("listing_id").alias("row_id"),
                         "scraped_at", "row_index", "bairro", "bairro_merged", *ind)
     right = crows.select(F.lit("candidate").alias("table"), F.col("candidate_id").alias("row_id"),
@@ -283,23 +267,16 @@ def price_band_encoder(spark: SparkSession, base: str, unseen_band: int | None =
 
     The band of a neighbourhood is its price-per-m2 decile among listing
     neighbourhoods; candidates from neighbourhoods unseen in listings get
-    ``unseen_band`` (NULL by default) and all-zero indicators.
+    ``unseen_band`` (NULL by default) and all-zero indicators.  Indicator
+    columns exist for the merged levels present in both tables.
     """
-    listings = enriched_listings(spark, base).withColumn(
-        "price_m2", F.try_divide(F.col("value"), F.col("useful_area")))
-    bands = decile_bands(category_means(listings, "bairro", "price_m2", "mean_price_m2"), "mean_price_m2",
-                         "bairro_faixa").select("bairro", "bairro_faixa")
-    lookup = share_merge_lookup(listings, "bairro", 0.01)
+    listings = enriched_listings(spark, base)
+    model = PriceBandEncoder("bairro", unseen_band=unseen_band).fit(listings)
     cands = enriched_candidates(spark, base, keep=["row_index"])
-    crows = _merged(cands, lookup).join(broadcast_checked(bands), "bairro", "left")
-    if unseen_band is not None:
-        crows = crows.withColumn("bairro_faixa", F.coalesce("bairro_faixa", F.lit(int(unseen_band))))
-    lrows = _merged(listings, lookup)
-    levels = common_levels(lrows.select("bairro_merged").distinct(), crows.select("bairro_merged").distinct())
-    return crows.select("candidate_id", "row_index", "rooms", "garages", "useful_area", "interior_quality",
-                        "value", "bairro", "bairro_faixa", "bairro_merged", *indicator_columns(levels))
-
-
+    _, encoded = model.transform_pair(listings, cands)
+    ind = [c for c in encoded.columns if c.startswith("bairro_merged_")]
+    return encoded.select("candidate_id", "row_index", "rooms", "garages", "useful_area", "interior_quality",
+                          "value", "bairro", "bairro_faixa", "bairro_merged", *ind)
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CATEG = "WITH " + ENRICHED_LISTINGS + """,
