@@ -84,6 +84,26 @@ def neighbourhood_profile(spark: SparkSession, base: str) -> DataFrame:
     return location_profile(enriched_listings(spark, base), "bairro", RARE_THRESHOLD)
 
 
+def neighbourhood_profile_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Neighbourhood-group profile per calendar month of scraping (UTC).
+
+    Groups are learned once on all enriched listings (as in the profile
+    report), so a neighbourhood keeps one group across months.  One pass:
+    rows are joined to the small group lookup and aggregated by (month, group).
+    """
+    rows = enriched_listings(spark, base).where(F.col("bairro").isNotNull())
+    groups = rare_grouping(rows, "bairro", RARE_THRESHOLD).select("bairro", "bairro_categ")
+    monthly = rows.join(broadcast_checked(groups), "bairro", "inner") \
+        .withColumn("month", F.trunc(F.to_date("scraped_at"), "month"))
+    return monthly.groupBy("month", "bairro_categ").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("rooms").alias("room_bairro_categ"),
+        F.avg("garages").alias("garages_bairro_categ"),
+        F.avg("useful_area").alias("useful_area_bairro_categ"),
+        F.avg("value").alias("value_bairro_categ"),
+        F.avg("time_on_market").alias("time_on_market_bairro_categ"))
+
+
 def _extended(rows: DataFrame, categ: str) -> DataFrame:
     return rows.groupBy(categ).agg(
         F.avg("rooms").alias("rooms_mean"),
@@ -343,6 +363,13 @@ SELECT bairro_categ, avg(rooms) AS room_bairro_categ, avg(garages) AS garages_ba
        avg(time_on_market) AS time_on_market_bairro_categ
 FROM grouped GROUP BY bairro_categ"""
 
+NEIGHBOURHOOD_PROFILE_BY_MONTH_SQL = _CATEG + """
+SELECT CAST(date_trunc('month', scraped_at) AS DATE) AS month, bairro_categ, count(*) AS n_rows,
+       avg(rooms) AS room_bairro_categ, avg(garages) AS garages_bairro_categ,
+       avg(useful_area) AS useful_area_bairro_categ, avg(value) AS value_bairro_categ,
+       avg(time_on_market) AS time_on_market_bairro_categ
+FROM grouped GROUP BY 1, 2"""
+
 NEIGHBOURHOOD_EXTENDED_PROFILE_SQL = _CATEG + """,
 report AS (
   SELECT bairro_categ, avg(rooms) AS rooms_mean, avg(garages) AS garages_mean,

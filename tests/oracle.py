@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,9 +28,12 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
         return v.to_pydatetime().isoformat()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        # pandas reads SQL dates as midnight timestamps
+        return v.isoformat() + "T00:00:00"
     if hasattr(v, "isoformat"):
         if getattr(v, "tzinfo", None) is not None:
-            v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if hasattr(v, "item"):
         return _norm(v.item())

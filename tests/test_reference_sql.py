@@ -33,6 +33,7 @@ CASES = [
     (M.location_target_encoding, M.LOCATION_TARGET_ENCODING_SQL),
     (M.neighbourhood_profile, M.NEIGHBOURHOOD_PROFILE_SQL),
     (M.neighbourhood_extended_profile, M.NEIGHBOURHOOD_EXTENDED_PROFILE_SQL),
+    (M.neighbourhood_profile_by_month, M.NEIGHBOURHOOD_PROFILE_BY_MONTH_SQL),
     (M.street_extended_profile, M.STREET_EXTENDED_PROFILE_SQL),
     (M.price_by_area_bin, M.PRICE_BY_AREA_BIN_SQL),
     (M.time_by_area_bin_sold_status, M.TIME_BY_AREA_BIN_SOLD_STATUS_SQL),
