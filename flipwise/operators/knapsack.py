@@ -144,12 +144,16 @@ class Selection:
     report: DataFrame
 
 
-def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str], id_col: str,
+def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence[str], id_col: str,
                          value_col: str, cost_col: str, flag_col: str = "portfolio",
                          rel_gap: float = 0.0, node_limit: int = 2_000_000,
                          max_core: int = 50_000, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Selection:
     """Flag the value-maximising set of items within ``budget`` in every group.
 
+    ``budget`` is a number, or the name of a column holding each group's
+    budget (constant within a group), so several budgets can be solved in one
+    pass by making the budget part of the group.
+
     ``id_col`` must be unique within a group.  The report has, per group:
     objective, spend, n_selected, upper_bound and status (``optimal`` when
     proven, ``within_gap`` when proven within ``rel_gap``, else ``feasible``),
@@ -171,9 +175,10 @@ def select_within_budget(items: DataFrame, budget: float, groups: Sequence[str],
 
     # capacity per group after the always-selected items
     forced_cost = items.where(forced_cond).groupBy(*grp).agg(F.sum(w).alias("_forced_cost"))
-    caps = (items.where(open_cond).select(*grp).distinct()
+    limit = F.col(budget) if isinstance(budget, str) else F.lit(float(budget))
+    caps = (items.where(open_cond).groupBy(*grp).agg(F.max(limit.cast("double")).alias("_budget"))
             .join(forced_cost, grp, "left")
-            .withColumn("_cap", F.lit(float(budget)) - F.coalesce(F.col("_forced_cost"), F.lit(0.0))))
+            .withColumn("_cap", F.col("_budget") - F.coalesce(F.col("_forced_cost"), F.lit(0.0))))
     # one count bounds every per-group table below (at most one row per group)
     caps = caps.select(*grp, "_cap").persist()
     n_groups = caps.count()

@@ -265,3 +265,24 @@ def portfolio_decision_summary(spark: SparkSession, base: str) -> DataFrame:
            sel["status"], int(sel["core_size"]), mean_error("price_validation"), mean_error("time_validation"))
     return spark.createDataFrame([row], "objective double, spend double, n_selected long, upper_bound double, "
                                         "status string, core_size long, price_mape double, time_error double")
+
+
+SENSITIVITY_BUDGETS = (50_000_000.0, 100_000_000.0, 150_000_000.0, 200_000_000.0, 300_000_000.0)
+
+
+def budget_sensitivity(spark: SparkSession, base: str, budgets=SENSITIVITY_BUDGETS) -> DataFrame:
+    """Per valuation run and budget: the optimal summed profit per day, its spend
+    and items bought, and the marginal profit per day of each extra unit of
+    budget over the next smaller budget.
+
+    Every budget is solved in the same selection pass: items are copied once
+    per budget and the budget becomes part of the group.
+    """
+    items = with_profit_per_day(distinct_valuations(spark, base))
+    scenarios = items.withColumn("budget", F.explode(F.array(*[F.lit(float(b)) for b in budgets])))
+    sel = select_within_budget(scenarios, "budget", ["run_id", "budget"], "valuation_id", "lucro_por_dia", "value")
+    # one row per (run, budget): a small table, ranked per run
+    w = Window.partitionBy("run_id").orderBy("budget")
+    return sel.report.select("run_id", "budget", "objective", "spend", "n_selected", "status").withColumn(
+        "marginal_per_unit", F.try_divide(F.col("objective") - F.lag("objective").over(w),
+                                          F.col("budget") - F.lag("budget").over(w)))

@@ -105,3 +105,18 @@ def test_approx_selection_bound(spark):
                           g.dropna(subset=["lucro_por_dia", "value"])["value"].to_numpy(), P.BUDGET)
         assert achieved >= 0.999 * want - 1e-6
         assert g["upper_bound"].iloc[0] >= want - 1e-6
+
+
+def test_budget_sensitivity_is_optimal_for_every_budget(spark):
+    base = data_dir("sf0.001")
+    out = P.budget_sensitivity(spark, base, budgets=(20_000_000.0, 60_000_000.0, 150_000_000.0)).toPandas()
+    vals = P.with_profit_per_day(P.distinct_valuations(spark, base)).toPandas().dropna(
+        subset=["lucro_por_dia", "value"])
+    assert len(out) == 3 * vals.run_id.nunique()
+    for (run, budget), g in out.groupby(["run_id", "budget"]):
+        v = vals[vals.run_id == run]
+        want = dp_optimum(v.lucro_por_dia.to_numpy(), v.value.to_numpy(), budget)
+        assert g.objective.iloc[0] == pytest.approx(want, rel=1e-9)
+        assert g.spend.iloc[0] <= budget
+    first = out.sort_values("budget").groupby("run_id").head(1)
+    assert first.marginal_per_unit.isna().all()
