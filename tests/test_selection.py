@@ -81,7 +81,7 @@ def dp_optimum(values, costs, budget, unit=1000):
     return best[cap]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_run_selection_is_optimal(spark, folder):
     base = data_dir(folder)
     out = P.budget_portfolio_selection(spark, base).toPandas()
