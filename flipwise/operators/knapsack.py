@@ -159,7 +159,6 @@ def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence
     proven, ``within_gap`` when proven within ``rel_gap``, else ``feasible``),
     plus the core size.
     """
-    spark = items.sparkSession
     groups = list(groups)
     # every branch below reads the items: materialise them once
     items = cut_lineage(items)
