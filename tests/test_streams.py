@@ -35,10 +35,10 @@ def staged(folder, upto):
                               if f.endswith(".parquet") and not os.path.exists(os.path.join(target, f"p{i}-{f}"))]
 
 
-def run_twice(spark, base, name, key, job, **kw):
+def run_twice(spark, base, name, key, job, paths=None, **kw):
     folder = split_source(spark, base, name, 3, key)
     target, expose = staged(folder, 3)
-    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="sink-"), tempfile.mkdtemp(prefix="ckpt-"))
+    paths = paths or jobs.StreamPaths(tempfile.mkdtemp(prefix="sink-"), tempfile.mkdtemp(prefix="ckpt-"))
     expose(1)
     job(spark, base, paths=paths, source=target, **kw)
     expose(3)
@@ -47,12 +47,18 @@ def run_twice(spark, base, name, key, job, **kw):
 
 def test_listing_ingest_resumes(spark):
     base = data_dir("odd")
-    out = run_twice(spark, base, "listings", "listing_id", jobs.listing_stream_ingest)
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="sink-"), tempfile.mkdtemp(prefix="ckpt-"))
+    out = run_twice(spark, base, "listings", "listing_id", jobs.listing_stream_ingest, paths=paths)
     rows = tables.listings(spark, base, keep_nan=True)
     from flipwise.operators.quality import listing_rules, with_checks
-    valid = with_checks(rows, listing_rules(rows)).where("valid").drop("valid", "reason")
+    checked = with_checks(rows, listing_rules(rows))
+    valid = checked.where("valid").drop("valid", "reason")
     want = latest_per_key(valid, ["listing_id"], ["scraped_at"]).toPandas()
     assert_same_rows(out, want)
+    # every failing row is quarantined exactly once, with its reason
+    quarantined = spark.read.parquet(f"{paths.sink}/quarantine")
+    assert quarantined.count() == checked.where(~F.col("valid")).count()
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
 
 
 def test_valuation_dedup_resumes(spark):
