@@ -110,21 +110,30 @@ def lasso_cd(x, y, alpha, sweeps=20000):
     return my - mx @ w, w
 
 
-def test_price_cv_scores(spark):
-    base = data_dir("sf0.001")
+@pytest.mark.parametrize("time_model", [False, True], ids=["price", "time"])
+def test_cv_scores(spark, time_model):
+    base = data_dir("sf0.01" if time_model else "sf0.001")
     rows = capped_rows(base)
-    data = encode(rows, rows).dropna(subset=PRICE_FEATURES + ["value"])
+    data = encode(rows, rows)
+    if time_model:
+        data = data[data["sold"] == 1].copy()
+        for col, cap in M.TIME_CAPS.items():
+            data[col] = np.minimum(data[col].fillna(cap), cap)
+        feats, label, job = TIME_FEATURES, "time_on_market", M.time_model_cv_scores
+    else:
+        feats, label, job = PRICE_FEATURES, "value", M.price_model_cv_scores
+    data = data.dropna(subset=feats + [label])
     data = data.sort_values(["listing_id", "scraped_at"], kind="stable").reset_index(drop=True)
     n = len(data)
     sizes = [n // 5 + (1 if k < n % 5 else 0) for k in range(5)]
     bounds = np.cumsum([0] + sizes)
-    got = {r["fold"]: r for r in M.price_model_cv_scores(spark, base).collect()}
+    got = {r["fold"]: r for r in job(spark, base).collect()}
     for k in range(5):
         test = data.iloc[bounds[k]:bounds[k + 1]]
         train = data.drop(test.index)
-        b, w = lasso_cd(train[PRICE_FEATURES].to_numpy(float), train["value"].to_numpy(float), 10.0)
-        y = test["value"].to_numpy(float)
-        pred = b + test[PRICE_FEATURES].to_numpy(float) @ w
+        b, w = lasso_cd(train[feats].to_numpy(float), train[label].to_numpy(float), 10.0)
+        y = test[label].to_numpy(float)
+        pred = b + test[feats].to_numpy(float) @ w
         err = y - pred
         assert got[k]["n_rows"] == len(test)
         assert got[k]["neg_mae"] == pytest.approx(-np.mean(np.abs(err)), rel=1e-6)
