@@ -208,14 +208,17 @@ def candidate_price_prediction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_candidates(spark: SparkSession, base: str, models: FittedModels | None = None,
-                     keep=()) -> DataFrame:
+                     keep=(), cap_cost: bool = True) -> DataFrame:
     """Price, days to sell, profit and profit per day per encoded candidate.
 
-    The time caps apply to the candidate's own price too, and that capped price
-    is the purchase cost used for profit.
+    By default the time caps apply to the candidate's own price too, and that
+    capped price is the purchase cost used for profit.  ``cap_cost=False``
+    keeps the real purchase price as the cost (the days-to-sell model reads
+    the predicted price, not the purchase price, so predictions do not change).
     """
     models = models or fit_models(spark, base)
-    priced = apply_caps(predict_prices(spark, base, models, keep), TIME_CAPS)
+    caps = TIME_CAPS if cap_cost else {k: v for k, v in TIME_CAPS.items() if k != "value"}
+    priced = apply_caps(predict_prices(spark, base, models, keep), caps)
     scored = priced.withColumn("market_prediction", models.time.predict(TIME_SCORING_BINDING))
     scored = scored.withColumn("lucro", F.col("price_prediction") - F.col("value"))
     scored = scored.withColumn("lucro_por_dia", F.try_divide(F.col("lucro"), F.col("market_prediction")))

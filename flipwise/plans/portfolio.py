@@ -156,13 +156,19 @@ class PortfolioDecision:
 
 
 def decide_portfolio(spark: SparkSession, base: str, out: str | None = None,
-                     validate: bool = True) -> tuple[DataFrame, PortfolioDecision]:
+                     validate: bool = True, cap_cost: bool = True,
+                     positive_days_only: bool = False) -> tuple[DataFrame, PortfolioDecision]:
     """Raw tables to a flagged candidate table.
 
     Steps: four-fold validation of both feature sets (encoding relearned per
     fold), the two L1-penalised models with five-fold scores, in-sample
     censored residuals of the time model, candidate scoring, and the exact
     budgeted selection over the scored rows (each enriched row is an item).
+
+    ``cap_cost=False`` uses the real purchase price as cost (see
+    ``score_candidates``).  ``positive_days_only=True`` buys only rows whose
+    predicted days to sell are positive: a loss over negative predicted days
+    would otherwise look like a gain per day.
     """
     info = PortfolioDecision()
     # the enriched listing table is written once; every later step reads it
@@ -198,10 +204,14 @@ def decide_portfolio(spark: SparkSession, base: str, out: str | None = None,
         info.report.update({k: rows_ for k, (_, rows_) in results.items()})
         info.price_validation, info.time_validation = results["price_validation"][0], results["time_validation"][0]
         info.price_cv, info.time_cv = results["price_cv"][0], results["time_cv"][0]
-    scored = M.score_candidates(spark, base, models, keep=["row_index"])
+    scored = M.score_candidates(spark, base, models, keep=["row_index"], cap_cost=cap_cost)
     items = scored.withColumn("_item", F.concat_ws(":", F.col("candidate_id").cast("string"),
                                                    F.col("row_index").cast("string")))
-    sel = select_within_budget(items, BUDGET, [], "_item", "lucro_por_dia", "value")
+    gain = F.col("lucro_por_dia")
+    if positive_days_only:
+        gain = F.when(F.col("market_prediction") > 0, gain)
+    items = items.withColumn("_gain", gain)
+    sel = select_within_budget(items, BUDGET, [], "_item", "_gain", "value")
     report = sel.report.first()
     info.report["selection"] = report.asDict()
     log.info("purchase decision: %s", info.report["selection"])

@@ -181,3 +181,18 @@ def test_candidate_scoring_and_decision(spark):
     assert chosen["value"].sum() <= P.BUDGET
     assert chosen["lucro_por_dia"].sum() == pytest.approx(opt, rel=1e-9)
     assert flagged["objective"].iloc[0] == pytest.approx(opt, rel=1e-9)
+
+
+def test_decision_options(spark):
+    base = data_dir("sf0.01")
+    from flipwise.plans import portfolio as P
+    from .test_selection import dp_optimum
+    flagged, info = P.decide_portfolio(spark, base, validate=False, cap_cost=False, positive_days_only=True)
+    out = flagged.toPandas()
+    assert out["value"].max() > 2_500_000  # real purchase prices, not capped ones
+    chosen = out[out.portfolio == 1]
+    assert (chosen.market_prediction > 0).all()
+    assert chosen.value.sum() <= P.BUDGET
+    eligible = out[(out.market_prediction > 0)].dropna(subset=["lucro_por_dia", "value"])
+    opt = dp_optimum(eligible.lucro_por_dia.to_numpy(), eligible.value.to_numpy(), P.BUDGET)
+    assert chosen.lucro_por_dia.sum() == pytest.approx(opt, rel=1e-9)
