@@ -5,6 +5,7 @@ similar enough if they share a shingle among the first of each in a common order
 so classes meet per such shingle.  The order puts shingles last that a sketch of
 fixed size shows to be frequent.
 
+Classes that share too few of their first shingles with any other are left out.
 Where classes meet, one of them is compared with all others first; whatever that
 joins needs no further comparison.  For the rest, shingles are hashed into groups,
 and the counts per group are points in a tree of bounding boxes: the sum of the
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from flipwise.llm.components import components
 from flipwise.llm.words import STEP, Powers, TextWords, mix, text_blocks
-from flipwise.session import cut_lineage, output_dir
+from flipwise.session import output_dir
 
 #: The sketch has 2 to this power counters.
 SKETCH = 20
@@ -49,9 +50,13 @@ class Similar:
     def linked(self, overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return 100 * overlap >= self.percent * (a + b - overlap)
 
+    def common(self, n):
+        """How many first shingles a set of ``n`` (number or column) and a similar, no smaller one have in common."""
+        return 1 + (self.percent * n - self.percent * n % 800) / 800
+
     def prefix(self, n: int) -> int:
-        """How many first shingles must be looked at in a set of ``n``."""
-        return n + (-self.percent * n) // 100 + 1
+        """How many first shingles must be looked at in a set of ``n`` for that to hold."""
+        return min(n, n + (-self.percent * n) // 100 + int(self.common(n)))
 
 
 def shingle_sets(words: TextWords, width: int) -> Iterator[np.ndarray]:
@@ -204,13 +209,24 @@ def star_pairs(meeting: DataFrame) -> DataFrame:
     """In every group of classes that share a shingle, the class that shares most with others against the rest.
 
     Groups of frequent shingles are compared part by part, then their centres.
+    ``best`` marks the centre with which a class shares most.
     """
     share = F.struct("weight", "node")
     parts = meeting.withColumn("centre", F.max(share).over(Window.partitionBy("shingle", "salt")))
     centres = parts.where("salt > 0").select("shingle", F.col("centre.weight").alias("weight"), F.col("centre.node").alias("node")).distinct()
     centres = centres.withColumn("centre", F.max(share).over(Window.partitionBy("shingle")))
     pairs = parts.select("node", "centre.node").union(centres.select("node", "centre.node")).toDF("a", "b")
-    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.where("a <> b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    best = F.struct("shared", "b") == F.max(F.struct("shared", "b")).over(Window.partitionBy("a"))
+    return pairs.select("a", "b", best.alias("best"))
+
+
+def apart(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The pairs whose classes are in different components so far."""
+    for end in ("a", "b"):
+        own = grouped.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+        pairs = pairs.join(own, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    return pairs.where("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def remaining_pairs(meeting: DataFrame, grouped: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
@@ -244,12 +260,18 @@ def near_duplicates(docs: DataFrame, rule: Similar = Similar()) -> DataFrame:
     met = stored(met.where("together > 1 or salt > 0").drop("together"), "met")
     node_of = known.join(classes, ["n", "x", "y"]).select("doc_id", "n", "node")
     meeting = met.join(node_of, "doc_id").groupBy("shingle", "node").agg(F.min("salt").alias("salt"), F.first("n").alias("n"))
-    weight = F.count("*").over(Window.partitionBy("node")) / F.col("n")
-    meeting = stored(meeting.withColumn("weight", weight).drop("n"), "meeting")
+    others = F.count("*").over(Window.partitionBy("shingle", "salt"))
+    shared = F.count("*").over(Window.partitionBy("node"))
+    meeting = meeting.withColumn("others", others).where("others > 1 or salt > 0").withColumn("shared", shared)
+    smallest = F.ceil(F.col("n") * rule.percent / 100)  # of the sets that can be similar
+    meeting = meeting.where(F.col("shared") >= rule.common(smallest))
+    meeting = stored(meeting.select("shingle", "salt", "node", (F.col("shared") / F.col("n")).alias("weight")), "meeting")
     nodes = meeting.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(full_sets(docs.join(nodes, "doc_id", "left_semi"), rule), "sets")
 
-    links = stored(verified(star_pairs(meeting), sets, rule), "links")
+    stars = stored(star_pairs(meeting), "stars")
+    links = stored(verified(stars.where("best").select("a", "b"), sets, rule), "links")
+    links = links.union(stored(verified(apart(stars, components(links)), sets, rule), "links"))
     more = verified(remaining_pairs(meeting, components(links), sets, rule), sets, rule)
     grouped = components(links.union(more))
     named = node_of.join(grouped, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id"))
