@@ -135,16 +135,22 @@ def first_shingles(docs: DataFrame, rule: Similar, levels: np.ndarray) -> DataFr
     return docs.select("doc_id", "text").mapInArrow(scan, "shingle long, doc_id long, salt byte")
 
 
+def counts(shingles: np.ndarray) -> np.ndarray:
+    """A set as a point: how many of its hashes fall into each group."""
+    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
+
+
 def full_sets(docs: DataFrame, rule: Similar) -> DataFrame:
-    """``node``, ``shingles``: each document's set as packed 64-bit hashes."""
+    """``node``, its set as packed 64-bit hashes, and as ``counts`` per group of hashes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            ids, sets = zip(*((d, s.tobytes()) for d, s in sets_of(batch, powers, rule.width))) if len(batch) else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
+            rows = [(d, s.tobytes(), counts(s).tobytes()) for d, s in sets_of(batch, powers, rule.width)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
+                                             ["node", "shingles", "counts"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "node long, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(scan, "node long, shingles binary, counts binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
@@ -191,7 +197,7 @@ def tree_pairs(rule: Similar):
     """For one block of classes against another: pairs of different components that the tree can't rule out."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack([np.bincount((np.frombuffer(s, np.uint64) >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for s in rows["shingles"]])
+        points = np.frombuffer(b"".join(rows["counts"]), np.uint32).reshape(-1, GROUPS).astype(np.int64)
         nodes, component, sizes = rows["node"].to_numpy(), rows["component"].to_numpy(), points.sum(axis=1)
         right = np.flatnonzero(rows["side"] >= 1)
         tree, found = CountTree(points[right], sizes[right]), []
@@ -240,7 +246,7 @@ def remaining_pairs(meeting: DataFrame, grouped: DataFrame, sets: DataFrame, rul
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("shingle", "node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                        F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"))
-    return rows.join(sets, "node").groupBy("shingle", "i", "j").applyInPandas(tree_pairs(rule), "a long, b long").distinct()
+    return rows.join(sets.select("node", "counts"), "node").groupBy("shingle", "i", "j").applyInPandas(tree_pairs(rule), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, rule: Similar = Similar()) -> DataFrame:
