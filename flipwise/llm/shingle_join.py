@@ -10,7 +10,8 @@ Where classes meet, one of them is compared with all others first; whatever that
 joins needs no further comparison.  For the rest, shingles are hashed into groups,
 and the counts per group are points in a tree of bounding boxes: the sum of the
 smaller coordinates bounds the overlap of two sets, and of a set with a whole box.
-Surviving pairs are verified on the full sets.
+Few classes are compared without the tree.  Surviving pairs are
+tested with finer counts, then verified on the full sets.
 
 Defined results: null and empty texts have an empty set and stay alone; a text of
 fewer words than a shingle is one shingle; documents with equal sets are in one
@@ -19,7 +20,8 @@ component; rows that repeat an id are kept; an empty table gives an empty result
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +38,8 @@ from flipwise.session import output_dir
 SKETCH = 20
 #: Count groups of a point, children of a box, points compared in one task.
 GROUPS, FANOUT, BLOCK = 64, 16, 2048
+#: Groups of the finer counts that surviving pairs are tested with, and classes that are compared without a tree.
+FINE, FEW = 4096, 32
 #: Classes that share a frequent shingle are first compared within so many parts.
 SALTS = 16
 
@@ -135,36 +139,56 @@ def first_shingles(docs: DataFrame, rule: Similar, levels: np.ndarray) -> DataFr
     return docs.select("doc_id", "text").mapInArrow(scan, "shingle long, doc_id long, salt byte")
 
 
-def counts(shingles: np.ndarray) -> np.ndarray:
+def counts(shingles: np.ndarray, groups: int) -> np.ndarray:
     """A set as a point: how many of its hashes fall into each group."""
-    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint32)
 
 
 def full_sets(docs: DataFrame, rule: Similar) -> DataFrame:
-    """``node``, its set as packed 64-bit hashes, and as ``counts`` per group of hashes."""
+    """``node``, its set as packed 64-bit hashes, its size, and as counts per group of hashes, coarse and fine."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            rows = [(d, s.tobytes(), counts(s).tobytes()) for d, s in sets_of(batch, powers, rule.width)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))],
-                                             ["node", "shingles", "counts"])
+            rows = [(d, len(s), s.tobytes(), counts(s, GROUPS).tobytes(), zlib.compress(counts(s, FINE).tobytes(), 1))
+                    for d, s in sets_of(batch, powers, rule.width)]
+            kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)],
+                                             ["node", "n", "shingles", "counts", "fine"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "node long, shingles binary, counts binary")
+    return docs.select("doc_id", "text").mapInArrow(scan, "node long, n long, shingles binary, counts binary, fine binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar."""
 
+    def overlap(a: bytes, b: bytes) -> int:
+        return len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
+
+    return compared(pairs, sets, "shingles", overlap, rule)
+
+
+def not_ruled_out(pairs: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
+    """The pairs whose fine counts allow them to be similar."""
+
+    def bound(a: bytes, b: bytes) -> int:
+        return int(np.minimum(*(np.frombuffer(zlib.decompress(x), np.uint32) for x in (a, b))).sum())
+
+    return compared(pairs, sets, "fine", bound, rule)
+
+
+def compared(pairs: DataFrame, sets: DataFrame, column: str, overlap: Callable[[bytes, bytes], int], rule: Similar) -> DataFrame:
+    """The pairs that are similar if a column of both sides tells their overlap."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = ([np.frombuffer(x.as_py(), np.uint64) for x in batch.column(c)] for c in ("left", "right"))
-            sizes = np.array([[len(x), len(y), len(np.intersect1d(x, y, assume_unique=True))] for x, y in zip(a, b)]).reshape(-1, 3)
-            yield batch.select(["a", "b"]).filter(pa.array(rule.linked(sizes[:, 2], sizes[:, 0], sizes[:, 1])))
+            common = np.array([overlap(a.as_py(), b.as_py()) for a, b in zip(batch.column("left"), batch.column("right"))], np.int64)
+            sizes = (batch.column(c).to_numpy() for c in ("n_left", "n_right"))
+            yield batch.select(["a", "b"]).filter(pa.array(rule.linked(common, *sizes)))
 
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    left = sets.select(F.col("node").alias("a"), F.col(column).alias("left"), F.col("n").alias("n_left"))
+    right = sets.select(F.col("node").alias("b"), F.col(column).alias("right"), F.col("n").alias("n_right"))
+    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long")
 
 
 class CountTree:
@@ -241,12 +265,18 @@ def remaining_pairs(meeting: DataFrame, grouped: DataFrame, sets: DataFrame, rul
     groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
                                          F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
     groups = groups.where("low < high").groupBy("n", "members").agg(F.min("shingle").alias("shingle"))  # equal groups once
-    rows = rows.join(groups.select("shingle", F.ceil(F.col("n") / BLOCK).alias("blocks")), "shingle")
+    rows = rows.join(groups.select("shingle", "n"), "shingle")
+    few = rows.where(F.col("n") <= FEW).select("shingle", "node", "component")
+    other = few.select("shingle", F.col("node").alias("b"), F.col("component").alias("of_b"))
+    all_pairs = few.join(other, "shingle").where("node < b and component <> of_b").select(F.col("node").alias("a"), "b")
+
+    rows = rows.where(F.col("n") > FEW).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
     own = F.pmod(F.xxhash64("node"), "blocks")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("shingle", "node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                        F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"))
-    return rows.join(sets.select("node", "counts"), "node").groupBy("shingle", "i", "j").applyInPandas(tree_pairs(rule), "a long, b long").distinct()
+    searched = rows.join(sets.select("node", "counts"), "node").groupBy("shingle", "i", "j").applyInPandas(tree_pairs(rule), "a long, b long")
+    return not_ruled_out(all_pairs.union(searched).distinct(), sets, rule)
 
 
 def near_duplicates(docs: DataFrame, rule: Similar = Similar()) -> DataFrame:
