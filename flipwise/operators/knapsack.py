@@ -47,12 +47,16 @@ from .ordering import chunk_offsets, sorted_chunks
 INF = float("inf")
 
 
+#: Room for the rounding of summed costs, as a share of the budget.
+ROUNDING = 1e-12
+
+
 class _NodeLimit(Exception):
     pass
 
 
 def solve_exact(values: np.ndarray, costs: np.ndarray, capacity: float, rel_gap: float = 0.0,
-                node_limit: int = 2_000_000) -> tuple[np.ndarray, float, float, str]:
+                node_limit: int | None = None) -> tuple[np.ndarray, float, float, str]:
     """Branch and bound for a small 0/1 knapsack with non-negative costs.
 
     Returns (take mask, best value, upper bound, status).  Status is
@@ -96,7 +100,7 @@ def solve_exact(values: np.ndarray, costs: np.ndarray, capacity: float, rel_gap:
 
     def visit(i: int, cap: float, val: float) -> None:
         state["nodes"] += 1
-        if state["nodes"] > node_limit:
+        if node_limit is not None and state["nodes"] > node_limit:
             raise _NodeLimit
         if val > state["best"]:
             state["best"] = val
@@ -146,8 +150,8 @@ class Selection:
 
 def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence[str], id_col: str,
                          value_col: str, cost_col: str, flag_col: str = "portfolio",
-                         rel_gap: float = 0.0, node_limit: int = 2_000_000,
-                         max_core: int = 50_000, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Selection:
+                         rel_gap: float = 0.0, node_limit: int | None = None,
+                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> Selection:
     """Flag the value-maximising set of items within ``budget`` in every group.
 
     ``budget`` is a number, or the name of a column holding each group's
@@ -177,7 +181,7 @@ def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence
     limit = F.col(budget) if isinstance(budget, str) else F.lit(float(budget))
     caps = (items.where(open_cond).groupBy(*grp).agg(F.max(limit.cast("double")).alias("_budget"))
             .join(forced_cost, grp, "left")
-            .withColumn("_cap", F.col("_budget") - F.coalesce(F.col("_forced_cost"), F.lit(0.0))))
+            .withColumn("_cap", F.col("_budget") * (1 + ROUNDING) - F.coalesce(F.col("_forced_cost"), F.lit(0.0))))
     # one count bounds every per-group table below (at most one row per group)
     caps = caps.select(*grp, "_cap").persist()
     n_groups = caps.count()
@@ -252,6 +256,9 @@ def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence
         .when((F.col("_mid") >= F.col("crit_mid")) & (-rc > tol), F.lit(0))
         .otherwise(F.lit(-1)))
 
+    # the sums by chunk may round below the limit where the total was above it: all fits then
+    within = keyed.join(crit.select(*grp), grp, "left_anti").withColumn(flag_col, F.lit(1))
+
     fixed = classified.where(F.col("_class") == 1).groupBy(*grp).agg(
         F.sum(w).alias("_fixed_w"), F.sum(v).alias("_fixed_v"))
     core = (classified.where(F.col("_class") == -1)
@@ -267,10 +274,7 @@ def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence
         cap = float(pdf["_core_cap"].iloc[0])
         vals = pdf["_v"].to_numpy(dtype=float)
         costs = pdf["_w"].to_numpy(dtype=float)
-        if len(pdf) > max_core:
-            take, best, bound, status = _greedy(vals, costs, cap)
-        else:
-            take, best, bound, status = solve_exact(vals, costs, cap, rel_gap, node_limit)
+        take, best, bound, status = solve_exact(vals, costs, cap, rel_gap, node_limit)
         out = pdf[[*grp, id_col]].copy()
         out["_take"] = take.astype("int32")
         out["_status"] = status
@@ -288,6 +292,7 @@ def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence
     cols = items.columns
     flags = (rest.select(*cols, flag_col)
              .unionByName(fits.select(*cols, flag_col))
+             .unionByName(within.select(*cols, flag_col))
              .unionByName(too_big.select(*cols, flag_col))
              .unionByName(decided.select(*cols, flag_col)))
 
@@ -317,27 +322,3 @@ def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence
         flags = flags.drop("_group")
         report = report.drop("_group")
     return Selection(flags, report)
-
-
-def _greedy(values, costs, cap):
-    n = len(values)
-    ratio = np.where(costs > 0, values / np.where(costs > 0, costs, 1.0), INF)
-    order = np.lexsort((np.arange(n), -ratio))
-    take = np.zeros(n, dtype=bool)
-    c = cap
-    for i in order:
-        if costs[i] <= c:
-            take[i] = True
-            c -= costs[i]
-    best = float(values[take].sum())
-    # Dantzig bound of the whole core
-    cum = 0.0
-    bound = 0.0
-    for i in order:
-        if cum + costs[i] <= cap:
-            cum += costs[i]
-            bound += values[i]
-        else:
-            bound += (cap - cum) * values[i] / costs[i]
-            break
-    return take, best, max(bound, best), "feasible"

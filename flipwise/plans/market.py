@@ -94,7 +94,7 @@ def neighbourhood_profile_by_month(spark: SparkSession, base: str) -> DataFrame:
     rows = enriched_listings(spark, base).where(F.col("bairro").isNotNull())
     groups = rare_grouping(rows, "bairro", RARE_THRESHOLD).select("bairro", "bairro_categ")
     monthly = rows.join(broadcast_checked(groups), "bairro", "inner") \
-        .withColumn("month", F.trunc(F.to_date("scraped_at"), "month"))
+        .withColumn("month", F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("scraped_at") / 86_400).cast("int")), "month"))
     return monthly.groupBy("month", "bairro_categ").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg("rooms").alias("room_bairro_categ"),

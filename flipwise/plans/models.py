@@ -88,7 +88,7 @@ def cross_validation_scores(rows: DataFrame, features, label: str, k: int = CV_F
     total minus the fold); predictions and errors are one more pass.
     """
     complete = reg.complete_rows(rows, features, label).select("listing_id", "scraped_at", *features, label)
-    ranked = with_positions(complete, [F.col("listing_id").asc(), F.col("scraped_at").asc()])
+    ranked = with_positions(complete, [F.col(c).asc() for c in complete.columns])  # columns after the first two break ties
     n = ranked.count()
     folded = ranked.withColumn("fold", contiguous_fold(F.col("position"), n, k))
     models = reg.fit_leave_one_out(folded, features, label, "fold", alpha)

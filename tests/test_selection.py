@@ -120,3 +120,10 @@ def test_budget_sensitivity_is_optimal_for_every_budget(spark):
         assert g.spend.iloc[0] <= budget
     first = out.sort_values("budget").groupby("run_id").head(1)
     assert first.marginal_per_unit.isna().all()
+
+
+def test_rounded_sums_lose_no_group(spark):
+    """0.1 + 0.2 + 0.3 is a little over 0.6 in doubles, yet everything fits."""
+    items = spark.createDataFrame([(1, 0.1, 1.0), (2, 0.2, 1.0), (3, 0.3, 1.0)], "id long, cost double, gain double")
+    chosen = select_within_budget(items, 0.6, [], "id", "gain", "cost")
+    assert [r["portfolio"] for r in chosen.flags.collect()] == [1, 1, 1]
