@@ -10,8 +10,8 @@ Where classes meet, one of them is compared with all others first; whatever that
 joins needs no further comparison.  For the rest, shingles are hashed into groups,
 and the counts per group are points in a tree of bounding boxes: the sum of the
 smaller coordinates bounds the overlap of two sets, and of a set with a whole box.
-Few classes are compared without the tree.  Surviving pairs are
-tested with finer counts, then verified on the full sets.
+Where few classes meet, the first shingles that a pair shares are counted instead.
+Surviving pairs are tested with finer counts, then verified on the full sets.
 
 Defined results: null and empty texts have an empty set and stay alone; a text of
 fewer words than a shingle is one shingle; documents with equal sets are in one
@@ -37,7 +37,7 @@ from flipwise.session import output_dir
 #: The sketch has 2 to this power counters.
 SKETCH = 20
 #: Count groups of a point, children of a box, points compared in one task.
-GROUPS, FANOUT, BLOCK = 64, 16, 2048
+GROUPS, FANOUT, BLOCK = 256, 16, 2048
 #: Groups of the finer counts that surviving pairs are tested with, and classes that are compared without a tree.
 FINE, FEW = 4096, 32
 #: Classes that share a frequent shingle are first compared within so many parts.
@@ -207,30 +207,38 @@ class CountTree:
         least = -(-rule.percent * size // 100)
         inside = np.arange(len(self.levels[-1]))
         for depth in range(len(self.levels) - 1, -1, -1):
-            bound = np.minimum(self.levels[depth][inside], point).sum(axis=1)
+            bound = np.minimum(self.levels[depth][inside], point).sum(axis=1, dtype=np.int32)
             inside = inside[bound >= least]
             if depth:
                 inside = (inside[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 inside = inside[inside < len(self.levels[depth - 1])]
             else:
-                inside = inside[rule.linked(np.minimum(np.minimum(self.levels[0][inside], point).sum(axis=1), self.sizes[inside]), self.sizes[inside], size)]
+                bound = bound[bound >= least].astype(np.int64)
+                inside = inside[rule.linked(bound, self.sizes[inside], size)]
         return self.order[inside]
 
 
 def tree_pairs(rule: Similar):
-    """For one block of classes against another: pairs of different components that the tree can't rule out."""
+    """For one block of classes against another: pairs of different components that the tree can't rule out.
+
+    Every such pair has a class outside the largest component, so only those are searched for.
+    """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.frombuffer(b"".join(rows["counts"]), np.uint32).reshape(-1, GROUPS).astype(np.int64)
-        nodes, component, sizes = rows["node"].to_numpy(), rows["component"].to_numpy(), points.sum(axis=1)
-        right = np.flatnonzero(rows["side"] >= 1)
-        tree, found = CountTree(points[right], sizes[right]), []
-        for i in np.flatnonzero(rows["side"] != 1):
-            j = right[tree.search(points[i], sizes[i], rule)]
-            j = j[component[j] != component[i]]
-            found.append(np.stack([np.minimum(nodes[i], nodes[j]), np.maximum(nodes[i], nodes[j])], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(pairs, columns=["a", "b"])
+        points = np.frombuffer(b"".join(rows["counts"]), np.uint32).reshape(-1, GROUPS).astype(np.int32)
+        nodes, component, side, sizes = (rows[c].to_numpy() for c in ("node", "component", "side", "n"))
+        names, members = np.unique(component, return_counts=True)
+        largest, found = names[members.argmax()], [np.zeros((0, 2), np.int64)]
+        for own, other in ((0, 1), (1, 0), (2, 2)):
+            searched, facing = np.flatnonzero((side == own) & (component != largest)), np.flatnonzero(side == other)
+            if not len(searched) or not len(facing):
+                continue
+            tree = CountTree(points[facing], sizes[facing])
+            for i in searched:
+                j = facing[tree.search(points[i], sizes[i], rule)]
+                j = j[(component[j] == largest) | (component[j] != component[i]) & (nodes[i] < nodes[j])]
+                found.append(np.stack([np.minimum(nodes[i], nodes[j]), np.maximum(nodes[i], nodes[j])], axis=1))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     return search
 
@@ -260,23 +268,28 @@ def apart(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
 
 
 def remaining_pairs(meeting: DataFrame, grouped: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
-    """Pairs of classes that share a first shingle, are in different components, and pass the tree."""
-    rows = meeting.select("shingle", "node").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-                                         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
-    groups = groups.where("low < high").groupBy("n", "members").agg(F.min("shingle").alias("shingle"))  # equal groups once
-    rows = rows.join(groups.select("shingle", "n"), "shingle")
-    few = rows.where(F.col("n") <= FEW).select("shingle", "node", "component")
-    other = few.select("shingle", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    all_pairs = few.join(other, "shingle").where("node < b and component <> of_b").select(F.col("node").alias("a"), "b")
+    """Pairs of classes in different components that share enough first shingles or pass the tree.
 
-    rows = rows.where(F.col("n") > FEW).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    Groups of few classes count what each pair shares in them.  A similar pair that
+    shares too little there also shares a shingle of many classes, and is found by its tree.
+    """
+    rows = meeting.select("shingle", "node", "n").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+                                         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
+    groups = groups.where("low < high").groupBy("size", "members").agg(F.min("shingle").alias("shingle"), F.count("*").alias("times"))
+    rows = rows.join(groups.drop("members"), "shingle")  # equal groups once
+    few = rows.where(F.col("size") <= FEW).select("shingle", "times", F.struct("node", "component", "n").alias("a"))
+    pairs = few.join(few.select("shingle", F.col("a").alias("b")), "shingle").where("a.node < b.node and a.component <> b.component")
+    pairs = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.least("a.n", "b.n").alias("n")).agg(F.sum("times").alias("shared"))
+    pairs = pairs.where(F.col("shared") >= rule.common(F.col("n"))).select("a", "b")
+
+    rows = rows.where(F.col("size") > FEW).withColumn("blocks", F.ceil(F.col("size") / BLOCK))
     own = F.pmod(F.xxhash64("node"), "blocks")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("shingle", "node", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+    rows = rows.select("shingle", "node", "component", "n", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                        F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"))
     searched = rows.join(sets.select("node", "counts"), "node").groupBy("shingle", "i", "j").applyInPandas(tree_pairs(rule), "a long, b long")
-    return not_ruled_out(all_pairs.union(searched).distinct(), sets, rule)
+    return not_ruled_out(pairs.union(searched).distinct(), sets, rule)
 
 
 def near_duplicates(docs: DataFrame, rule: Similar = Similar()) -> DataFrame:
@@ -301,7 +314,7 @@ def near_duplicates(docs: DataFrame, rule: Similar = Similar()) -> DataFrame:
     meeting = meeting.withColumn("others", others).where("others > 1 or salt > 0").withColumn("shared", shared)
     smallest = F.ceil(F.col("n") * rule.percent / 100)  # of the sets that can be similar
     meeting = meeting.where(F.col("shared") >= rule.common(smallest))
-    meeting = stored(meeting.select("shingle", "salt", "node", (F.col("shared") / F.col("n")).alias("weight")), "meeting")
+    meeting = stored(meeting.select("shingle", "salt", "node", "n", (F.col("shared") / F.col("n")).alias("weight")), "meeting")
     nodes = meeting.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(full_sets(docs.join(nodes, "doc_id", "left_semi"), rule), "sets")
 
