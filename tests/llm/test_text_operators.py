@@ -104,6 +104,20 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert got == brute_force_groups(texts)
 
 
+def test_large_families_of_near_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "FEW", 3)  # families go through the tree, in several blocks
+    monkeypatch.setattr(shingle_join, "BLOCK", 8)
+    rng, words = np.random.default_rng(2), [f"w{i}" for i in range(90)]
+    texts = []
+    for i in range(60):
+        changed = set(rng.choice(90, rng.integers(1, 5), replace=False).tolist())
+        texts.append(" ".join(f"{w}x{i}" if at in changed else w for at, w in enumerate(words)))
+    expected = brute_force_groups(texts)
+    assert 1 < len({group for _, group in expected.values()}) < 60
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.near_duplicates(rows).collect()} == expected
+
+
 def test_tree_finds_all_that_can_be_similar():
     rng = np.random.default_rng(5)
     points = rng.poisson(3, (300, shingle_join.GROUPS))
