@@ -1,14 +1,15 @@
 """Nearest target point within a radius (reverse geocoding as a join).
 
-Points are placed in a square grid whose cells are as tall as the radius.
-Each target is copied into every cell its radius disc can reach (a handful),
-so the search becomes an equi-join on the cell key followed by an exact
-haversine filter and a per-point minimum by (distance, tie key).  No pairs
-beyond the neighbouring cells are formed, and no side is collected.
-
-Scale: both sides shuffle on the cell key; a cell crowded with points (one
-building holding many rows) is split by adaptive skew-join handling.  Callers
-should pass distinct coordinates and join results back, as the jobs do.
+Equal coordinates are settled by an equi-join.  The other points search a square
+grid, first with cells a sixteenth of the radius tall, then coarser ones: a point
+leaves once it has a match, so crowded places are settled in small cells.  Each
+target is copied into every cell its disc can reach (a handful), also across the
+180th meridian, so every search is an equi-join on the cell followed by an exact
+haversine filter and a minimum per point.
+
+Scale: searches carry coordinates and the tie key only; other target columns are
+attached to the matches.  Callers should pass distinct coordinates and join
+results back, as the jobs do.
 """
 
 from __future__ import annotations
@@ -18,8 +19,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import located
 from ..functions.geo import cell_of, cell_size_deg, haversine_m, lon_half_width_deg
+from ..session import cut_lineage
+from ..sources.tables import located
+
+#: The searches' radii as parts of the whole radius.
+STEPS = (1 / 16, 1 / 4, 1)
+
+
+def _within(points: DataFrame, sites: DataFrame, radius_m: float, point_key: Sequence[str]) -> DataFrame:
+    """Per point that has a site within the radius: ``distance_m`` and the site's coordinates."""
+    size = cell_size_deg(radius_m)
+    half = lon_half_width_deg(F.col("_tlat"), radius_m)
+    around = F.array(F.lit(0.0), F.when(F.col("_tlon") + half > 180, -360.0), F.when(F.col("_tlon") - half < -180, 360.0))
+    t = sites.withColumn("_turn", F.explode(F.array_compact(around)))
+    lon = F.col("_tlon") + F.col("_turn")
+    t = t.withColumn("_cy", F.explode(F.sequence(cell_of(F.col("_tlat") - F.lit(size), size),
+                                                 cell_of(F.col("_tlat") + F.lit(size), size))))
+    t = t.withColumn("_cx", F.explode(F.sequence(cell_of(lon - half, size), cell_of(lon + half, size)))).drop("_turn")
+    p = points.withColumns({"_cy": cell_of(F.col("_plat"), size), "_cx": cell_of(F.col("_plon"), size)})
+    pairs = p.join(t, ["_cy", "_cx"]).withColumn(
+        "distance_m", haversine_m(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon")))
+    best = pairs.where(F.col("distance_m") <= F.lit(float(radius_m))).groupBy(*point_key).agg(
+        F.min(F.struct("distance_m", "_tie", "_tlat", "_tlon")).alias("_m"))
+    return best.select(*point_key, "_m.distance_m", "_m._tlat", "_m._tlon")
 
 
 def nearest_within(points: DataFrame, targets: DataFrame, radius_m: float, point_key: Sequence[str],
@@ -31,21 +54,15 @@ def nearest_within(points: DataFrame, targets: DataFrame, radius_m: float, point
     match, for points that have one (inner result; left-join it back for NULLs).
     Ties on distance are broken by the smaller ``tie_col``.
     """
-    size = cell_size_deg(radius_m)
-    t = targets.select(F.col(lat).alias("_tlat"), F.col(lon).alias("_tlon"), *target_cols)
-    half = lon_half_width_deg(F.col("_tlat"), radius_m)
-    t = t.withColumns({
-        "_cy": F.explode(F.sequence(cell_of(F.col("_tlat") - F.lit(size), size),
-                                    cell_of(F.col("_tlat") + F.lit(size), size))),
-    }).withColumn("_cx", F.explode(F.sequence(cell_of(F.col("_tlon") - half, size),
-                                              cell_of(F.col("_tlon") + half, size))))
-    p = points.select(*point_key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon")) \
-        .where(located("_plat", "_plon")) \
-        .withColumns({"_cy": cell_of(F.col("_plat"), size), "_cx": cell_of(F.col("_plon"), size)})
-    pairs = p.join(t, ["_cy", "_cx"], "inner").withColumn(
-        "distance_m", haversine_m(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon")))
-    pairs = pairs.where(F.col("distance_m") <= F.lit(float(radius_m)))
-    best = pairs.groupBy(*point_key).agg(F.min_by(
-        F.struct(F.col("distance_m"), *[F.col(c) for c in target_cols]),
-        F.struct(F.col("distance_m"), F.col(tie_col))).alias("_m"))
-    return best.select(*point_key, "_m.distance_m", *[F.col(f"_m.{c}").alias(c) for c in target_cols])
+    placed = targets.where(located(lat, lon)).groupBy(F.col(lat).alias("_tlat"), F.col(lon).alias("_tlon"))
+    sites = placed.agg(F.min(tie_col).alias("_tie"))
+    left = points.where(located(lat, lon)).select(*point_key, F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
+    same = (F.col("_plat") == F.col("_tlat")) & (F.col("_plon") == F.col("_tlon"))
+    found = left.join(sites, same).select(*point_key, F.lit(0.0).alias("distance_m"), "_tlat", "_tlon")
+    left = cut_lineage(left.join(sites, same, "left_anti"))
+    for step in STEPS:
+        matches = cut_lineage(_within(left, sites, radius_m * step, point_key))
+        found = found.unionByName(matches)
+        left = left.join(matches, list(point_key), "left_anti")
+    rows = placed.agg(F.min_by(F.struct(*target_cols), tie_col).alias("_row"))
+    return found.join(rows, ["_tlat", "_tlon"]).select(*point_key, "distance_m", *[F.col(f"_row.{c}").alias(c) for c in target_cols])

@@ -57,23 +57,14 @@ def address_part_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
     return distinct.groupBy("part").agg(F.count(F.lit(1)).alias("n_distinct"))
 
 
-def address_part_distinct_approx(spark: SparkSession, base: str, rsd: float = 0.01,
-                                 exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct counts (HyperLogLog++) of each address part.
+def address_part_distinct_approx(spark: SparkSession, base: str, log_entries: int = 16) -> DataFrame:
+    """Approximate distinct counts of each address part, in one aggregation.
 
-    One pass with a fixed-size sketch per part.  Parts whose estimate is under
-    ``exact_below`` are recounted exactly; that second pass only ever groups a
-    small number of distinct values.
+    A theta sketch per part keeps up to ``2 ** log_entries`` hashes: counts below
+    that are exact, larger ones are off by a fraction of a percent.
     """
-    parts = _joined_parts(spark, base)
-    approx = parts.groupBy("part").agg(F.approx_count_distinct("value", rsd).alias("n_distinct_approx"))
-    small = [r["part"] for r in approx.where(F.col("n_distinct_approx") < exact_below).collect()]
-    if not small:
-        return approx
-    exact = (parts.where(F.col("part").isin(small)).select("part", "value").distinct()
-             .groupBy("part").agg(F.count(F.lit(1)).alias("n_exact")))
-    return (approx.join(exact, "part", "left")
-            .select("part", F.coalesce("n_exact", "n_distinct_approx").alias("n_distinct_approx")))
+    sketch = F.theta_sketch_agg("value", log_entries)
+    return _joined_parts(spark, base).groupBy("part").agg(F.theta_sketch_estimate(sketch).alias("n_distinct_approx"))
 
 
 def distinct_postcodes(spark: SparkSession, base: str) -> DataFrame:

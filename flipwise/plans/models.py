@@ -108,9 +108,8 @@ def time_model_cv_scores(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fold validation
 
-def fold_validation(rows: DataFrame, features, label: str, time_model: bool, refit: bool,
-                    k: int = VALIDATION_FOLDS) -> DataFrame:
-    """Least-squares validation with the location encoding relearned per fold.
+def fold_predictions(rows: DataFrame, features, label: str, refit: bool, k: int = VALIDATION_FOLDS) -> DataFrame:
+    """Held-out rows with least-squares predictions ``_pred``, the location encoding relearned per fold.
 
     Each row is replicated once per held-out fold (k copies, no shuffle) and
     joined to that fold's lookup, learned from the other folds' rows with one
@@ -132,7 +131,13 @@ def fold_validation(rows: DataFrame, features, label: str, time_model: bool, ref
         model = reg.fit_linear(train.where(F.col("_holdout") == 0), features, label)
         pred = model.predict()
     test = reg.complete_rows(expanded.where(F.col("fold") == F.col("_holdout")), features, label)
-    test = test.withColumn("_pred", pred)
+    return test.withColumn("_pred", pred)
+
+
+def fold_validation(rows: DataFrame, features, label: str, time_model: bool, refit: bool,
+                    k: int = VALIDATION_FOLDS) -> DataFrame:
+    """Mean error of ``fold_predictions`` in each fold."""
+    test = fold_predictions(rows, features, label, refit, k)
     y = F.col(label)
     err = one_sided_error(y, F.col("_pred"), F.col("sold")) if time_model \
         else absolute_percentage_error(y, F.col("_pred"))
@@ -207,6 +212,20 @@ def candidate_price_prediction(spark: SparkSession, base: str) -> DataFrame:
     return predict_prices(spark, base)
 
 
+def candidate_price_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted resale price with a range that should hold nine times in ten.
+
+    The range is as wide, relative to the prediction, as nine tenths of the errors
+    on held-out listings; it is NULL when there are too few of them.
+    """
+    held_out = fold_predictions(_validation_rows(spark, base), PRICE_FEATURES, "value", True).where("_pred <> 0")
+    errors = with_positions(held_out.select((F.abs(F.col("value") - F.col("_pred")) / F.abs("_pred")).alias("error")), [F.col("error").asc()])
+    place = (9 * (errors.count() + 1) + 9) // 10
+    margin = F.lit(errors.where(F.col("position") == place).agg(F.max("error")).first()[0]).cast("double")
+    price, room = F.col("price_prediction"), margin * F.abs("price_prediction")
+    return predict_prices(spark, base).select("candidate_id", price, (price - room).alias("price_low"), (price + room).alias("price_high"))
+
+
 def score_candidates(spark: SparkSession, base: str, models: FittedModels | None = None,
                      keep=(), cap_cost: bool = True) -> DataFrame:
     """Price, days to sell, profit and profit per day per encoded candidate.

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.encoding import assign_groups, partial_sums, profile_from_sums, profile_names
-from ..operators.enrichment import enrich_listings
+from ..operators.enrichment import LISTING_FIELDS, enrich
+from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from ..operators.quality import listing_rules, with_checks
 from ..operators.upsert import CurrentTable, PublishedTable, latest_per_key
 from ..plans.common import RARE_THRESHOLD
@@ -109,17 +110,27 @@ PROFILE_SCHEMA = T.StructType([T.StructField("bairro_categ", T.StringType())] +
 
 
 def neighbourhood_profile_stream(spark: SparkSession, source: str, addresses: DataFrame,
-                                 paths: StreamPaths) -> StreamingQuery:
-    """Running per-neighbourhood sums in checkpointed state; the profile is
-    republished after every batch from that small table."""
+                                 paths: StreamPaths,
+                                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> StreamingQuery:
+    """Running sums per neighbourhood; the profile is republished from them after every batch.
+
+    Batch N writes the sums of all batches up to N, made of its own rows and the
+    sums of batch N - 1, so a replayed batch counts once.  Each batch is joined to
+    the addresses as a static table, whatever their number.
+    """
     published = PublishedTable(spark, f"{paths.sink}/profile", PROFILE_SCHEMA)
-    stream = tables.with_nan_as_null(file_stream(spark, source, tables.LISTINGS))
-    sums = partial_sums(enrich_listings(stream, addresses), "bairro", "sold")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        published.publish(profile_from_sums(assign_groups(batch, "bairro", RARE_THRESHOLD), "bairro"))
-
-    return (sums.writeStream.outputMode("complete").foreachBatch(publish)
+        rows = enrich(tables.with_nan_as_null(batch), addresses, LISTING_FIELDS, max_broadcast_rows=max_broadcast_rows)
+        sums = partial_sums(rows, "bairro", "sold")
+        if batch_id:
+            earlier = spark.read.schema(sums.schema).parquet(f"{paths.sink}/sums/{batch_id - 1}")
+            added = [F.sum(c).alias(c) for c in sums.columns if c != "bairro"]
+            sums = sums.unionByName(earlier).groupBy("bairro").agg(*added)
+        sums = tables.write_table(sums, f"{paths.sink}/sums/{batch_id}")
+        published.publish(profile_from_sums(assign_groups(sums, "bairro", RARE_THRESHOLD), "bairro"))
+
+    return (file_stream(spark, source, tables.LISTINGS).writeStream.foreachBatch(publish)
             .option("checkpointLocation", f"{paths.checkpoint}/profile")
             .trigger(availableNow=True).start())
 
