@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flipwise.llm.byte_bpe import MEMORY, as_characters, blocks, bpe_model, load_model
+from flipwise.llm.byte_bpe import MEMORY, as_characters, bpe_model, load_model
+from flipwise.llm.words import Powers, TextWords, text_blocks
 from flipwise.session import output_dir
 
 END_OF_WORD = "</w>"
@@ -51,38 +52,55 @@ def word_model(tokenizer: str) -> bytes:
 
 
 class WordEncoder:
-    """Encodes texts as the tokenizer does, remembering words.
+    """Encodes texts as the tokenizer does, remembering words by their hashes.
 
-    Plain words go through an equivalent compiled model, which is several times
-    faster; everything else goes through the tokenizer itself.  White space
-    separates words for the tokenizer, so words can be encoded apart.
+    White space separates words for the tokenizer and case does not matter to it, so
+    each distinct word of a block is encoded once.  Plain words go through an
+    equivalent compiled model, which is several times faster; everything else goes
+    through the tokenizer itself.
     """
 
-    def __init__(self, tokenizer: str, model: bytes):
+    def __init__(self, tokenizer: str, model: bytes, end_id: int):
         self.tokenizer, self.model = Tokenizer.from_str(tokenizer), load_model(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.end = np.array([end_id], "<u4").tobytes()
+        self.known: dict[int, bytes] = {}
+        self.closings: dict[str, bytes] = {}
 
     def exact(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        known, words = self.known, [t.replace("\n", " ").split(" ") for t in texts]
+    def learn(self, words: dict[int, str]) -> None:
+        """Encode words, given by hash."""
         plain = []
-        for word in set().union(*words).difference(known):
+        for key, word in words.items():
             if m := PLAIN_WORD.fullmatch(word):
-                plain.append((word, m[1].lower(), m[2]))
+                plain.append((key, m[1].lower(), m[2]))
             else:
-                known[word] = self.exact(word)
+                self.known[key] = self.exact(word)
         ids = self.model.encode([_marked(as_characters(w.encode())) for _, w, _ in plain], num_threads=1)
-        for (word, _, rest), found in zip(plain, ids):
-            if rest not in known:
-                known[rest] = self.exact(rest)
-            known[word] = array("I", found).tobytes() + known[rest]
-        return [b"".join(map(known.__getitem__, w)) for w in words]
+        for (key, _, closing), found in zip(plain, ids):
+            if closing not in self.closings:
+                self.closings[closing] = self.exact(closing)
+            self.known[key] = array("I", found).tobytes() + self.closings[closing]
+
+    def encode(self, words: TextWords) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block, and how many each text has, the end id included."""
+        keys, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        if len(self.known) > MEMORY:
+            self.known = {k: self.known[k] for k in keys if k in self.known}
+        self.learn({k: words.data[words.start[i]:words.end[i]].tobytes().decode()
+                    for k, i in zip(keys, first.tolist()) if k not in self.known})
+        codes = [*map(self.known.__getitem__, keys), self.end]
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        starts = np.cumsum(sizes) - sizes
+        order = np.insert(which, words.first[1:], len(keys))  # an end after each text's words
+        ends = np.cumsum(sizes[order])
+        places = np.repeat(starts[order] - ends + sizes[order], sizes[order]) + np.arange(ends[-1])
+        text_ends = ends[words.first[1:] + np.arange(len(words.first) - 1)]
+        return np.frombuffer(b"".join(codes), "<i4")[places], np.diff(text_ends, prepend=0)
 
 
 def token_ids(text: Column, tokenizer: str, end_id: int) -> Column:
@@ -91,12 +109,11 @@ def token_ids(text: Column, tokenizer: str, end_id: int) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, end = WordEncoder(tokenizer, model), np.array([end_id], "<u4").tobytes()
+        encoder, powers = WordEncoder(tokenizer, model, end_id), Powers()
         for batch in batches:
-            rows = [x + end for block in blocks(batch) for x in encoder.encode(block)]
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            values = pa.array(np.frombuffer(b"".join(rows), "<i4"))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            found = [encoder.encode(words) for _, words in text_blocks(batch, powers)]
+            values, sizes = map(np.concatenate, zip((np.zeros(0, np.int32), np.zeros(1, np.int64)), *found))
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(values))
 
     return ids(text)
 
