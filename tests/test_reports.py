@@ -21,9 +21,9 @@ from .test_selection import dp_optimum
 def test_approx_distinct_counts(spark):
     base = data_dir("sf0.01")
     exact = {r["part"]: r["n_distinct"] for r in A.address_part_distinct_counts(spark, base).collect()}
-    # with a low exact threshold the sketch answers for every part
+    # a small sketch has to estimate the larger counts
     approx = {r["part"]: r["n_distinct_approx"]
-              for r in A.address_part_distinct_approx(spark, base, exact_below=0).collect()}
+              for r in A.address_part_distinct_approx(spark, base, log_entries=12).collect()}
     assert set(approx) == set(exact) == {"cep", "bairro", "rua"}
     for part, n in exact.items():
         assert abs(approx[part] - n) <= 0.05 * n
