@@ -1,14 +1,15 @@
 """Finds passages of benchmark items in documents, also edited or paraphrased ones.
 
-Runs of a few words from the items are counted over all documents.  The rarer half
-of each item's runs are its seeds, so every item keeps seeds however common it is.
-Where a document holds a seed, the words around it are aligned with the item's by
-the Smith-Waterman method, and the pair is reported if enough of the item aligns.
+A pair is reported if enough of the item's words align with a passage by the
+Smith-Waterman method.  No such pair is missed: an alignment leaves out so few of an
+item's words that some of its rarest ones are always among those matched, close
+together.  Only where a document holds these are the words counted that the item
+shares with the passage, and only where they could be enough are the two aligned.
 
 Items are taken in blocks of bounded size, each against all documents.
 
-Defined results: null or empty texts match nothing; an item of fewer words than a
-run is found only as a whole; copies of an item are reported each; a pair is
+Defined results: null or empty texts match nothing; at least
+three words must align, and all of an item that has no more; copies of an item are reported each; a pair is
 reported once, with its best alignment; empty tables give an empty result.  Case
 does not matter.
 """
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 
 from flipwise.llm.words import Powers, TextWords, text_blocks
 
-#: Words of a seed, items compared at once, least share of an item that must align.
-SEED, ITEMS, SHARE = 3, 20_000, 0.5
+#: Words that must align at least, items compared at once, least share of an item that must align.
+LEAST, ITEMS, SHARE = 3, 20_000, 0.5
+#: Rare words looked for close together, and words of passages compared at once.
+RARE, AT_ONCE = 3, 1 << 22
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 
@@ -52,34 +55,42 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
 
 
 class Items:
-    """Seeds and words of one block of items."""
-
-    def __init__(self, ids: list[int], texts: list[str]):
-        self.ids, self.words = [], []
-        keys, owner, place = [], [], []
-        for i, text in zip(ids, texts):
-            found = words_of(text)
-            if not len(found.hashes):
-                continue
-            runs = found.runs(min(SEED, len(found.hashes)))
-            keys.append(runs)
-            owner.append(np.full(len(runs), len(self.ids)))
-            place.append(np.arange(len(runs)))
-            self.ids.append(i)
-            self.words.append(found.hashes)
-        self.keys, self.owner, self.place = (np.concatenate(x) if x else np.zeros(0, int) for x in (keys, owner, place))
-        self.widths = sorted({min(SEED, len(w)) for w in self.words})
-
-    def keep_rare(self, frequency: dict[int, int]) -> None:
-        """Keep each item's runs that are no more common than its median run."""
-        common = np.array([frequency.get(int(k), 0) for k in self.keys.view(np.int64)])
-        keep = np.zeros(len(common), bool)
-        for i in range(len(self.ids)):
-            mine = np.flatnonzero(self.owner == i)
-            keep[mine] = common[mine] <= np.median(common[mine])
-        order = np.flatnonzero(keep)
-        order = order[np.argsort(self.keys[order], kind="stable")]
-        self.keys, self.owner, self.place = self.keys[order], self.owner[order], self.place[order]
+    """Words of one block of items, and those of them that tell where to look."""
+
+    def __init__(self, ids: list[int], texts: list[str], share: float):
+        found = [(i, words_of(text).hashes) for i, text in zip(ids, texts)]
+        self.ids, self.words = [i for i, w in found if len(w)], [w for _, w in found if len(w)]
+        self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.words]))
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[(self.vocabulary >> np.uint64(44)).astype(np.int64)] = True
+        self.numbers = [np.searchsorted(self.vocabulary, w) for w in self.words]
+        size = np.array([len(w) for w in self.words], int)
+        self.need = np.maximum(share * size, np.minimum(size, LEAST))
+        #: Every word that does not match costs half a match, which limits how long a passage can be.
+        self.reach = (3 * size - 2 * self.need).astype(int)
+        self.rare = np.minimum(np.ceil(self.need).astype(int), RARE)
+        self.pairs = np.unique(np.concatenate([np.zeros(0, int), *(self.pair(i, n) for i, n in enumerate(self.numbers))]))
+
+    def pair(self, item: int | np.ndarray, number: np.ndarray) -> np.ndarray:
+        return item * len(self.vocabulary) + number
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words that occur in any item, and their numbers."""
+        at = np.flatnonzero(self.maybe[(hashes >> np.uint64(44)).astype(np.int64)])
+        number = np.minimum(np.searchsorted(self.vocabulary, hashes[at]), len(self.vocabulary) - 1)
+        same = self.vocabulary[number] == hashes[at]
+        return at[same], number[same]
+
+    def choose_seeds(self, frequency: np.ndarray) -> None:
+        """Take as seeds so many of each item's rarest words that any alignment matches ``rare`` of them."""
+        owner, seed = [np.zeros(0, int)], [np.zeros(0, int)]
+        for i, number in enumerate(self.numbers):
+            n = len(number) - int(np.ceil(self.need[i])) + self.rare[i]
+            seed.append(np.unique(number[np.argsort(frequency[number], kind="stable")][:n]))
+            owner.append(np.full(len(seed[-1]), i))
+        owner, seed = np.concatenate(owner), np.concatenate(seed)
+        self.owner = owner[np.argsort(seed, kind="stable")]
+        self.first = np.searchsorted(np.sort(seed), np.arange(len(self.vocabulary) + 1))
 
 
 def words_of(text: str) -> TextWords:
@@ -87,49 +98,37 @@ def words_of(text: str) -> TextWords:
     return TextWords(data, np.array([0, len(data)]), Powers())
 
 
-class Seen:
-    """Tells quickly which of many hashes are among a few."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.unique(keys)
-        self.bits = np.zeros(1 << 20, bool)
-        self.bits[(self.keys >> np.uint64(44)).astype(np.int64)] = True
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        maybe = np.flatnonzero(self.bits[(hashes >> np.uint64(44)).astype(np.int64)])
-        return maybe[np.isin(hashes[maybe], self.keys)]
-
-
-def run_frequency(docs: DataFrame, items: Items) -> dict[int, int]:
-    """How often each run of the items occurs in the documents."""
+def word_frequency(docs: DataFrame, items: Items) -> np.ndarray:
+    """How often each word of the items occurs in the documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, powers, found = Seen(items.keys), Powers(), []
+        powers, total = Powers(), np.zeros(len(items.vocabulary), np.int64)
         for batch in batches:
             for _, words in text_blocks(batch.column("text"), powers):
-                for width in items.widths:
-                    runs = words.runs(width)
-                    found.append(runs[seen.places(runs)])
-        keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        yield pa.RecordBatch.from_pydict({"run": keys.view(np.int64), "n": n})
+                total += np.bincount(items.look_up(words.hashes)[1], minlength=len(total))
+        word = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"word": word, "n": total[word]})
 
-    rows = docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    return {r["run"]: r["n"] for r in rows.toLocalIterator()}
+    frequency = np.zeros(len(items.vocabulary), np.int64)
+    rows = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    for word, n in rows.toLocalIterator():
+        frequency[word] = n
+    return frequency
 
 
-def matches(docs: DataFrame, items: Items, share: float) -> DataFrame:
+def matches(docs: DataFrame, items: Items) -> DataFrame:
     """Aligned pairs: ``doc_id``, ``item_id``, ``score`` (share of the item), ``first_word``, ``last_word``."""
     kind = "doc_id long, item_id long, score double, first_word long, last_word long"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, powers = Seen(items.keys), Powers()
+        powers = Powers()
         for batch in batches:
             rows = []
             for row, words in text_blocks(batch.column("text"), powers):
-                for doc, item, start, end in windows(words, items, seen):
+                for doc, item, start, end in passages(words, items):
                     own = items.words[item]
                     score, first, last = align(own, words.hashes[start:end])
-                    if score >= share * len(own):
+                    if score >= items.need[item]:
                         base = start - words.first[doc]
                         rows.append((row + doc, items.ids[item], score / len(own), base + first, base + last))
             best = {(d, i): (s, a, b) for d, i, s, a, b in sorted(rows)}
@@ -143,31 +142,45 @@ def matches(docs: DataFrame, items: Items, share: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, kind)
 
 
-def windows(words: TextWords, items: Items, seen: Seen) -> Iterator[tuple[int, int, int, int]]:
-    """Stretches of words to align: text, item, first and last word; close ones of an item are joined."""
-    found: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for width in items.widths:
-        runs = words.runs(width)
-        at = seen.places(runs)
-        doc = np.searchsorted(words.first, at, "right") - 1
-        inside = at + width <= words.first[doc + 1]
-        at, doc = at[inside], doc[inside]
-        low, high = (np.searchsorted(items.keys, runs[at], side) for side in ("left", "right"))
-        for place, d, a, b in zip(at.tolist(), doc.tolist(), low.tolist(), high.tolist()):
-            for k in range(a, b):
-                item, length = int(items.owner[k]), len(items.words[int(items.owner[k])])
-                start = place - int(items.place[k])
-                slack = length // 4 + 1
-                found.setdefault((d, item), []).append((start - slack, start + length + slack))
-    for (d, item), spans in found.items():
-        spans.sort()
-        start, end = spans[0]
-        for a, b in spans[1:]:
-            if a > end:
-                yield d, item, max(start, int(words.first[d])), min(end, int(words.first[d + 1]))
-                start = a
-            end = max(end, b)
-        yield d, item, max(start, int(words.first[d])), min(end, int(words.first[d + 1]))
+def passages(words: TextWords, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """Stretches of words to align: text, item, first and last word (end exclusive)."""
+    at, number = items.look_up(words.hashes)
+    n = items.first[number + 1] - items.first[number]
+    which = np.repeat(items.first[number] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    item, place = np.divmod(np.sort(items.owner[which] * len(words.hashes) + np.repeat(at, n)), max(1, len(words.hashes)))
+    text = words.text_of_word()[place]
+    last = np.arange(len(item)) + items.rare[item] - 1
+    near = np.flatnonzero(last < len(item))
+    last = last[near]
+    close = (item[near] == item[last]) & (text[near] == text[last]) & (place[last] - place[near] < items.reach[item[near]])
+    near, last = near[close], last[close]
+    item, text = item[near], text[near]
+    start = np.maximum(place[last] - items.reach[item] + 1, words.first[text])
+    end = np.minimum(place[near] + items.reach[item], words.first[text + 1])
+    apart = np.ones(len(item) + 1, bool)  # overlapping stretches are joined
+    apart[1:-1] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (start[1:] > end[:-1])
+    item, text, start, end = item[apart[:-1]], text[apart[:-1]], start[apart[:-1]], end[apart[1:]]
+    known = np.full(len(words.hashes), -1)
+    known[at] = number
+    group = np.cumsum(end - start) // AT_ONCE
+    for part in np.split(np.arange(len(item)), np.flatnonzero(np.diff(group)) + 1):
+        if len(part):
+            enough = part[most(known, items, item[part], start[part], end[part]) >= items.need[item[part]]]
+            yield from zip(*(x[enough].tolist() for x in (text, item, start, end)))
+
+
+def most(known: np.ndarray, items: Items, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A score that no alignment of each item with its stretch exceeds: that of its words in any order and number."""
+    size = end - start
+    first = np.cumsum(size) - size
+    number = known[np.repeat(start - first, size) + np.arange(size.sum())]
+    pair = items.pair(np.repeat(item, size), number)
+    shared = (number >= 0) & (items.pairs[np.minimum(np.searchsorted(items.pairs, pair), len(items.pairs) - 1)] == pair)
+    gain = np.where(shared, MATCH, max(MISMATCH, GAP))
+    total = np.cumsum(gain)
+    fall = np.repeat(np.arange(len(size)) * 2.0 * size.max() + (total - gain)[first], size)  # keeps the stretches apart
+    lowest = np.minimum.accumulate(total - gain - fall)
+    return np.maximum.reduceat(total - fall - lowest, first)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, at_once: int = ITEMS) -> DataFrame:
@@ -176,10 +189,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, at
     block: list[tuple[int, str]] = []
 
     def compared(found: DataFrame) -> DataFrame:
-        items = Items(*map(list, zip(*block)))
-        items.keep_rare(run_frequency(docs, items))
+        items = Items(*map(list, zip(*block)), share)
+        items.choose_seeds(word_frequency(docs, items))
         block.clear()
-        return found.union(matches(docs, items, share))
+        return found.union(matches(docs, items))
 
     for item in benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).toLocalIterator():
         block.append((item["item_id"], item["text"]))

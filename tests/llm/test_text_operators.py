@@ -146,6 +146,38 @@ def test_edited_benchmark_passage_is_found(spark):
     assert [(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(rows, items).collect()] == [(1, 7)]
 
 
+def test_benchmark_passage_with_every_sixth_word_replaced_is_found(spark):
+    item = "seven wise owls watch from an old oak tree at night while the river sleeps"
+    edited = " ".join(f"new{i}" if i % 6 == 2 else w for i, w in enumerate(item.split()))
+    rows = spark.createDataFrame([(1, f"Before it came this. {edited} And after."), (2, item), (3, PLAIN[:40])], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    for documents, expected in ((rows, [1, 2]), (rows.where("doc_id <> 2"), [1])):
+        assert sorted(r["doc_id"] for r in decontamination.contaminated(documents, items).collect()) == expected
+
+
+def test_passages_equal_an_alignment_of_every_pair(spark):
+    random = np.random.default_rng(5)
+    words = np.array([f"w{i}" for i in range(60)])  # made-up texts; low numbers are common
+    draw = lambda n: words[(60 * random.random(n) ** 3).astype(int)]
+    items = [draw(n) for n in (1, 2, 3, 4, 6, 9, 15, 15, 30, 40)]
+    texts = []
+    for i in range(150):
+        copy = items[i % len(items)].copy()
+        changed = random.random(len(copy)) < random.choice([0, 0.2, 0.35])
+        copy[changed] = draw(changed.sum())
+        texts.append(" ".join([*draw(random.integers(40)), *copy, *draw(random.integers(40))]))
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            own = decontamination.words_of(" ".join(item)).hashes
+            score = decontamination.align(own, decontamination.words_of(text).hashes)[0]
+            if score >= max(0.5 * len(own), min(3, len(own))):
+                expected.add((d, i, score / len(own)))
+    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                         spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["score"]) for r in found.collect()} == expected
+
+
 def test_language_and_perplexity_on_held_out_rows(spark):
     english, german = "the owl and the fox sleep near the old tree ", "der Fuchs und die Eule schlafen an dem alten Baum "
     rows = [(i, (english if i % 2 else german) * 3, "en" if i % 2 else "de") for i in range(20)] + [(20, "12 !", None), (21, None, None)]
