@@ -34,6 +34,8 @@ WORD_START = "▁"
 LETTERS = re.compile(r"[^\W\d_]+").findall
 #: Longest piece used, and the length at which very long words are cut.
 LONGEST, CUT = 8, 32
+#: Letters after which probabilities are scaled up, so that rare pieces in a row never make them 0.
+SCALED = 8
 SLOTS = 22
 
 
@@ -157,12 +159,18 @@ class Scorer:
         for at, found in self.table.by_length(words):
             ways = np.zeros((len(words[at[0]]) + 1, len(at), self.p.shape[1]))
             ways[0] = 1
+            scale = np.zeros(ways.shape[1:])
             for start, end, piece in found:
+                if start and start % SCALED == 0 and end == start + 1:
+                    ahead = ways[start:start + LONGEST]
+                    top = ahead.max(axis=0)
+                    ahead /= top
+                    scale += np.log(top)
                 step = self.p[piece]
                 if end == start + 1:
                     step[piece == 0] = self.unknown
                 ways[end] += ways[start] * step
-            out[at] = np.log(ways[-1])
+            out[at] = np.log(ways[-1]) + scale
         return out
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -173,9 +181,11 @@ class Scorer:
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.scores = [np.concatenate([*self.scores, self.forward(new)])] if new else self.scores
         rows = np.array([self.known[w] for t in words for w in t], int)
-        sums = np.concatenate([np.zeros((1, self.p.shape[1])), np.cumsum(self.scores[0][rows], axis=0)])
-        ends = np.cumsum([0, *map(len, words)])
-        return np.where(np.diff(ends)[:, None] > 0, sums[ends[1:]] - sums[ends[:-1]], np.nan)
+        size = np.array([len(t) for t in words])
+        out = np.full((len(texts), self.p.shape[1]), np.nan)
+        if len(rows):
+            out[size > 0] = np.add.reduceat(self.scores[0][rows], (np.cumsum(size) - size)[size > 0], axis=0)
+        return out
 
 
 def predict(text: Column, langs: list[str], pieces: list[str], probabilities: np.ndarray) -> Column:

@@ -190,6 +190,16 @@ def test_language_and_perplexity_on_held_out_rows(spark):
 
 
 
+def test_long_runs_of_rare_letters_keep_their_probability_and_harm_no_other_text():
+    pieces, rare = ["a", "b", "ab", language_id.WORD_START], np.array([1e-12, 1e-13])
+    scorer = language_id.Scorer(pieces, np.vstack([rare, [[0.2, 0.1], [0.1, 0.2], [0.3, 0.1], [0.4, 0.5]]]))
+    texts = ["ab", "", "\u4e00" * 31, "a b", "\u4e00" * 70 + " ab", "ab"]
+    scores = scorer.score(texts)
+    mark, ab = np.log([0.4, 0.5]), np.log([0.2 * 0.1 + 0.3, 0.1 * 0.2 + 0.1])
+    expected = [mark + ab, [np.nan] * 2, mark + 31 * np.log(rare), 2 * mark + np.log([0.02, 0.02]), 2 * mark + 70 * np.log(rare) + ab, mark + ab]
+    np.testing.assert_allclose(scores, expected)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert shingle_join.near_duplicates(none).count() == 0
