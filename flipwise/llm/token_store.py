@@ -54,8 +54,9 @@ def word_model(tokenizer: str) -> bytes:
 class WordEncoder:
     """Encodes texts as the tokenizer does, remembering words by their hashes.
 
-    White space separates words for the tokenizer and case does not matter to it, so
-    each distinct word of a block is encoded once.  Plain words go through an
+    White space separates words for the tokenizer and case does not matter to it
+    except in its special strings, so each distinct word of a block is encoded once,
+    and words that hold a special string in any case once for each way to write them.  Plain words go through an
     equivalent compiled model, which is several times faster; everything else goes
     through the tokenizer itself.
     """
@@ -65,7 +66,10 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.end = np.array([end_id], "<u4").tobytes()
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)", re.IGNORECASE)
         self.known: dict[int, bytes] = {}
+        self.cased: set[int] = set()
         self.closings: dict[str, bytes] = {}
 
     def exact(self, text: str) -> bytes:
@@ -79,21 +83,36 @@ class WordEncoder:
                 plain.append((key, m[1].lower(), m[2]))
             else:
                 self.known[key] = self.exact(word)
+                if self.special.search(word):
+                    self.cased.add(key)
         ids = self.model.encode([_marked(as_characters(w.encode())) for _, w, _ in plain], num_threads=1)
         for (key, _, closing), found in zip(plain, ids):
             if closing not in self.closings:
                 self.closings[closing] = self.exact(closing)
             self.known[key] = array("I", found).tobytes() + self.closings[closing]
 
+    def as_written(self, words: TextWords, places: np.ndarray) -> tuple[list[bytes], list[int]]:
+        """The ids of each distinct spelling among some words, and which of them each word has."""
+        found: dict[str, int] = {}
+        which = [found.setdefault(words.data[a:b].tobytes().decode(), len(found))
+                 for a, b in zip(words.start[places].tolist(), words.end[places].tolist())]
+        return [self.exact(word) for word in found], which
+
     def encode(self, words: TextWords) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and how many each text has, the end id included."""
         keys, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = keys.tolist()
         if len(self.known) > MEMORY:
             self.known = {k: self.known[k] for k in keys if k in self.known}
+            self.cased &= self.known.keys()
         self.learn({k: words.data[words.start[i]:words.end[i]].tobytes().decode()
                     for k, i in zip(keys, first.tolist()) if k not in self.known})
         codes = [*map(self.known.__getitem__, keys), self.end]
+        if cased := [i for i, k in enumerate(keys) if k in self.cased] if self.cased else []:
+            places = np.flatnonzero(np.isin(which, cased))
+            spelled, spelling = self.as_written(words, places)
+            which[places] = len(codes) + np.array(spelling)
+            codes += spelled
         sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
         starts = np.cumsum(sizes) - sizes
         order = np.insert(which, words.first[1:], len(keys))  # an end after each text's words

@@ -56,6 +56,16 @@ def test_word_ids_equal_the_library(spark, docs, tmp_path):
     assert start == sum(r["n_tokens"] for r in checked)
 
 
+def test_special_strings_are_told_apart_by_case():
+    rules = file("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_str(rules), token_store.WordEncoder(rules, token_store.word_model(rules), 1)
+    special = [t.content for t in library.get_added_tokens_decoder().values()]
+    texts = [x for s in special for x in (f"a {s.upper()} b{s.title()}", f"A {s} B{s} {s.upper()}", s)]
+    for text in [*texts, *reversed(texts), " ".join(texts)]:
+        ids, _ = encoder.encode(decontamination.words_of(text))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_token_counts_equal_the_library_however_cut():
     rules = file("byte_bpe_50k.json")
     library, counter = Tokenizer.from_str(rules), token_counts.counter(rules)
