@@ -18,20 +18,23 @@ Method (Dantzig's LP bound with Balas-Zemel core reduction):
    fit, gives a feasible value ``LB``.  An item whose reduced value
    ``|value - r * cost|`` exceeds ``UB - LB`` takes its LP decision in every
    optimal solution, so it is fixed by a filter.
-4. The few undecided items of each group (the core) are solved exactly by a
-   depth-first branch and bound with the same LP bound, one pandas task per
-   group.  A node limit bounds the work; when it is hit the best feasible set
-   is returned with status ``feasible`` and a valid upper bound, never as
-   ``optimal``.
-
-Nothing but per-group scalars and the core reaches a single task, so a group
-holding a third of all items is still processed in parallel.
+4. The few undecided items of each group (the core) are solved exactly, one
+   pandas task per group.  Equal items reach it as one row with a count, so a
+   building of identical apartments is one item there.  A dynamic program over
+   (cost, value) states starts from the greedy set and changes items outwards
+   from the critical ratio.  It drops states that another one beats in both,
+   and those whose LP bound cannot beat the best set so far.  A state limit can
+   bound the work; when it is hit the best feasible set is returned with status
+   ``feasible`` and a valid upper bound, never as ``optimal``.
+5. Where only some of several equal items are taken, these are the first by id,
+   found by distributed positions.
+
+Nothing but per-group scalars and the kinds of items in the core reach a single
+task, so a group holding a third of all items is still processed in parallel.
 """
 
 from __future__ import annotations
 
-import sys
-from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -42,7 +45,7 @@ from pyspark.sql import functions as F
 
 from .joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_checked
 from ..session import cut_lineage
-from .ordering import chunk_offsets, sorted_chunks
+from .ordering import chunk_offsets, sorted_chunks, with_positions
 
 INF = float("inf")
 
@@ -51,93 +54,97 @@ INF = float("inf")
 ROUNDING = 1e-12
 
 
-class _NodeLimit(Exception):
-    pass
+def split_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of 1, 2, 4, ... equal items, and a rest, that can make up any number of them.
+
+    Returns each piece's item and its size.
+    """
+    item, size = [], []
+    for i, n in enumerate(counts):
+        piece = 1
+        while n > 0:
+            item.append(i)
+            size.append(min(piece, n))
+            n, piece = n - piece, 2 * piece
+    return np.array(item, dtype=np.int64), np.array(size, dtype=np.int64)
 
 
 def solve_exact(values: np.ndarray, costs: np.ndarray, capacity: float, rel_gap: float = 0.0,
-                node_limit: int | None = None) -> tuple[np.ndarray, float, float, str]:
-    """Branch and bound for a small 0/1 knapsack with non-negative costs.
-
-    Returns (take mask, best value, upper bound, status).  Status is
-    ``optimal`` when the search finished without gap cuts, ``within_gap`` when
-    subtrees that could not beat the incumbent by more than ``rel_gap`` were
-    cut (the bound accounts for them), and ``feasible`` when the node limit
-    stopped the search (the bound is the LP bound).
+                node_limit: int | None = None, counts: np.ndarray | None = None) -> tuple[np.ndarray, float, float, str]:
+    """Dynamic program for a small knapsack with non-negative values and costs.
+
+    Returns (take, best value, upper bound, status).  ``take`` says how many of
+    each item are taken when ``counts`` says how many there are, else it is a
+    mask.  Status is ``optimal`` when no state was cut for the gap,
+    ``within_gap`` when states that could not beat the best set by more than
+    ``rel_gap`` were cut (the bound accounts for them), and ``feasible`` when
+    ``node_limit`` states had been made (the bound is the LP bound).
     """
-    n = len(values)
-    take = np.zeros(n, dtype=bool)
-    if n == 0:
-        return take, 0.0, 0.0, "optimal"
-    ratio = np.where(costs > 0, values / np.where(costs > 0, costs, 1.0), INF)
-    order = np.lexsort((np.arange(n), -ratio))
-    v = values[order].astype(float)
-    w = costs[order].astype(float)
-    cum_w = np.concatenate([[0.0], np.cumsum(w)])
-    cum_v = np.concatenate([[0.0], np.cumsum(v)])
-
-    def lp_bound(i: int, c: float) -> float:
-        k = bisect_right(cum_w, cum_w[i] + c, lo=i) - 1
-        k = max(k, i)
-        b = cum_v[k] - cum_v[i]
-        if k < n and w[k] > 0:
-            b += max(c - (cum_w[k] - cum_w[i]), 0.0) * v[k] / w[k]
-        return b
-
-    # greedy incumbent
-    x = np.zeros(n, dtype=bool)
-    c = capacity
-    for i in range(n):
-        if w[i] <= c:
-            x[i] = True
-            c -= w[i]
-    best = float(v[x].sum())
-    best_x = x.copy()
-    root_bound = lp_bound(0, capacity)
-    state = {"nodes": 0, "best": best, "best_x": best_x, "cut": -INF}
-    cur = np.zeros(n, dtype=bool)
-    eps = 1e-12
-
-    def visit(i: int, cap: float, val: float) -> None:
-        state["nodes"] += 1
-        if node_limit is not None and state["nodes"] > node_limit:
-            raise _NodeLimit
-        if val > state["best"]:
-            state["best"] = val
-            state["best_x"] = cur.copy()
-        if i == n:
-            return
-        ub = val + lp_bound(i, cap)
-        b = state["best"]
-        if ub <= b + eps * max(1.0, abs(b)):
-            return
-        if rel_gap > 0 and ub * (1.0 - rel_gap) <= b:
-            state["cut"] = max(state["cut"], ub)
-            return
-        if w[i] <= cap:
-            cur[i] = True
-            visit(i + 1, cap - w[i], val + v[i])
-            cur[i] = False
-        visit(i + 1, cap, val)
-
-    old = sys.getrecursionlimit()
-    sys.setrecursionlimit(max(old, 4 * n + 1000))
+    values, costs = np.asarray(values, dtype=float), np.asarray(costs, dtype=float)
+    take = np.zeros(len(values), dtype=np.int64)
+    item, size = split_counts(np.ones(len(values), dtype=np.int64) if counts is None else counts)
+    v, w = values[item] * size, costs[item] * size
+    ratio = np.divide(v, w, out=np.full(len(v), INF), where=w > 0)
+    order = np.argsort(-ratio, kind="stable")
+    item, size, v, w, ratio = item[order], size[order], v[order], w[order], ratio[order]
+
+    spent = np.cumsum(w)
+    start = left = right = int(np.searchsorted(spent, capacity, "right"))  # pieces before it are taken at first
+    state_w, state_v = np.array([w[:left].sum()]), np.array([v[:left].sum()])
+    best, best_at, cut, made = float(state_v[0]), (0, 0), -INF, 0
+    root = best + (max(capacity - state_w[0], 0.0) * ratio[right] if right < len(v) else 0.0)
+    steps: list[tuple[int, np.ndarray, np.ndarray]] = []  # piece changed, state before, whether it was changed
     proven = True
-    try:
-        visit(0, capacity, 0.0)
-    except _NodeLimit:
-        proven = False
-    finally:
-        sys.setrecursionlimit(old)
-    best = state["best"]
+    while len(state_w) and (left > 0 or right < len(v)):
+        add = left == 0 or right < len(v) and len(steps) % 2 == 0
+        piece, sign = (right, 1) if add else (left - 1, -1)
+        left, right = (left, right + 1) if add else (left - 1, right)
+        both_w = np.concatenate([state_w, state_w + sign * w[piece]])
+        both_v = np.concatenate([state_v, state_v + sign * v[piece]])
+        order = np.lexsort((-both_v, both_w))
+        both_w, both_v = both_w[order], both_v[order]
+        better = np.concatenate([[True], both_v[1:] > np.maximum.accumulate(both_v)[:-1]])
+        both_w, both_v, order = both_w[better], both_v[better], order[better]
+        fits = int(np.searchsorted(both_w, capacity, "right"))
+        if fits and both_v[fits - 1] > best:
+            best, found = float(both_v[fits - 1]), fits - 1
+        else:
+            found = None
+        gain = ratio[right] if right < len(v) else 0.0
+        loss = ratio[left - 1] if left > 0 else INF
+        room = capacity - both_w
+        with np.errstate(invalid="ignore"):
+            bound = both_v + np.where(room >= 0, np.where(room > 0, room * gain, 0.0), room * loss)
+        keep = bound > best + 1e-12 * max(1.0, abs(best))
+        if rel_gap > 0:
+            near = keep & (bound * (1.0 - rel_gap) <= best)
+            cut = max(cut, bound[near].max(initial=-INF))
+            keep &= ~near
+        if found is not None:
+            keep[found] = True  # to read the set back
+        n = len(state_w)
+        steps.append((piece, (order % n)[keep].astype(np.int32), (order >= n)[keep]))
+        if found is not None:
+            best_at = len(steps), int(keep[:found].sum())
+        state_w, state_v = both_w[keep], both_v[keep]
+        made += len(state_w)
+        if node_limit is not None and made > node_limit:
+            proven = False
+            break
+
+    np.add.at(take, item[:start], size[:start])
+    step, at = best_at
+    for piece, before, changed in reversed(steps[:step]):
+        if changed[at]:
+            take[item[piece]] += size[piece] if piece >= start else -size[piece]
+        at = before[at]
     if not proven:
-        bound, status = max(root_bound, best), "feasible"
-    elif state["cut"] > best:
-        bound, status = state["cut"], "within_gap"
+        bound, status = max(root, best), "feasible"
+    elif cut > best:
+        bound, status = float(cut), "within_gap"
     else:
         bound, status = best, "optimal"
-    take[order[state["best_x"]]] = True
-    return take, best, bound, status
+    return take if counts is not None else take > 0, best, bound, status
 
 
 @dataclass
@@ -209,12 +216,13 @@ def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence
                             (F.col("_before_cw") + F.col("cw") > F.col("_cap")))
     # one row per (group, partition) chunk: at most partitions + groups rows
     chunk_bound = keyed.rdd.getNumPartitions() + n_groups
-    crossing = crossing.select(*grp, "_pid", "_before_cw", "_before_cv")
+    crossing = crossing.select(*grp, "_pid", "_before_cw", "_before_cv", (F.col("_first") + F.col("_n") - 1).alias("_last"))
     crossing = F.broadcast(crossing) if chunk_bound <= max_broadcast_rows else crossing
     in_chunk = keyed.join(crossing, [*grp, "_pid"], "inner")
     run = Window.partitionBy(*grp, "_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     in_chunk = in_chunk.withColumns({"_run_w": F.sum(w).over(run), "_run_v": F.sum(v).over(run)})
-    crit = (in_chunk.where(F.col("_before_cw") + F.col("_run_w") > F.col("_cap"))
+    # a chunk's total may cross the limit where its running sum, rounded otherwise, does not: its last item is critical then
+    crit = (in_chunk.where((F.col("_before_cw") + F.col("_run_w") > F.col("_cap")) | (F.col("_mid") == F.col("_last")))
             .groupBy(*grp).agg(F.min_by(F.struct(
                 F.col("_mid").alias("crit_mid"), F.col("_ratio").alias("r"),
                 (F.col("_before_cw") + F.col("_run_w") - w).alias("w_prefix"),
@@ -264,30 +272,29 @@ def select_within_budget(items: DataFrame, budget: float | str, groups: Sequence
     core = (classified.where(F.col("_class") == -1)
             .join(fixed, grp, "left")
             .withColumn("_core_cap", F.col("cap") - F.coalesce(F.col("_fixed_w"), F.lit(0.0)))
-            .select(*grp, id_col, F.col(value_col).alias("_v"), F.col(cost_col).alias("_w"), "_core_cap"))
+            .groupBy(*grp, v.alias("_v"), w.alias("_w"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.first("_core_cap").alias("_core_cap")))
 
-    id_type = dict(items.dtypes)[id_col]
-    out_schema = f"{grp_schema}, {id_col} {id_type}, _take int, _status string, _core_best double, " \
+    out_schema = f"{grp_schema}, _v double, _w double, _n long, _take long, _status string, _core_best double, " \
                  f"_core_bound double, _core_n long"
 
     def solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        cap = float(pdf["_core_cap"].iloc[0])
-        vals = pdf["_v"].to_numpy(dtype=float)
-        costs = pdf["_w"].to_numpy(dtype=float)
-        take, best, bound, status = solve_exact(vals, costs, cap, rel_gap, node_limit)
-        out = pdf[[*grp, id_col]].copy()
-        out["_take"] = take.astype("int32")
-        out["_status"] = status
-        out["_core_best"] = best
-        out["_core_bound"] = bound
-        out["_core_n"] = len(pdf)
-        return out
+        take, best, bound, status = solve_exact(pdf["_v"].to_numpy(), pdf["_w"].to_numpy(), float(pdf["_core_cap"].iloc[0]),
+                                                rel_gap, node_limit, pdf["_n"].to_numpy())
+        return pdf.drop(columns="_core_cap").assign(_take=take, _status=status, _core_best=best, _core_bound=bound, _core_n=pdf["_n"].sum())
 
+    core = core.withColumns({"_v": F.col("_v").cast("double"), "_w": F.col("_w").cast("double")})
     solved = core.groupBy(*grp).applyInPandas(solve_group, out_schema).persist()
-    picks = broadcast_checked(solved.select(*grp, id_col, "_take"), persist=False)
-    decided = classified.join(picks, [*grp, id_col], "left").withColumn(
-        flag_col, F.when(F.col("_class") == 1, F.lit(1)).when(F.col("_class") == 0, F.lit(0))
-        .otherwise(F.coalesce(F.col("_take"), F.lit(0))))
+    kinds = [*grp, "_v", "_w"]
+    picks = broadcast_checked(solved.select(*kinds, "_n", "_take"), persist=False)
+    decided = classified.withColumns({"_v": v.cast("double"), "_w": w.cast("double")}).join(picks, kinds, "left")
+    some = decided.where("_class = -1 and _take > 0 and _take < _n")
+    place = F.lit(None).cast("long")
+    if not solved.where("_take > 0 and _take < _n").isEmpty():
+        ranked = with_positions(some.select(*kinds, id_col), [F.col(id_col).asc()], kinds, "_place")
+        decided, place = decided.join(ranked.select(*grp, id_col, "_place"), [*grp, id_col], "left"), F.col("_place")
+    taken = (F.col("_take") == F.col("_n")) | (place <= F.col("_take"))
+    decided = decided.withColumn(flag_col, F.when(F.col("_class") == -1, F.coalesce(taken.cast("int"), F.lit(0))).otherwise(F.col("_class")))
 
     cols = items.columns
     flags = (rest.select(*cols, flag_col)

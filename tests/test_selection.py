@@ -69,6 +69,41 @@ def test_solver_node_limit_gives_a_bound():
     assert status == "feasible" and bound >= best and w[take].sum() <= 20.0
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 12), st.integers(1, 9), st.integers(1, 4)), min_size=1, max_size=6), st.integers(0, 60))
+def test_solver_with_counts_matches_enumeration(kinds, budget):
+    values, costs, counts = (np.array(x) for x in zip(*kinds))
+    take, best, bound, status = solve_exact(values, costs, budget, counts=counts)
+    sets = itertools.product(*(range(n + 1) for n in counts))
+    assert best == bound == max(np.dot(s, values) for s in sets if np.dot(s, costs) <= budget) and status == "optimal"
+    assert np.dot(take, values) == best and np.dot(take, costs) <= budget and (take <= counts).all()
+
+
+def test_solver_matches_dynamic_program_on_close_ratios():
+    rng = np.random.default_rng(8)
+    for _ in range(20):
+        costs = rng.integers(100, 2000, 400) * 1000.0
+        values = costs * (1 + rng.normal(0, 1e-3, 400))
+        take, best, _, status = solve_exact(values, costs, 30_000_000)
+        assert status == "optimal" and costs[take].sum() <= 30_000_000
+        assert best == pytest.approx(dp_optimum(values, costs, 30_000_000), rel=1e-12) == values[take].sum()
+
+
+def test_identical_items_are_solved_at_once(spark):
+    """A building of equal apartments, alone and among groups of others, with a budget that does not come out even."""
+    rows = [("same", i, 7.0, 400_000.0) for i in range(10_000)]
+    rows += [("mixed", i, *((5.0, 300_000.0), (10.0, 600_000.0), (9.0, 550_000.0), (3.1, 170_000.0))[i % 4]) for i in range(4_000)]
+    items = spark.createDataFrame(rows, "g string, id long, v double, c double")
+    sel = select_within_budget(items, 150_100_000.0, ["g"], "id", "v", "c")
+    chosen = sel.flags.where("portfolio = 1").toPandas()
+    assert sorted(chosen[chosen.g == "same"].id) == list(range(375))  # the first by id
+    mixed = [r for r in rows if r[0] == "mixed"]
+    want = dp_optimum([r[2] for r in mixed], [r[3] for r in mixed], 150_100_000.0, 10_000)
+    assert chosen[chosen.g == "mixed"].v.sum() == pytest.approx(want, rel=1e-12) and chosen[chosen.g == "mixed"].c.sum() <= 150_100_000.0
+    assert {r["g"]: (r["status"], r["n_selected"]) for r in sel.report.collect()} == {
+        "same": ("optimal", 375), "mixed": ("optimal", len(chosen) - 375)}
+
+
 def dp_optimum(values, costs, budget, unit=1000):
     """Exact 0/1 knapsack by dynamic programming over integer cost units."""
     cap = int(budget // unit)
