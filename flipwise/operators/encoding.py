@@ -109,6 +109,19 @@ class LocationEncoderModel:
         out = df.join(side, self.key, "inner")
         return out if keep_key else out.drop(self.key)
 
+    def transform_all(self, df: DataFrame) -> DataFrame:
+        """Attach group and profile to every row, and ``seen``: whether its category was learned.
+
+        Rows with a NULL or unseen category count as rare ones and take their
+        profile, which is NULL if no category was rare.
+        """
+        group, *means = self.output_columns
+        side = broadcast_checked(self.lookup.select(self.key, *self.output_columns, F.lit(True).alias("seen")))
+        rare = self.lookup.where(F.col(group) == OTHERS).select(*means).first() or [None] * len(means)
+        out = df.join(side, self.key, "left").drop(self.key).withColumn("seen", F.coalesce("seen", F.lit(False)))
+        unseen = {group: OTHERS, **dict(zip(means, rare))}
+        return out.withColumns({c: F.when(F.col("seen"), F.col(c)).otherwise(F.lit(v)) for c, v in unseen.items()})
+
 
 @dataclass
 class LocationEncoder:

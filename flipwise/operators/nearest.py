@@ -27,8 +27,11 @@ from ..sources.tables import located
 STEPS = (1 / 16, 1 / 4, 1)
 
 
-def _within(points: DataFrame, sites: DataFrame, radius_m: float, point_key: Sequence[str]) -> DataFrame:
-    """Per point that has a site within the radius: ``distance_m`` and the site's coordinates."""
+def pairs_within(points: DataFrame, sites: DataFrame, radius_m: float, equal: Sequence[str] = ()) -> DataFrame:
+    """Points (``_plat``, ``_plon``) with all sites (``_tlat``, ``_tlon``) within the radius, and ``distance_m``.
+
+    Only rows with the same values in the columns ``equal`` meet.
+    """
     size = cell_size_deg(radius_m)
     half = lon_half_width_deg(F.col("_tlat"), radius_m)
     around = F.array(F.lit(0.0), F.when(F.col("_tlon") + half > 180, -360.0), F.when(F.col("_tlon") - half < -180, 360.0))
@@ -38,9 +41,14 @@ def _within(points: DataFrame, sites: DataFrame, radius_m: float, point_key: Seq
                                                  cell_of(F.col("_tlat") + F.lit(size), size))))
     t = t.withColumn("_cx", F.explode(F.sequence(cell_of(lon - half, size), cell_of(lon + half, size)))).drop("_turn")
     p = points.withColumns({"_cy": cell_of(F.col("_plat"), size), "_cx": cell_of(F.col("_plon"), size)})
-    pairs = p.join(t, ["_cy", "_cx"]).withColumn(
+    pairs = p.join(t, ["_cy", "_cx", *equal]).withColumn(
         "distance_m", haversine_m(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon")))
-    best = pairs.where(F.col("distance_m") <= F.lit(float(radius_m))).groupBy(*point_key).agg(
+    return pairs.where(F.col("distance_m") <= F.lit(float(radius_m))).drop("_cy", "_cx")
+
+
+def _within(points: DataFrame, sites: DataFrame, radius_m: float, point_key: Sequence[str]) -> DataFrame:
+    """Per point that has a site within the radius: ``distance_m`` and the site's coordinates."""
+    best = pairs_within(points, sites, radius_m).groupBy(*point_key).agg(
         F.min(F.struct("distance_m", "_tie", "_tlat", "_tlon")).alias("_m"))
     return best.select(*point_key, "_m.distance_m", "_m._tlat", "_m._tlon")
 

@@ -12,6 +12,7 @@ from ..functions.numeric import apply_caps
 from ..operators import regression as reg
 from ..operators.encoding import LocationEncoderModel, fold_lookups
 from ..operators.joins import broadcast_checked
+from ..operators.model_store import load_fits, save_fits
 from ..operators.ordering import with_positions
 from ..operators.validation import (absolute_percentage_error, censored_residuals,
                                     contiguous_fold, md5_fold, one_sided_error, score_summary)
@@ -27,16 +28,33 @@ VALIDATION_FOLDS = 4
 
 @dataclass
 class FittedModels:
-    """Location encoder and the two fitted models of the purchase pipeline."""
+    """Location encoder and the two fitted models of the purchase pipeline.
+
+    The rows they were fitted on are missing in models that were loaded.
+    """
 
     encoder: LocationEncoderModel
-    encoded_listings: DataFrame      # price-capped, encoded listings (sold or not)
-    price_rows: DataFrame
-    time_rows: DataFrame
+    encoded_listings: DataFrame | None = None      # price-capped, encoded listings (sold or not)
+    price_rows: DataFrame | None = None
+    time_rows: DataFrame | None = None
     price: reg.LinearFit | None = None
     time: reg.LinearFit | None = None
 
 
+def save_models(spark: SparkSession, models: FittedModels, path: str) -> str:
+    """Store the neighbourhood lookup and the fitted models under ``path``, a new folder."""
+    models.encoder.lookup.write.parquet(f"{path}/lookup")
+    save_fits(spark, {name: fit for name, fit in (("price", models.price), ("time", models.time)) if fit}, f"{path}/models")
+    return path
+
+
+def load_models(spark: SparkSession, path: str) -> FittedModels:
+    """Models and lookup as :func:`save_models` stored them, ready for scoring."""
+    fits = load_fits(spark, f"{path}/models")
+    encoder = LocationEncoderModel(location_encoder().key, spark.read.parquet(f"{path}/lookup"))
+    return FittedModels(encoder, price=fits.get("price"), time=fits.get("time"))
+
+
 def fit_rows(spark: SparkSession, base: str, capped: DataFrame | None = None) -> FittedModels:
     """Fit rows of both models (no fitting yet).
 
@@ -62,14 +80,16 @@ def fit_models(spark: SparkSession, base: str, which=("price", "time"),
     return m
 
 
-def price_model_fit(spark: SparkSession, base: str) -> DataFrame:
-    """Coefficients of the resale-price model."""
-    return fit_models(spark, base, ("price",)).price.terms_frame(spark)
+def price_model_fit(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Fit the resale-price model, store it for scoring, and return its stored coefficients."""
+    path = save_models(spark, fit_models(spark, base, ("price",)), out or output_dir(spark, "price_model"))
+    return load_models(spark, path).price.terms_frame(spark)
 
 
-def time_model_fit(spark: SparkSession, base: str) -> DataFrame:
-    """Coefficients of the days-to-sell model (sold, time-capped listings)."""
-    return fit_models(spark, base, ("time",)).time.terms_frame(spark)
+def time_model_fit(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Fit the days-to-sell model (sold, time-capped listings), store it, and return its stored coefficients."""
+    path = save_models(spark, fit_models(spark, base, ("time",)), out or output_dir(spark, "time_model"))
+    return load_models(spark, path).time.terms_frame(spark)
 
 
 def price_ols_coefficients(spark: SparkSession, base: str) -> DataFrame:
@@ -199,12 +219,17 @@ PRICE_OUTPUT = ["candidate_id", "rooms", "garages", "useful_area", "interior_qua
                 "value_bairro_categ", "time_on_market_bairro_categ", "price_prediction"]
 
 
+def price_rows(enriched: DataFrame, models: FittedModels, keep=(), unseen: bool = False) -> DataFrame:
+    """Resale price of enriched candidates.  Rows from neighbourhoods that the lookup
+    does not have drop, or with ``unseen`` count as rare ones (``seen`` tells them apart)."""
+    capped = apply_caps(enriched, PRICE_CAPS)
+    encoded = models.encoder.transform_all(capped) if unseen else models.encoder.transform(capped)
+    return encoded.withColumn("price_prediction", models.price.predict()).select(*PRICE_OUTPUT, *keep, *["seen"] * unseen)
+
+
 def predict_prices(spark: SparkSession, base: str, models: FittedModels | None = None,
                    keep=()) -> DataFrame:
-    models = models or fit_models(spark, base, ("price",))
-    cands = apply_caps(enriched_candidates(spark, base, keep), PRICE_CAPS)
-    encoded = models.encoder.transform(cands)
-    return encoded.withColumn("price_prediction", models.price.predict()).select(*PRICE_OUTPUT, *keep)
+    return price_rows(enriched_candidates(spark, base, keep), models or fit_models(spark, base, ("price",)), keep)
 
 
 def candidate_price_prediction(spark: SparkSession, base: str) -> DataFrame:
@@ -226,23 +251,29 @@ def candidate_price_intervals(spark: SparkSession, base: str) -> DataFrame:
     return predict_prices(spark, base).select("candidate_id", price, (price - room).alias("price_low"), (price + room).alias("price_high"))
 
 
-def score_candidates(spark: SparkSession, base: str, models: FittedModels | None = None,
-                     keep=(), cap_cost: bool = True) -> DataFrame:
-    """Price, days to sell, profit and profit per day per encoded candidate.
+def score_rows(priced: DataFrame, models: FittedModels, cap_cost: bool = True) -> DataFrame:
+    """Add days to sell, profit and profit per day to priced candidates.
 
     By default the time caps apply to the candidate's own price too, and that
     capped price is the purchase cost used for profit.  ``cap_cost=False``
     keeps the real purchase price as the cost (the days-to-sell model reads
     the predicted price, not the purchase price, so predictions do not change).
     """
-    models = models or fit_models(spark, base)
     caps = TIME_CAPS if cap_cost else {k: v for k, v in TIME_CAPS.items() if k != "value"}
-    priced = apply_caps(predict_prices(spark, base, models, keep), caps)
-    scored = priced.withColumn("market_prediction", models.time.predict(TIME_SCORING_BINDING))
+    scored = apply_caps(priced, caps).withColumn("market_prediction", models.time.predict(TIME_SCORING_BINDING))
     scored = scored.withColumn("lucro", F.col("price_prediction") - F.col("value"))
-    scored = scored.withColumn("lucro_por_dia", F.try_divide(F.col("lucro"), F.col("market_prediction")))
-    return scored.select("candidate_id", "price_prediction", "market_prediction", "value", "lucro",
-                         "lucro_por_dia", *keep)
+    return scored.withColumn("lucro_por_dia", F.try_divide(F.col("lucro"), F.col("market_prediction")))
+
+
+SCORE_OUTPUT = ["price_prediction", "market_prediction", "value", "lucro", "lucro_por_dia"]
+
+
+def score_candidates(spark: SparkSession, base: str, models: FittedModels | None = None,
+                     keep=(), cap_cost: bool = True) -> DataFrame:
+    """Price, days to sell, profit and profit per day per encoded candidate (see :func:`score_rows`)."""
+    models = models or fit_models(spark, base)
+    scored = score_rows(predict_prices(spark, base, models, keep), models, cap_cost)
+    return scored.select("candidate_id", *SCORE_OUTPUT, *keep)
 
 
 def candidate_scoring(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import trunc_bin
+from ..operators.comparables import comparables
 from ..operators.encoding import rare_grouping
 from ..operators.joins import broadcast_checked
 from ..operators.ordering import with_positions
+from ..operators.upsert import latest_per_key
 from ..session import cut_lineage, output_dir
 from ..sources import tables
+from ..sources.tables import located
 from .common import RARE_THRESHOLD, enriched_candidates, enriched_listings
 from .portfolio import WEEK, decide_portfolio, run_selection
 from .sql_views import ENRICHED_CANDIDATES, ENRICHED_LISTINGS
@@ -92,6 +95,19 @@ def purchase_cash_flow(spark: SparkSession, base: str, out: str | None = None) -
     return weekly.withColumn("cumulative_profit", F.sum("profit").over(so_far))
 
 
+NEARBY_M, N_COMPARABLES = 1000.0, 5
+
+
+def candidate_comparables(spark: SparkSession, base: str) -> DataFrame:
+    """For each candidate the five nearest sold apartments with as many rooms, as evidence for its resale price."""
+    columns = ["listing_id", "scraped_at", "latitude", "longitude", "rooms", "useful_area", "value", "sold"]
+    latest = latest_per_key(tables.listings(spark, base).select(columns), ["listing_id"], ["scraped_at"])
+    sold = latest.where("sold = 1 and value is not null and rooms is not null").where(located()).drop("scraped_at", "sold")
+    wanted = tables.candidates(spark, base).where("rooms is not null").where(located())
+    found = comparables(wanted, sold, NEARBY_M, ["rooms"], "candidate_id", "listing_id", "useful_area", N_COMPARABLES)
+    return found.select("candidate_id", "place", "listing_id", "distance_m", "value", _price_m2().alias("price_m2"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CANDIDATE_PRICE_GAP_SQL = "WITH " + ENRICHED_LISTINGS + "," + ENRICHED_CANDIDATES + """,
@@ -123,3 +139,20 @@ days AS (
   GROUP BY 1, 2)
 SELECT *, product(1 - n_sold / at_risk) OVER (PARTITION BY bairro_categ ORDER BY day) AS unsold_share
 FROM days"""
+
+CANDIDATE_COMPARABLES_SQL = """
+WITH latest AS (
+  SELECT DISTINCT ON (listing_id) * FROM listings ORDER BY listing_id, scraped_at DESC),
+sold AS (
+  SELECT listing_id, latitude, longitude, rooms, value, CASE WHEN isnan(useful_area) THEN NULL ELSE useful_area END AS useful_area
+  FROM latest WHERE sold = 1 AND rooms IS NOT NULL AND NOT isnan(value) AND NOT isnan(latitude) AND NOT isnan(longitude)),
+pairs AS (
+  SELECT c.candidate_id, s.*, round(abs(s.useful_area - CASE WHEN isnan(c.useful_area) THEN NULL ELSE c.useful_area END), 2) AS difference,
+         2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(s.latitude - c.latitude) / 2), 2)
+           + cos(radians(s.latitude)) * cos(radians(c.latitude)) * pow(sin(radians(s.longitude - c.longitude) / 2), 2)))) AS distance_m
+  FROM candidates c JOIN sold s ON c.rooms = s.rooms AND s.latitude BETWEEN c.latitude - 0.01 AND c.latitude + 0.01)
+SELECT candidate_id, row_number() OVER nearest AS place, listing_id, distance_m, value,
+       CASE WHEN useful_area > 0 THEN value / useful_area END AS price_m2
+FROM pairs WHERE distance_m <= 1000
+WINDOW nearest AS (PARTITION BY candidate_id ORDER BY round(distance_m, 4), difference NULLS LAST, listing_id)
+QUALIFY place <= 5"""

@@ -12,12 +12,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.encoding import assign_groups, partial_sums, profile_from_sums, profile_names
-from ..operators.enrichment import LISTING_FIELDS, enrich
+from ..operators.enrichment import LISTING_FIELDS, enrich, enrich_candidates
 from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from ..operators.quality import listing_rules, with_checks
 from ..operators.upsert import CurrentTable, PublishedTable, latest_per_key
 from ..plans.common import RARE_THRESHOLD
 from ..plans.geo import address_rows
+from ..plans.models import SCORE_OUTPUT, fit_models, load_models, price_rows, save_models, score_rows
 from ..session import output_dir
 from ..sources import tables
 
@@ -212,3 +213,41 @@ def valuation_stream_dedup(spark: SparkSession, base: str, paths: StreamPaths |
     paths = paths or StreamPaths.fresh(spark, "valuation_stream_dedup")
     _run(valuation_dedup_stream(spark, source or tables.table_path(base, "valuations"), paths))
     return spark.read.schema(tables.VALUATIONS).parquet(f"{paths.sink}/valuations")
+
+
+# ---------------------------------------------------------------- candidates
+
+SCORED_COLUMNS = ["candidate_id", "seen", "bairro_categ", *SCORE_OUTPUT]
+SCORED = ("candidate_id long, seen boolean, bairro_categ string, price_prediction double, market_prediction double, "
+          "value double, lucro double, lucro_por_dia double, batch_id long")
+
+
+def candidate_scoring_stream(spark: SparkSession, source: str, addresses: DataFrame, models_path: str,
+                             paths: StreamPaths) -> StreamingQuery:
+    """Score arriving candidates with stored models and append them to ``scored``.
+
+    Batch N is the folder ``batch_id=N``, overwritten if the batch is replayed, so
+    a stop at any point neither loses nor repeats a candidate.
+    """
+    models = load_models(spark, models_path)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        enriched = enrich_candidates(tables.with_nan_as_null(batch), addresses)
+        scored = score_rows(price_rows(enriched, models, unseen=True), models)
+        scored.select(*SCORED_COLUMNS).write.mode("overwrite").parquet(f"{paths.sink}/scored/batch_id={batch_id}")
+
+    return (file_stream(spark, source, tables.CANDIDATES).writeStream.foreachBatch(score)
+            .option("checkpointLocation", f"{paths.checkpoint}/scoring")
+            .trigger(availableNow=True).start())
+
+
+def candidate_stream_scoring(spark: SparkSession, base: str, paths: StreamPaths | None = None,
+                             source: str | None = None, models_path: str | None = None) -> DataFrame:
+    """Scored candidates, also from neighbourhoods without listings, as they arrive.
+
+    The models are fitted and stored first unless ``models_path`` holds some already.
+    """
+    paths = paths or StreamPaths.fresh(spark, "candidate_stream_scoring")
+    models_path = models_path or save_models(spark, fit_models(spark, base), output_dir(spark, "scoring_models"))
+    _run(candidate_scoring_stream(spark, source or tables.table_path(base, "candidates"), tables.addresses(spark, base), models_path, paths))
+    return spark.read.schema(SCORED).parquet(f"{paths.sink}/scored").select(*SCORED_COLUMNS)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flipwise.operators.comparables import comparables
 from flipwise.operators.nearest import nearest_within
 from flipwise.plans import addresses, market, models, offers
 from flipwise.plans.common import BUDGET
@@ -17,11 +21,40 @@ from .oracle import assert_same_rows, duck
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", [(offers.candidate_price_gap, offers.CANDIDATE_PRICE_GAP_SQL),
-                                     (offers.days_to_sell_curve, offers.DAYS_TO_SELL_CURVE_SQL)])
+                                     (offers.days_to_sell_curve, offers.DAYS_TO_SELL_CURVE_SQL),
+                                     (offers.candidate_comparables, offers.CANDIDATE_COMPARABLES_SQL)])
 def test_reports_match_reference_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, data_dir(folder)), duck(data_dir(folder), sql))
 
 
+def test_comparables_equal_brute_force(spark):
+    """Crowded places, areas closer than 0.01, unknown areas and many equal rows."""
+    random = np.random.default_rng(9)
+    spots = [(float(a), float(b)) for a, b in random.normal(size=(12, 2)) * 0.004 + [10, 179.999]]
+    areas = [None, 50.0, 50.001, 50.004, 50.009, 50.013, 60.25, 71.0, *random.integers(30, 90, 20).astype(float).tolist()]
+
+    def row(i: int) -> tuple:
+        lat, lon = spots[min(int(random.integers(20)), 11)]
+        return i, lat, lon, int(random.integers(1, 3)), areas[random.integers(len(areas))]
+
+    rows, points = [row(i) for i in range(400)], [row(i) for i in range(120)] + [(999, -10.0, 0.0, 1, 5.0)]
+    columns = "latitude double, longitude double, rooms int, area double"
+    found = comparables(spark.createDataFrame(points, f"point long, {columns}"), spark.createDataFrame(rows, f"id long, {columns}"),
+                        1000.0, ["rooms"], "point", "id", "area", 5)
+    got = {}
+    for r in found.orderBy("point", "place").collect():
+        got.setdefault(r["point"], []).append(r["id"])
+
+    def distance(a: tuple, b: tuple) -> float:
+        p, q, dl = math.radians(a[1]), math.radians(b[1]), math.radians(a[2] - b[2])
+        return 6_371_000 * math.acos(min(1, math.sin(p) * math.sin(q) + math.cos(p) * math.cos(q) * math.cos(dl)))
+
+    for p in points:
+        near = [(0 if p[1:3] == r[1:3] else distance(p, r), math.inf if None in (p[4], r[4]) else float(f"{abs(p[4] - r[4]):.2f}"), r[0])
+                for r in rows if r[3] == p[3]]
+        assert got.get(p[0], []) == [r[2] for r in sorted(n for n in near if n[0] <= 1000)[:5]]
+
+
 def test_nearest_point_across_the_180th_meridian(spark):
     points = spark.createDataFrame([(1, 0.0, 179.9999), (2, 10.0, -180.0), (3, 0.0, 0.0)], "id long, latitude double, longitude double")
     targets = spark.createDataFrame([(7, 0.0, -179.9999), (8, 10.0, 180.0), (9, 0.0, 179.99)], "row long, latitude double, longitude double")
