@@ -9,8 +9,10 @@ form, so that equal texts and only equal texts group together.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -47,6 +49,17 @@ def rstrip_unicode(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), r"(?U)\s+$", "")
 
 
+@F.pandas_udf(T.StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Unicode NFC, so that an accented letter is one character however it was typed."""
+    return texts.str.normalize("NFC")
+
+
+def cleaned(text: Column | str) -> Column:
+    """Composed text with single spaces between its words; NULL if nothing is left."""
+    return F.nullif(F.trim(F.regexp_replace(composed(_col(text)), r"(?U)\s+", " ")), F.lit(""))
+
+
 def with_address_parts(df, address_col: str = "endereco"):
     """Add ``rua``, ``cep`` and ``bairro`` parsed from ``address_col``."""
     a = F.col(address_col)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.address import neighbourhood, postcode, rstrip_unicode, street
+from ..functions.address import cleaned, neighbourhood, postcode, rstrip_unicode, street
 from ..operators.enrichment import COORDS
 from ..operators.ordering import with_positions
+from ..session import output_dir
 from ..sources import tables
 from .common import enriched_candidates, enriched_listings
 from .sql_views import ENRICHED_CANDIDATES, ENRICHED_LISTINGS
@@ -23,14 +24,17 @@ def address_parts(spark: SparkSession, base: str) -> DataFrame:
                     neighbourhood(e).alias("bairro"))
 
 
-def address_neighbourhood_audit(spark: SparkSession, base: str) -> DataFrame:
+def address_neighbourhood_audit(spark: SparkSession, base: str, trim: bool = False) -> DataFrame:
     """Enriched listing rows whose parsed and geocoded neighbourhoods differ.
 
     Trailing white space (any Unicode kind) is ignored on both sides; a NULL on
-    either side counts as a difference.
+    either side counts as a difference.  Parsed names keep a leading space, so
+    most rows differ; ``trim=True`` ignores all extra white space and the Unicode
+    form, and leaves the rows that name different places.
     """
     rows = enriched_listings(spark, base, keep=["new_bairro"])
-    differs = F.coalesce(rstrip_unicode("bairro") != rstrip_unicode("new_bairro"), F.lit(True))
+    plain = cleaned if trim else rstrip_unicode
+    differs = F.coalesce(plain("bairro") != plain("new_bairro"), F.lit(True))
     return rows.where(differs).select("listing_id", "scraped_at", "bairro", "new_bairro")
 
 
@@ -74,6 +78,23 @@ def distinct_postcodes(spark: SparkSession, base: str) -> DataFrame:
     return with_positions(ceps, [F.col("cep").asc_nulls_last()]).select("position", "cep")
 
 
+def address_master(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """A clean address table with one row per coordinate pair, written to ``out``.
+
+    Joins with it never fan out.  ``agrees`` tells whether text and geocoder name
+    the same neighbourhood, whatever their case; NULL if one of them names none.
+    """
+    first = F.min_by(F.struct("row_index", "endereco", "new_bairro"), "row_index").alias("row")
+    rows = tables.addresses(spark, base).groupBy(*COORDS).agg(first, F.count("*").alias("n_rows"))
+    rows = rows.select(*COORDS, "row.row_index", "n_rows", cleaned("row.endereco").alias("endereco"), cleaned("row.new_bairro").alias("bairro_geocoder"))
+    district = F.try_element_at(F.split("endereco", ",", -1), F.lit(-4))
+    name = F.nullif(F.trim(F.get(F.split(district, " - ", 2), F.lit(1))), F.lit(""))  # hyphenated names stay whole
+    rows = rows.withColumn("bairro_text", name)
+    rows = rows.select(*COORDS, "row_index", "n_rows", "endereco", "bairro_text", "bairro_geocoder", F.coalesce("bairro_text", "bairro_geocoder").alias("bairro"),
+                       (F.lower("bairro_text") == F.lower("bairro_geocoder")).alias("agrees"))
+    return tables.write_table(rows, out or output_dir(spark, "address_master"))
+
+
 def duplicate_address_coordinates(spark: SparkSession, base: str) -> DataFrame:
     """Coordinates held by more than one address row (they make joins fan out)."""
     a = tables.addresses(spark, base)
@@ -100,7 +121,6 @@ def candidate_unseen_neighbourhoods(spark: SparkSession, base: str) -> DataFrame
 
 def address_csv_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Export the address table as headed CSV and read it back with its schema."""
-    from ..session import output_dir
     from ..sources.csv_io import read_csv, write_csv
     path = out or output_dir(spark, "addresses_csv")
     write_csv(tables.addresses(spark, base), path)

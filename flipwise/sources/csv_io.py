@@ -10,6 +10,7 @@ with their shortest round-trip decimal form, so they read back bit for bit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -37,3 +38,27 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+# How portals write files: a field without quotes and characters is missing, "" is an empty text.
+RAW, EMPTY_TOKEN = "raw_record", "\ufdd0"
+DELIVERED_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE", "nullValue": "", "emptyValue": EMPTY_TOKEN,
+                     "columnNameOfCorruptRecord": RAW, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def import_csv(spark: SparkSession, source: str, schema: T.StructType, path: str) -> tuple[DataFrame, DataFrame]:
+    """Load headed CSV files into a table at ``path`` (a new folder), and keep damaged records aside.
+
+    A record with too few or too many fields, or with one that does not fit its
+    type, is not loaded; ``raw_record`` of the second table returned has its
+    text.  The files are parsed once, each by one task, because quoted texts may
+    hold line breaks; NaN becomes NULL.
+    """
+    columns = schema.fieldNames()
+    parsed = spark.read.schema(T.StructType([*schema.fields, T.StructField(RAW, T.StringType())])).options(**DELIVERED_OPTIONS).csv(source)
+    texts = {f.name: F.when(F.col(f.name) == EMPTY_TOKEN, "").otherwise(F.col(f.name)) for f in schema if isinstance(f.dataType, T.StringType)}
+    numbers = {f.name: F.nanvl(f.name, F.lit(None).cast("double")) for f in schema if isinstance(f.dataType, T.DoubleType)}
+    parsed = parsed.withColumns({**texts, **numbers, "damaged": F.col(RAW).isNotNull()})
+    parsed.write.partitionBy("damaged").parquet(path)
+    stored = spark.read.schema(T.StructType([*parsed.schema.fields])).parquet(path)
+    return stored.where("not damaged").select(columns), stored.where("damaged").select(RAW)
