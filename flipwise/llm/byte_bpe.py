@@ -31,8 +31,9 @@ from sentencepiece import sentencepiece_model_pb2
 
 #: How texts are split into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces remembered per task; beyond it the memory starts anew.  It only saves time.
-MEMORY = 400_000
+#: Pieces remembered per task, the bytes for them, and what each takes beside its text and
+#: ids.  Beyond that the memory starts anew.  It only saves time.
+MEMORY, MEMORY_BYTES, ENTRY = 400_000, 64 << 20, 200
 DOUBLE_SPACE = re.compile(r" \s| $").search
 WORD_SPACE = re.compile(r" (?=\S)").finditer
 
@@ -121,6 +122,7 @@ class ByteBpe:
         self.processor = load_model(model)
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
+        self.held = 0
         characters = {c: b for b, c in BYTE_TABLE.items()}
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size() - 1)]
         tokens = [b"" if p.startswith("<unused ") else bytes(characters[c] for c in p) for p in pieces]
@@ -133,14 +135,16 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; stretches not met before are encoded together."""
-        if len(self.known) > MEMORY:
+        if self.held > MEMORY_BYTES:
             self.known.clear()
+            self.held = 0
         known, parts = self.known, [stretches(t) for t in texts]
         new = list(set().union(*parts).difference(known))
         split = [self.pre_tokens(p) for p in new]
         merged = iter(self.processor.encode([as_characters(t.encode()) for p in split for t in p], num_threads=1))
         for part, tokens in zip(new, split):
-            known[part] = b"".join(array("I", next(merged)).tobytes() for _ in tokens)
+            known[part] = ids = b"".join(array("I", next(merged)).tobytes() for _ in tokens)
+            self.held += len(part) + len(ids) + ENTRY
         return [b"".join(map(known.__getitem__, p)) for p in parts]
 
     def decode(self, ids: bytes) -> bytes:
@@ -151,34 +155,26 @@ class ByteBpe:
         return self.bytes[np.repeat(shift, length) + np.arange(length.sum())].tobytes()
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """Ids of a text column as binary: little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(model)
-        for batch in batches:
-            yield pa.array([x for block in blocks(batch) for x in bpe.encode(block)], pa.binary())
-
-    return ids(text)
+CODED = "struct<token_ids:binary,decoded:binary>"
 
 
-def decode(ids: Column, model: bytes) -> Column:
-    """The bytes that a column of ids stands for."""
+def round_trip(text: Column, model: bytes) -> Column:
+    """Ids of a text column as little-endian unsigned 32-bit integers, and the bytes that these ids stand for."""
 
-    @F.arrow_udf("binary")
-    def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(CODED)
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(model)
         for batch in batches:
-            yield pa.array([bpe.decode(x.as_py() or b"") for x in batch], pa.binary())
+            ids = [x for block in blocks(batch) for x in bpe.encode(block)]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())], ["token_ids", "decoded"])
 
-    return data(ids)
+    return coded(text)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and, decoded from them again, ``decoded``."""
-    model = model_from_ranks(read_ranks(vocabulary))
-    return docs.withColumn("token_ids", encode(F.col(text), model)).withColumn("decoded", decode(F.col("token_ids"), model))
+    coded = round_trip(F.col(text), model_from_ranks(read_ranks(vocabulary)))
+    return docs.withColumns({"token_ids": coded["token_ids"], "decoded": coded["decoded"]})
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -10,8 +10,9 @@ model holds one number per language and piece, whatever the size of the corpus.
 
 Defined results: a text that is null or has no letter is `und` with score 0, and
 so is every text if nothing could be learned; case is ignored; equal texts get equal
-results; the language that sorts first wins a tie; columns named like the result's
-are replaced.
+results; the language that sorts first wins a tie; words of any length count whole, and
+so do texts; an empty table gives an empty result; columns named like the result's are
+replaced.
 """
 
 from __future__ import annotations
@@ -32,24 +33,25 @@ from flipwise.llm.words import mix
 UNKNOWN = "und"
 WORD_START = "▁"
 LETTERS = re.compile(r"[^\W\d_]+").findall
-#: Longest piece used, and the length at which very long words are cut.
-LONGEST, CUT = 8, 32
+#: Longer words are worked on one at a time, so many letters at once.
+LONG, STRETCH = 32, 4096
 #: Letters after which probabilities are scaled up, so that rare pieces in a row never make them 0.
 SCALED = 8
 SLOTS = 22
 
 
 def letter_pieces(vocabulary: str) -> list[str]:
-    """Pieces of a sentencepiece model that consist of letters, lower-cased, at most LONGEST long."""
+    """Pieces of a sentencepiece model that consist of letters, lower-cased."""
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST and p.removeprefix(WORD_START).isalpha())
+    return sorted(p for p in pieces if p.removeprefix(WORD_START).isalpha())
 
 
 class PieceTable:
     """Finds the numbers of pieces, 1 and up, for many stretches of words at once; 0 is none."""
 
     def __init__(self, pieces: list[str]):
+        self.longest = max(map(len, pieces))
         self.keys = np.zeros(len(pieces) + 1, np.uint64)
         for i, p in enumerate(pieces, 1):
             self.keys[i] = self.extend(np.uint64(0), np.frombuffer(p.encode("utf-32-le"), "<u4"))[-1]
@@ -78,8 +80,8 @@ class PieceTable:
 
     def by_length(self, words: list[str]) -> Iterator[tuple[np.ndarray, Iterator[tuple[int, int, np.ndarray]]]]:
         """Words of equal length together: their places in the list, and (start, end, piece) for all stretches."""
-        lengths = np.array([len(w) for w in words])
-        for n in np.unique(lengths):
+        lengths = np.array([len(w) for w in words], int)
+        for n in np.unique(lengths[lengths <= LONG]):
             at = np.flatnonzero(lengths == n)
             codes = np.frombuffer("".join([words[i] for i in at]).encode("utf-32-le"), "<u4").reshape(len(at), n).astype(np.uint64)
             yield at, self.stretches(codes)
@@ -88,15 +90,27 @@ class PieceTable:
         n = codes.shape[1]
         for start in range(n):
             key = np.zeros(len(codes), np.uint64)
-            for end in range(start + 1, min(start + LONGEST, n) + 1):
+            for end in range(start + 1, min(start + self.longest, n) + 1):
                 key = mix(key * np.uint64(31) + codes[:, end - 1])
                 yield start, end, self.find(key)
 
 
+    def ending_at(self, word: str) -> np.ndarray:
+        """For a long word, the piece of each length (rows, from 1) that ends at each letter."""
+        codes = np.frombuffer(word.encode("utf-32-le"), "<u4").astype(np.uint64)
+        found, keys = np.zeros((self.longest, len(codes)), np.int32), np.zeros(len(codes), np.uint64)
+        for length in range(1, self.longest + 1):
+            keys = mix(keys[:len(codes) - length + 1] * np.uint64(31) + codes[length - 1:])
+            found[length - 1, length - 1:] = self.find(keys)
+        return found
+
+
 def parts(text: str) -> list[str]:
-    """The words of a text as the model reads them; very long ones are cut."""
-    return [WORD_START + w if len(w) < CUT else p for w in LETTERS(text.lower())
-            for p in ([w] if len(w) < CUT else [(WORD_START + w)[i:i + CUT] for i in range(0, len(w) + 1, CUT)])]
+    """The words of a text as the model reads them: runs of letters, without numbers such as a half."""
+    words = LETTERS(text.lower())
+    if not all(map(str.isalpha, words)):
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split(" ")
+    return [WORD_START + w for w in words if w]
 
 
 def piece_counts(rows: DataFrame, pieces: list[str]) -> DataFrame:
@@ -115,6 +129,9 @@ def piece_counts(rows: DataFrame, pieces: list[str]) -> DataFrame:
                 for at, found in table.by_length(names):
                     for _, _, piece in found:
                         total += np.bincount(piece, n[at], len(total))
+                for word, times in seen.items():
+                    if len(word) > LONG:
+                        total += times * np.bincount(table.ending_at(word).ravel(), minlength=len(total))
             words.clear()
 
         for batch in batches:
@@ -162,7 +179,7 @@ class Scorer:
             scale = np.zeros(ways.shape[1:])
             for start, end, piece in found:
                 if start and start % SCALED == 0 and end == start + 1:
-                    ahead = ways[start:start + LONGEST]
+                    ahead = ways[start:start + self.table.longest]
                     top = ahead.max(axis=0)
                     ahead /= top
                     scale += np.log(top)
@@ -171,8 +188,30 @@ class Scorer:
                     step[piece == 0] = self.unknown
                 ways[end] += ways[start] * step
             out[at] = np.log(ways[-1]) + scale
+        for i, word in enumerate(words):
+            if len(word) > LONG:
+                out[i] = self.forward_long(word)
         return out
 
+    def forward_long(self, word: str) -> np.ndarray:
+        """The same for one long word, which keeps only as many letters behind as a piece can have."""
+        found = self.table.ending_at(word)
+        ways, scale = np.zeros((len(found), self.p.shape[1])), np.zeros(self.p.shape[1])  # the latest letter first
+        ways[0] = 1
+        for begin in range(0, len(word), STRETCH):
+            pieces = found[:, begin:begin + STRETCH].T
+            steps = self.p[pieces]
+            steps[pieces[:, 0] == 0, 0] = self.unknown
+            for at, step in enumerate(steps):
+                new = (ways * step).sum(axis=0)
+                ways[1:] = ways[:-1]
+                ways[0] = new
+                if at % SCALED == 0:
+                    top = ways.max(axis=0)
+                    ways /= top
+                    scale += np.log(top)
+        return np.log(ways[0]) + scale
+
     def score(self, texts: list[str]) -> np.ndarray:
         if len(self.known) > MEMORY:
             self.forget()

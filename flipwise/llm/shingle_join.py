@@ -6,12 +6,14 @@ so classes meet per such shingle.  The order puts shingles last that a sketch of
 fixed size shows to be frequent.
 
 Classes that share too few of their first shingles with any other are left out.
-Where classes meet, one of them is compared with all others first; whatever that
-joins needs no further comparison.  For the rest, shingles are hashed into groups,
-and the counts per group are points in a tree of bounding boxes: the sum of the
-smaller coordinates bounds the overlap of two sets, and of a set with a whole box.
-Where few classes meet, the first shingles that a pair shares are counted instead.
-Surviving pairs are tested with finer counts, then verified on the full sets.
+Where classes meet, one of them is the centre, and a class belongs to the family of the
+centre with which it shares most.  The sets of a family are compared in blocks: shingles
+are hashed into groups, and the counts per group are points in a tree of bounding boxes.
+The sum of the smaller coordinates bounds the overlap of two sets, and of a set with a
+whole box.  What the tree can't rule out is verified in the block on the full sets, and
+each block gives at most a tree of links.  Classes of different families are searched in
+the same way where many meet at a shingle; where few do, the first shingles that a pair
+shares are counted instead.  Their pairs are tested with finer counts, then verified.
 
 Defined results: null and empty texts have an empty set and stay alone; a text of
 fewer words than a shingle is one shingle; documents with equal sets are in one
@@ -42,6 +44,8 @@ GROUPS, FANOUT, BLOCK = 256, 16, 2048
 FINE, FEW = 4096, 32
 #: Classes that share a frequent shingle are first compared within so many parts.
 SALTS = 16
+#: Shingles of one family that a task compares at once.
+BLOCK_SHINGLES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -218,15 +222,88 @@ class CountTree:
         return self.order[inside]
 
 
+class Holders:
+    """For sets in one block: which of them hold each shingle."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        sizes = np.array([len(s) for s in sets])
+        _, self.tokens = np.unique(np.concatenate(sets), return_inverse=True)
+        self.first = np.concatenate([[0], np.cumsum(sizes)])
+        self.holder = np.repeat(np.arange(len(sets)), sizes)[np.argsort(self.tokens, kind="stable")]
+        self.begin = np.concatenate([[0], np.cumsum(np.bincount(self.tokens))])
+
+    def overlap(self, row: int) -> np.ndarray:
+        """How many shingles every set has in common with the given one."""
+        own = self.tokens[self.first[row]:self.first[row + 1]]
+        held = self.begin[own + 1] - self.begin[own]
+        at = np.arange(held.sum()) + np.repeat(self.begin[own] - np.cumsum(held) + held, held)
+        return np.bincount(self.holder[at], minlength=len(self.first) - 1)
+
+
+def tree_links(rule: Similar):
+    """For one block of a family: verified links between components, as few as join them all.
+
+    ``searched`` classes look for others in the tree.  Once the family's centre has, members
+    of its component need not: those outside look for them.
+    """
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, sizes, searched = (rows[c].to_numpy() for c in ("node", "n", "searched"))
+        group = np.unique(rows["component"], return_inverse=True)[1]
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        points = np.stack([counts(s, GROUPS) for s in sets]).astype(np.int32)
+        tree, holders, links = CountTree(points, sizes), Holders(sets), []
+        centre = np.flatnonzero(nodes == rows["family"].iloc[0])[:1]
+        for row in [*centre[searched[centre]], *np.flatnonzero(searched)]:
+            if len(centre) and row != centre[0] and group[row] == group[centre[0]]:
+                continue
+            near = tree.search(points[row], sizes[row], rule)
+            near = near[group[near] != group[row]]
+            if not len(near):
+                continue
+            near = near[rule.linked(holders.overlap(row)[near], sizes[near], sizes[row])]
+            for other in near[np.unique(group[near], return_index=True)[1]]:
+                links.append((nodes[row], nodes[other]))
+                group[group == group[other]] = group[row]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return search
+
+
+def family_links(family: DataFrame, sets: DataFrame, rule: Similar, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links that join all similar classes of each family; ``family`` has ``node`` and ``family``.
+
+    A large family is dealt out over blocks, each with the centre.  Then what is still
+    apart from the centre visits the other blocks.
+    """
+
+    def linked(members: DataFrame) -> DataFrame:
+        rows = members.join(sets.select("node", "n", "shingles"), "node")
+        return stored(rows.groupBy("family", "block").applyInPandas(tree_links(rule), "a long, b long"), "links")
+
+    blocks = family.join(sets.select("node", "n"), "node").groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    members = family.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    place = F.explode(F.when(F.col("node") == F.col("family"), every).otherwise(F.array("block")))
+    links = linked(members.select("family", place.alias("block"), "node", F.col("node").alias("component"), F.lit(True).alias("searched")))
+
+    members = members.where("blocks > 1").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    centres = members.where("node = family").select("family", F.col("component").alias("central"))
+    visits = members.join(centres, "family").where("component <> central").withColumn("to", F.explode(every)).where("to <> block")
+    columns = "node", "component"
+    return links.union(linked(members.select("family", "block", *columns, F.lit(False).alias("searched")).union(
+        visits.select("family", "to", *columns, F.lit(True)))))
+
+
 def tree_pairs(rule: Similar):
-    """For one block of classes against another: pairs of different components that the tree can't rule out.
+    """For one block of classes against another: pairs of different components and families that the tree can't rule out.
 
     Every such pair has a class outside the largest component, so only those are searched for.
     """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         points = np.frombuffer(b"".join(rows["counts"]), np.uint32).reshape(-1, GROUPS).astype(np.int32)
-        nodes, component, side, sizes = (rows[c].to_numpy() for c in ("node", "component", "side", "n"))
+        nodes, component, family, side, sizes = (rows[c].to_numpy() for c in ("node", "component", "family", "side", "n"))
         names, members = np.unique(component, return_counts=True)
         largest, found = names[members.argmax()], [np.zeros((0, 2), np.int64)]
         for own, other in ((0, 1), (1, 0), (2, 2)):
@@ -237,6 +314,7 @@ def tree_pairs(rule: Similar):
             for i in searched:
                 j = facing[tree.search(points[i], sizes[i], rule)]
                 j = j[(component[j] == largest) | (component[j] != component[i]) & (nodes[i] < nodes[j])]
+                j = j[family[j] != family[i]]
                 found.append(np.stack([np.minimum(nodes[i], nodes[j]), np.maximum(nodes[i], nodes[j])], axis=1))
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
@@ -259,34 +337,29 @@ def star_pairs(meeting: DataFrame) -> DataFrame:
     return pairs.select("a", "b", best.alias("best"))
 
 
-def apart(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The pairs whose classes are in different components so far."""
-    for end in ("a", "b"):
-        own = grouped.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
-        pairs = pairs.join(own, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
-    return pairs.where("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def remaining_pairs(meeting: DataFrame, grouped: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
-    """Pairs of classes in different components that share enough first shingles or pass the tree.
+def remaining_pairs(meeting: DataFrame, family: DataFrame, grouped: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
+    """Pairs of classes in different components and families that share enough first shingles or pass the tree.
 
     Groups of few classes count what each pair shares in them.  A similar pair that
     shares too little there also shares a shingle of many classes, and is found by its tree.
     """
     rows = meeting.select("shingle", "node", "n").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = rows.join(family, "node")
     groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+                                         F.min("family").alias("from"), F.max("family").alias("to"),
                                          F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
-    groups = groups.where("low < high").groupBy("size", "members").agg(F.min("shingle").alias("shingle"), F.count("*").alias("times"))
+    groups = groups.where("low < high and `from` < `to`").groupBy("size", "members").agg(F.min("shingle").alias("shingle"), F.count("*").alias("times"))
     rows = rows.join(groups.drop("members"), "shingle")  # equal groups once
-    few = rows.where(F.col("size") <= FEW).select("shingle", "times", F.struct("node", "component", "n").alias("a"))
-    pairs = few.join(few.select("shingle", F.col("a").alias("b")), "shingle").where("a.node < b.node and a.component <> b.component")
+    few = rows.where(F.col("size") <= FEW).select("shingle", "times", F.struct("node", "component", "family", "n").alias("a"))
+    pairs = few.join(few.select("shingle", F.col("a").alias("b")), "shingle")
+    pairs = pairs.where("a.node < b.node and a.component <> b.component and a.family <> b.family")
     pairs = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.least("a.n", "b.n").alias("n")).agg(F.sum("times").alias("shared"))
     pairs = pairs.where(F.col("shared") >= rule.common(F.col("n"))).select("a", "b")
 
     rows = rows.where(F.col("size") > FEW).withColumn("blocks", F.ceil(F.col("size") / BLOCK))
     own = F.pmod(F.xxhash64("node"), "blocks")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("shingle", "node", "component", "n", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+    rows = rows.select("shingle", "node", "component", "family", "n", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                        F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"))
     searched = rows.join(sets.select("node", "counts"), "node").groupBy("shingle", "i", "j").applyInPandas(tree_pairs(rule), "a long, b long")
     return not_ruled_out(pairs.union(searched).distinct(), sets, rule)
@@ -318,10 +391,12 @@ def near_duplicates(docs: DataFrame, rule: Similar = Similar()) -> DataFrame:
     nodes = meeting.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(full_sets(docs.join(nodes, "doc_id", "left_semi"), rule), "sets")
 
-    stars = stored(star_pairs(meeting), "stars")
-    links = stored(verified(stars.where("best").select("a", "b"), sets, rule), "links")
-    links = links.union(stored(verified(apart(stars, components(links)), sets, rule), "links"))
-    more = verified(remaining_pairs(meeting, components(links), sets, rule), sets, rule)
+    stars = star_pairs(meeting).where("best").select(F.col("a").alias("node"), F.col("b").alias("family"))
+    family = stored(stars, "families")
+    centres = family.select(F.col("family").alias("node"), "family").distinct()
+    links = family_links(family.union(centres).distinct(), sets, rule, stored)
+    home = meeting.select("node").distinct().join(family, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    more = verified(remaining_pairs(meeting, home, components(links), sets, rule), sets, rule)
     grouped = components(links.union(more))
     named = node_of.join(grouped, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id"))
     alone = known.where("n = 0").select("doc_id", F.col("doc_id").alias("component_id"))

@@ -117,6 +117,7 @@ def test_near_duplicates_equal_brute_force(spark, docs):
 def test_large_families_of_near_copies_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "FEW", 3)  # families go through the tree, in several blocks
     monkeypatch.setattr(shingle_join, "BLOCK", 8)
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 1000)
     rng, words = np.random.default_rng(2), [f"w{i}" for i in range(90)]
     texts = []
     for i in range(60):
@@ -210,6 +211,26 @@ def test_long_runs_of_rare_letters_keep_their_probability_and_harm_no_other_text
     np.testing.assert_allclose(scores, expected)
 
 
+def test_language_probability_sums_all_segmentations():
+    """Against a plain recursion over every way to cut a word, long words and long pieces included."""
+    random = np.random.default_rng(3)
+    pieces = sorted({language_id.WORD_START, "a", "b", "ab", "ba", "aab", "abbaabbaabba", language_id.WORD_START + "ab"})
+    p = random.random((len(pieces) + 1, 2)) / 5
+    scorer = language_id.Scorer(pieces, p)
+
+    def plain(word: str) -> np.ndarray:
+        ways = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            ways.append(sum(ways[end - len(x)] * p[i] for i, x in enumerate(pieces, 1) if word[:end].endswith(x)) + (
+                ways[end - 1] * p[0] if word[end - 1] not in pieces else 0))
+        return np.log(ways[-1])
+
+    words = ["".join(random.choice(list("abc"), n, p=[.5, .45, .05])) for n in (1, 2, 5, 13, 30, 31, 32, 33, 50, 90)]
+    expected = [plain(language_id.WORD_START + w) for w in words]
+    np.testing.assert_allclose(scorer.score(words), expected)
+    np.testing.assert_allclose(scorer.score([" ".join(words), "\u00bd \u2461 12 \u00b2"]), [np.sum(expected, axis=0), [np.nan] * 2])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert shingle_join.near_duplicates(none).count() == 0
