@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from flipwise.llm.words import tidy
+
 #: How texts are split into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces remembered per task, the bytes for them, and what each takes beside its text and
@@ -161,14 +163,13 @@ CODED = "struct<token_ids:binary,decoded:binary>"
 def round_trip(text: Column, model: bytes) -> Column:
     """Ids of a text column as little-endian unsigned 32-bit integers, and the bytes that these ids stand for."""
 
-    @F.arrow_udf(CODED)
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(model)
         for batch in batches:
             ids = [x for block in blocks(batch) for x in bpe.encode(block)]
             yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())], ["token_ids", "decoded"])
 
-    return coded(text)
+    return F.arrow_udf(tidy(coded), CODED)(text)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:

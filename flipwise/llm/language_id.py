@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flipwise.llm.byte_bpe import MEMORY, blocks
-from flipwise.llm.words import mix
+from flipwise.llm.words import mix, tidy
 
 UNKNOWN = "und"
 WORD_START = "▁"
@@ -146,7 +146,7 @@ def piece_counts(rows: DataFrame, pieces: list[str]) -> DataFrame:
             piece = np.flatnonzero(total[1:]) + 1
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(piece), pa.string()), "piece": piece, "n": total[piece]})
 
-    found = rows.select("lang", "text").mapInArrow(count, "lang string, piece long, n double")
+    found = rows.select("lang", "text").mapInArrow(tidy(count), "lang string, piece long, n double")
     return found.groupBy("lang", "piece").agg(F.sum("n").alias("n"))
 
 
@@ -231,12 +231,11 @@ def predict(text: Column, langs: list[str], pieces: list[str], probabilities: np
     """A struct of the likeliest language and its share of the probability."""
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
-    @F.arrow_udf("lang string, score double")
     def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(pieces, probabilities)
         for batch in batches:
             rows = []
-            for block in blocks(batch):
+            for block in blocks(batch, 1 << 19):
                 for log_p in scorer.score(block) if block else ():
                     if not langs or np.isnan(log_p[0]):
                         rows.append({"lang": UNKNOWN, "score": 0.0})
@@ -245,7 +244,7 @@ def predict(text: Column, langs: list[str], pieces: list[str], probabilities: np
                         rows.append({"lang": langs[i], "score": float(1 / np.exp(log_p - log_p[i]).sum())})
             yield pa.array(rows, kind)
 
-    return best(text)
+    return F.arrow_udf(tidy(best), "lang string, score double")(text)
 
 
 def identify(docs: DataFrame, trained_on: DataFrame, vocabulary: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flipwise.llm.components import components
-from flipwise.llm.words import STEP, Powers, TextWords, mix, text_blocks
+from flipwise.llm.words import STEP, Powers, TextWords, mix, text_blocks, tidy
 from flipwise.session import output_dir
 
 #: The sketch has 2 to this power counters.
@@ -45,7 +45,7 @@ FINE, FEW = 4096, 32
 #: Classes that share a frequent shingle are first compared within so many parts.
 SALTS = 16
 #: Shingles of one family that a task compares at once.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ def classes_and_sketch(docs: DataFrame, rule: Similar) -> DataFrame:
         none = pa.nulls(len(often), pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, pa.array(often), pa.array(cells[often])], ["doc_id", "n", "x", "y"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n long, x long, y long")
+    return docs.select("doc_id", "text").mapInArrow(tidy(scan), "doc_id long, n long, x long, y long")
 
 
 def frequency_levels(cells: DataFrame) -> np.ndarray:
@@ -140,7 +140,7 @@ def first_shingles(docs: DataFrame, rule: Similar, levels: np.ndarray) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(doc), pa.array(salt.astype(np.int8))],
                                                  ["shingle", "doc_id", "salt"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "shingle long, doc_id long, salt byte")
+    return docs.select("doc_id", "text").mapInArrow(tidy(scan), "shingle long, doc_id long, salt byte")
 
 
 def counts(shingles: np.ndarray, groups: int) -> np.ndarray:
@@ -160,7 +160,7 @@ def full_sets(docs: DataFrame, rule: Similar) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)],
                                              ["node", "n", "shingles", "counts", "fine"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "node long, n long, shingles binary, counts binary, fine binary")
+    return docs.select("doc_id", "text").mapInArrow(tidy(scan), "node long, n long, shingles binary, counts binary, fine binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
