@@ -14,12 +14,13 @@ from ..operators import regression as reg
 from ..operators.encoding import lookup_from_sums, partial_sums
 from ..operators.joins import broadcast_checked
 from ..operators.model_store import load_fits, save_fits
+from ..operators.penalty import best_penalty, mean_error
 from ..operators.survival import WeibullFit, fit_weibull
 from ..operators.validation import absolute_percentage_error
 from ..session import output_dir
 from ..sources import tables
 from .common import LASSO_ALPHA, PRICE_FEATURES, RARE_THRESHOLD, TIME_CAPS, TIME_FEATURES, TIME_SCORING_BINDING, price_capped_listings
-from .models import FittedModels, fit_models, predict_prices, score_rows
+from .models import FittedModels, cross_validation_folds, fit_models, fit_rows, predict_prices, save_models, score_rows
 
 
 def fit_sale_times(models: FittedModels) -> WeibullFit:
@@ -119,3 +120,26 @@ def price_model_backtest(spark: SparkSession, base: str, out: str | None = None)
         F.count("*").alias("n_scored"), F.avg(absolute_percentage_error(F.col("value"), F.col("_pred"))).alias("mean_error"))
     tested = spark.createDataFrame([(m, stored[m].n_rows if m in stored else 0) for m in months[1:]], "month date, n_train long")
     return tested.join(errors, "month", "left").withColumn("n_scored", F.coalesce("n_scored", F.lit(0)))
+
+
+# ---------------------------------------------------------------- choice of the penalty
+
+def model_penalty_choice(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Both models with the penalty that predicts held-out listings best, beside the error with the usual one.
+
+    One aggregation by fold per model covers all penalties.  The models are
+    written to ``out`` (a new folder) for scoring.
+    """
+    rows = fit_rows(spark, base)
+    fits, found = {}, []
+    for name, table, features, label in (("price", rows.price_rows, PRICE_FEATURES, "value"),
+                                         ("time", rows.time_rows, TIME_FEATURES, "time_on_market")):
+        parts = reg.moments(cross_validation_folds(table, features, label), features, label, "fold")
+        penalty, total = best_penalty(parts, LASSO_ALPHA), reg.total_moments(parts)
+        intercept, weights, info = reg.solve_lasso(total, penalty)
+        fits[name] = reg.LinearFit(features, intercept, [float(w) for w in weights], int(total.n), info)
+        errors = mean_error(parts, penalty), mean_error(parts, LASSO_ALPHA)
+        found += [(name, term, penalty, w, *errors) for term, w in fits[name].terms()]
+    rows.price, rows.time = fits["price"], fits["time"]
+    save_models(spark, rows, out or output_dir(spark, "chosen_models"))
+    return spark.createDataFrame(found, "model string, term string, penalty double, coefficient double, error double, error_at_10 double")

@@ -100,6 +100,13 @@ def price_ols_coefficients(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross validation
 
+def cross_validation_folds(rows: DataFrame, features, label: str, k: int = CV_FOLDS) -> DataFrame:
+    """Complete rows with their ``fold``: k contiguous ones in (listing_id, scraped_at) order."""
+    complete = reg.complete_rows(rows, features, label).select("listing_id", "scraped_at", *features, label)
+    ranked = with_positions(complete, [F.col(c).asc() for c in complete.columns])  # columns after the first two break ties
+    return ranked.withColumn("fold", contiguous_fold(F.col("position"), ranked.count(), k))
+
+
 def cross_validation_scores(rows: DataFrame, features, label: str, k: int = CV_FOLDS,
                             alpha: float = LASSO_ALPHA) -> DataFrame:
     """k contiguous folds in (listing_id, scraped_at) order; fit on the others, score each.
@@ -107,10 +114,7 @@ def cross_validation_scores(rows: DataFrame, features, label: str, k: int = CV_F
     Fold models come from one grouped aggregation (training moments are the
     total minus the fold); predictions and errors are one more pass.
     """
-    complete = reg.complete_rows(rows, features, label).select("listing_id", "scraped_at", *features, label)
-    ranked = with_positions(complete, [F.col(c).asc() for c in complete.columns])  # columns after the first two break ties
-    n = ranked.count()
-    folded = ranked.withColumn("fold", contiguous_fold(F.col("position"), n, k))
+    folded = cross_validation_folds(rows, features, label, k)
     models = reg.fit_leave_one_out(folded, features, label, "fold", alpha)
     pred = reg.predict_by_group(models, "fold")
     return score_summary(folded.withColumn("_pred", pred), "fold", F.col(label), F.col("_pred"))

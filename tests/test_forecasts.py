@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import functions as F
 
+from flipwise.operators import penalty
 from flipwise.operators import regression as reg
 from flipwise.operators.survival import fit_weibull
 from flipwise.plans import forecasts, models
@@ -131,3 +132,37 @@ def test_stored_models_predict_bit_for_bit(spark, small):
     stored = models.load_models(spark, models.save_models(spark, fitted, f"{tempfile.mkdtemp(prefix='models-')}/stored"))
     assert stored.price.terms() == fitted.price.terms() and stored.time.terms() == fitted.time.terms()
     assert TIME_SCORING_BINDING.keys() <= set(stored.time.features)
+
+
+def random_moments(random, n: int = 300, p: int = 5) -> reg.Moments:
+    x = random.normal(size=(n, p)) @ random.normal(size=(p, p)) * [1, 100, 5, 0.2, 30]
+    rows = np.column_stack([x, x @ random.normal(size=p) + 50 * random.normal(size=n)])
+    centred = rows - rows.mean(axis=0)
+    return reg.Moments(n, rows.mean(axis=0), centred.T @ centred)
+
+
+def test_path_equals_separate_fits():
+    random = np.random.default_rng(5)
+    for _ in range(20):
+        m = random_moments(random)
+        knots, weights = penalty.lasso_path(m)
+        assert knots[-1] == 0 and (np.diff(knots) < 0).all()
+        for p in [*knots[1:-1], *random.uniform(0, knots[0], 20)]:
+            on_path = [np.interp(p, knots[::-1], w[::-1]) for w in weights.T]
+            assert on_path == pytest.approx(reg.solve_lasso(m, p)[1], rel=1e-6, abs=1e-8)
+
+
+def test_chosen_penalty_beats_a_fine_grid():
+    random = np.random.default_rng(6)
+    for _ in range(5):
+        parts = {k: random_moments(random, 60) for k in range(5)}
+        best = penalty.mean_error(parts, penalty.best_penalty(parts, 10.0))
+        assert best <= min(penalty.mean_error(parts, p) for p in [10.0, *np.geomspace(1e-6, 1e5, 300)]) * (1 + 1e-9)
+
+
+def test_penalty_choice_agrees_with_cross_validation(spark, small):
+    rows = forecasts.model_penalty_choice(spark, small).toPandas()
+    for name, job in (("price", models.price_model_cv_scores), ("time", models.time_model_cv_scores)):
+        of_model = rows[rows.model == name]
+        assert of_model.error_at_10.iloc[0] == pytest.approx(-job(spark, small).agg(F.avg("neg_mse")).first()[0], rel=1e-6)
+        assert (of_model.error <= of_model.error_at_10).all() and of_model.penalty.nunique() == 1
