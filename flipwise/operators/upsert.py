@@ -3,10 +3,11 @@
 Keeping, per key, the row with the greatest ordering value is commutative,
 associative and idempotent, so merging batches in any order, any number of
 times (a replay after a failure included) gives the same table.  The
-current-state table is a folder of immutable snapshot versions plus a
-one-line pointer to the newest complete one (a merge writes a new version and
-then moves the pointer, so a reader never sees a half-written table), and a
-log of micro-batch updates that readers merge in.
+current-state table is a folder of immutable snapshot versions, numbered
+one-line manifests that name them, and a log of micro-batch updates that
+readers merge in.  The manifest with the highest number counts.  A merge writes
+a new version and then one more manifest; nothing is replaced or deleted, so a
+reader never sees a half-written table and a stop at any point loses nothing.
 """
 
 from __future__ import annotations
@@ -53,21 +54,32 @@ class CurrentTable:
         self.key, self.order = list(key), list(order)
 
     @property
-    def _pointer(self) -> str:
-        return f"{self.path}/_current"
+    def _manifests(self) -> str:
+        return f"{self.path}/manifests"
 
     @property
     def _log(self) -> str:
         return f"{self.path}/log"
 
-    def _state(self) -> tuple[str | None, int]:
+    def _latest(self) -> tuple[int, str | None, int]:
+        """Number of the manifest that counts, its version, and the last log batch in it."""
         try:
-            row = self.spark.read.schema("version string, upto long").json(self._pointer).first()
-        except AnalysisException:
-            return None, -1
-        if not row:
-            return None, -1
-        return row["version"], -1 if row["upto"] is None else int(row["upto"])
+            rows = self.spark.read.schema("number long, version string, upto long").json(self._manifests)
+            row = rows.orderBy(F.desc("number")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            row = None
+        return tuple(row) if row else (0, None, -1)
+
+    def _state(self) -> tuple[str | None, int]:
+        return self._latest()[1:]
+
+    def _record(self, version: str, upto: int) -> str:
+        """Make a complete version the current one."""
+        row = [(self._latest()[0] + 1, version, upto)]
+        self.spark.createDataFrame(row, "number long, version string, upto long").coalesce(1).write.mode("append").json(self._manifests)
+        return version
 
     def current_version(self) -> str | None:
         return self._state()[0]
@@ -96,9 +108,7 @@ class CurrentTable:
     def _publish(self, df: DataFrame, upto: int) -> str:
         version = f"v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        self.spark.createDataFrame([(version, upto)], "version string, upto long").coalesce(1) \
-            .write.mode("overwrite").json(self._pointer)
-        return version
+        return self._record(version, upto)
 
     def merge(self, updates: DataFrame) -> str:
         """Merge ``updates`` (same columns) and publish the result as a new snapshot."""
@@ -129,7 +139,7 @@ class PublishedTable:
     """A table replaced as a whole (a small report), readable at any time.
 
     Each publication is written to its own folder and then becomes current by
-    moving the pointer, like :class:`CurrentTable`.
+    a manifest, like :class:`CurrentTable`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -139,9 +149,7 @@ class PublishedTable:
         t = self._t
         version = f"v-{uuid.uuid4().hex}"
         df.select(*t.schema.fieldNames()).write.mode("errorifexists").parquet(f"{t.path}/{version}")
-        t.spark.createDataFrame([(version, -1)], "version string, upto long").coalesce(1) \
-            .write.mode("overwrite").json(t._pointer)
-        return version
+        return t._record(version, -1)
 
     def read(self) -> DataFrame:
         return self._t._snapshot(self._t.current_version())

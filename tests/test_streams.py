@@ -6,7 +6,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flipwise.operators.upsert import CurrentTable, latest_per_key
 from flipwise.plans import geo, market
@@ -109,3 +112,20 @@ def test_log_append_compact_and_replay(spark):
     t.append(parts[2], 4)  # a late replay of old rows changes nothing
     once = latest_per_key(rows, ["listing_id"], ["scraped_at"])
     assert sorted(map(str, rows_of_spark(t.read()))) == sorted(map(str, rows_of_spark(once)))
+
+
+def test_stop_while_publishing_loses_nothing(spark, tmp_path, monkeypatch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.LongType())])
+    table = CurrentTable(spark, str(tmp_path / "state"), schema, ["id"], ["at"])
+    table.merge(spark.createDataFrame([(1, 1), (2, 1)], schema))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken:
+        broken.setattr(DataFrameWriter, "json", stop)  # the new version is there, but not yet current
+        with pytest.raises(KeyboardInterrupt):
+            table.merge(spark.createDataFrame([(2, 2), (3, 2)], schema))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 1)]
+    table.merge(spark.createDataFrame([(2, 2), (3, 2)], schema))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 2), (3, 2)]
