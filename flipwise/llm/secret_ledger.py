@@ -37,7 +37,7 @@ BASE_RULES = (
 FORM_RULES = (
     ("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1),
     ("hosted_token", r"(?:gh[opsur]|glpat|xox[abprs])[_-][A-Za-z0-9_-]+", 0, 20),
-    ("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    ("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+", 0, 40),
 )
 RULES = BASE_RULES + FORM_RULES
 SPANS = "array<struct<kind:string,start:int,end:int>>"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -91,6 +92,14 @@ def test_ledger_scans_once(spark, docs, tmp_path):
     assert secret_ledger.read_ledger(spark, ledger).count() == scanned == len({t or "" for t in ODD})
 
 
+def test_long_runs_of_token_beginnings_are_scanned_in_time():
+    rules, token = secret_ledger.compiled(secret_ledger.RULES), "eyJ" + "a1" * 9 + ".b-" + "c_" * 9 + ".d4"  # made up
+    started = time.perf_counter()
+    found = secret_ledger.find_secrets("eyJ" * 350_000 + " " + token, rules)
+    assert time.perf_counter() - started < 5
+    assert [(s["kind"], s["end"] - s["start"]) for s in found] == [("web_token", len(token))]
+
+
 def brute_force_groups(texts: list[str | None]) -> dict[int, tuple[int, int]]:
     sets = []
     for text in texts:
