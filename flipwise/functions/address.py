@@ -55,6 +55,18 @@ def composed(texts: pd.Series) -> pd.Series:
     return texts.str.normalize("NFC")
 
 
+@F.pandas_udf(T.StringType())
+def decomposed(texts: pd.Series) -> pd.Series:
+    """Unicode NFD: accents are characters of their own."""
+    return texts.str.normalize("NFD")
+
+
+def plain_words(text: Column | str) -> Column:
+    """Text as people type it in a hurry: no accents, lower case, one space between runs of letters and digits."""
+    bare = F.lower(F.regexp_replace(decomposed(_col(text)), r"\p{M}+", ""))
+    return F.trim(F.regexp_replace(bare, r"[^\p{L}\p{Nd}]+", " "))
+
+
 def cleaned(text: Column | str) -> Column:
     """Composed text with single spaces between its words; NULL if nothing is left."""
     return F.nullif(F.trim(F.regexp_replace(composed(_col(text)), r"(?U)\s+", " ")), F.lit(""))

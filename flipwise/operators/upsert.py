@@ -3,17 +3,18 @@
 Keeping, per key, the row with the greatest ordering value is commutative,
 associative and idempotent, so merging batches in any order, any number of
 times (a replay after a failure included) gives the same table.  The
-current-state table is a folder of immutable snapshot versions, numbered
-one-line manifests that name them, and a log of micro-batch updates that
-readers merge in.  The manifest with the highest number counts.  A merge writes
-a new version and then one more manifest; nothing is replaced or deleted, so a
-reader never sees a half-written table and a stop at any point loses nothing.
+current-state table holds its rows in buckets by key.  It is a folder of
+immutable buckets, numbered one-line manifests that name each bucket's current
+folder, and a log of micro-batch updates that readers merge in.  The manifest
+with the highest number counts.  A merge writes the buckets it touches anew and
+then one more manifest; nothing is replaced or deleted, so a reader never sees a
+half-written table and a stop at any point loses nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,26 +33,36 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return best.select(*key, "_r.*").select(*cols)
 
 
+MANIFEST = "number long, buckets map<string, string>, upto long"
+
+
 class CurrentTable:
     """A table holding the latest row per key.
 
     Two ways to update it:
 
-    * :meth:`merge` folds a batch into a new snapshot version at once (batch jobs);
+    * :meth:`merge` folds a batch into the buckets that its keys fall into (batch jobs);
     * :meth:`append` writes only a micro-batch's rows to ``log/batch_id=N``
       (overwritten if the batch is replayed), and :meth:`read` merges the
-      snapshot with the log.  :meth:`compact` folds the log into a new snapshot
+      buckets with the log.  :meth:`compact` folds the log into the buckets
       now and then, so a stream writes work proportional to its batches, not to
       the whole table.
 
     The latest-row merge is idempotent and order-free, so a log batch that is
-    also inside the snapshot, or a replayed batch, changes nothing.
+    also inside the buckets, or a replayed batch, changes nothing.
+
+    ``buckets`` is fixed when the table is first written: take so many that one
+    bucket is a few files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str],
-                 order: Sequence[str]):
+                 order: Sequence[str], buckets: int = 32):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.key, self.order = list(key), list(order)
+        self.key, self.order, self.buckets = list(key), list(order), buckets
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """The table's rows, made of rows of the table and of updates; all rows of a key come together."""
+        return latest_per_key(rows, self.key, self.order)
 
     @property
     def _manifests(self) -> str:
@@ -61,78 +72,66 @@ class CurrentTable:
     def _log(self) -> str:
         return f"{self.path}/log"
 
-    def _latest(self) -> tuple[int, str | None, int]:
-        """Number of the manifest that counts, its version, and the last log batch in it."""
+    def _latest(self) -> tuple[int, dict[str, str], int]:
+        """Number of the manifest that counts, each bucket's folder, and the last log batch in them."""
         try:
-            rows = self.spark.read.schema("number long, version string, upto long").json(self._manifests)
-            row = rows.orderBy(F.desc("number")).first()
+            row = self.spark.read.schema(MANIFEST).json(self._manifests).orderBy(F.desc("number")).first()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             row = None
-        return tuple(row) if row else (0, None, -1)
-
-    def _state(self) -> tuple[str | None, int]:
-        return self._latest()[1:]
-
-    def _record(self, version: str, upto: int) -> str:
-        """Make a complete version the current one."""
-        row = [(self._latest()[0] + 1, version, upto)]
-        self.spark.createDataFrame(row, "number long, version string, upto long").coalesce(1).write.mode("append").json(self._manifests)
-        return version
+        return tuple(row) if row else (0, {}, -1)
 
-    def current_version(self) -> str | None:
-        return self._state()[0]
+    def _record(self, buckets: dict[str, str], upto: int) -> None:
+        """Make complete buckets the current ones."""
+        row = [(self._latest()[0] + 1, buckets, upto)]
+        self.spark.createDataFrame(row, MANIFEST).coalesce(1).write.mode("append").json(self._manifests)
 
-    def _snapshot(self, version: str | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version}")
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def _log_rows(self, after: int) -> DataFrame | None:
+    def _log_rows(self, after: int, upto: int | None = None) -> DataFrame | None:
         log_schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
-            log = self.spark.read.schema(log_schema).parquet(self._log)
-        except AnalysisException:
+            log = self.spark.read.schema(log_schema).parquet(self._log).where(F.col("batch_id") > after)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return log.where(F.col("batch_id") > after).drop("batch_id")
+        return (log if upto is None else log.where(F.col("batch_id") <= upto)).drop("batch_id")
 
     def read(self) -> DataFrame:
-        version, upto = self._state()
-        snap = self._snapshot(version)
+        _, buckets, upto = self._latest()
         log = self._log_rows(upto)
-        if log is None:
-            return snap
-        return latest_per_key(snap.unionByName(log), self.key, self.order)
-
-    def _publish(self, df: DataFrame, upto: int) -> str:
-        version = f"v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        return self._record(version, upto)
-
-    def merge(self, updates: DataFrame) -> str:
-        """Merge ``updates`` (same columns) and publish the result as a new snapshot."""
-        _, upto = self._state()
-        merged = latest_per_key(self.read().unionByName(updates.select(*self.schema.fieldNames())),
-                                self.key, self.order)
-        return self._publish(merged, upto)
+        rows = self._rows(buckets.values())
+        return rows if log is None else self.combine(rows.unionByName(log))
+
+    def _fold(self, updates: DataFrame, upto: int) -> None:
+        """Write the buckets of the updates' keys anew, and leave all others as they are."""
+        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("int")
+        touched = [str(r[0]) for r in updates.select(bucket).distinct().collect()]
+        current, version = self._latest()[1], f"v-{uuid.uuid4().hex}"
+        rows = self.combine(self._rows(current[b] for b in touched if b in current).unionByName(updates))
+        # files of a useful size, whatever the number of buckets and rows
+        rows.withColumn("_bucket", bucket).hint("rebalance", F.col("_bucket")).write.partitionBy("_bucket").parquet(f"{self.path}/{version}")
+        self._record(current | {b: f"{version}/_bucket={b}" for b in touched}, upto)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Merge ``updates`` (same columns) into the table."""
+        self._fold(updates.select(*self.schema.fieldNames()), self._latest()[2])
 
     def append(self, updates: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch's latest rows in the log (idempotent per batch)."""
-        latest = latest_per_key(updates.select(*self.schema.fieldNames()), self.key, self.order)
-        latest.write.mode("overwrite").parquet(f"{self._log}/batch_id={int(batch_id)}")
-
-    def compact(self, upto: int) -> str:
-        """Fold every log batch up to ``upto`` into a new snapshot."""
-        version, done = self._state()
-        log = self._log_rows(done)
-        snap = self._snapshot(version)
+        """Record one micro-batch's rows in the log (idempotent per batch)."""
+        rows = self.combine(updates.select(*self.schema.fieldNames()))
+        rows.write.mode("overwrite").parquet(f"{self._log}/batch_id={int(batch_id)}")
+
+    def compact(self, upto: int) -> None:
+        """Fold every log batch up to ``upto`` into the buckets."""
+        done = self._latest()[2]
+        log = self._log_rows(done, upto)
         if log is not None:
-            log_schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-            upto_rows = self.spark.read.schema(log_schema).parquet(self._log) \
-                .where((F.col("batch_id") > done) & (F.col("batch_id") <= upto)).drop("batch_id")
-            snap = latest_per_key(snap.unionByName(upto_rows), self.key, self.order)
-        return self._publish(snap, max(upto, done))
+            self._fold(log, max(upto, done))
 
 
 class PublishedTable:
@@ -145,11 +144,10 @@ class PublishedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self._t = CurrentTable(spark, path, schema, [], [])
 
-    def publish(self, df: DataFrame) -> str:
-        t = self._t
+    def publish(self, df: DataFrame) -> None:
         version = f"v-{uuid.uuid4().hex}"
-        df.select(*t.schema.fieldNames()).write.mode("errorifexists").parquet(f"{t.path}/{version}")
-        return t._record(version, -1)
+        df.select(*self._t.schema.fieldNames()).write.mode("errorifexists").parquet(f"{self._t.path}/{version}")
+        self._t._record({"all": version}, -1)
 
     def read(self) -> DataFrame:
-        return self._t._snapshot(self._t.current_version())
+        return self._t._rows(self._t._latest()[1].values())

@@ -6,16 +6,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.address import comma_field_from_end, neighbourhood, plain_words
 from ..functions.numeric import trunc_bin
 from ..operators.comparables import comparables
 from ..operators.encoding import rare_grouping
 from ..operators.joins import broadcast_checked
-from ..operators.ordering import with_positions
+from ..operators.medians import group_medians
+from ..operators.similar_text import similar_pairs
 from ..operators.upsert import latest_per_key
 from ..session import cut_lineage, output_dir
 from ..sources import tables
 from ..sources.tables import located
 from .common import RARE_THRESHOLD, enriched_candidates, enriched_listings
+from .models import FittedModels, fit_models, price_rows, score_rows
 from .portfolio import WEEK, decide_portfolio, run_selection
 from .sql_views import ENRICHED_CANDIDATES, ENRICHED_LISTINGS
 
@@ -25,16 +28,9 @@ def _price_m2() -> Column:
 
 
 def candidate_price_gap(spark: SparkSession, base: str) -> DataFrame:
-    """Each candidate's cost per m2 against the median listing price per m2 of its neighbourhood.
-
-    The medians are exact: listings are ranked by price within their neighbourhood
-    and the one or two in the middle averaged, so no task holds a whole neighbourhood.
-    """
-    prices = enriched_listings(spark, base).select("bairro", _price_m2().alias("price_m2")).where("bairro is not null and price_m2 is not null")
-    ranked = with_positions(prices, [F.col("price_m2").asc()], ["bairro"])
-    counts = prices.groupBy("bairro").agg(F.count("*").alias("n_listings"))
-    middle = ranked.join(broadcast_checked(counts), "bairro").where("position in ((n_listings + 1) div 2, n_listings div 2 + 1)")
-    medians = middle.groupBy("bairro").agg(F.first("n_listings").alias("n_listings"), F.avg("price_m2").alias("median_price_m2"))
+    """Each candidate's cost per m2 against the median listing price per m2 of its neighbourhood."""
+    prices = enriched_listings(spark, base).select("bairro", _price_m2().alias("price_m2"))
+    medians = group_medians(prices, ["bairro"], "price_m2", "median_price_m2").withColumnRenamed("n", "n_listings")
     offers = enriched_candidates(spark, base).select("candidate_id", "bairro", _price_m2().alias("cost_m2"))
     gap = F.try_divide("cost_m2", "median_price_m2") - 1
     rows = offers.join(broadcast_checked(medians), "bairro", "left").withColumn("gap", F.when(F.abs(gap) < 1e-9, 0.0).otherwise(gap))
@@ -108,6 +104,45 @@ def candidate_comparables(spark: SparkSession, base: str) -> DataFrame:
     return found.select("candidate_id", "place", "listing_id", "distance_m", "value", _price_m2().alias("price_m2"))
 
 
+TYPING_ERRORS = 2
+
+
+def matched_offers(offers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """For each typed address that can be told, the most similar address row of the same number.
+
+    Returns ``offer_id``, ``edits``, ``row_index`` and ``endereco``.  Equal texts are
+    compared once, however many offers or address rows have them.
+    """
+    def key(street: Column, bairro: Column) -> Column:
+        return F.concat(plain_words(street), F.lit(" "), plain_words(bairro))
+
+    place = F.split(comma_field_from_end("endereco", 4), " - ", 2)
+    known = addresses.select(F.trim(place[0]).try_cast("int").alias("number"), "row_index", "endereco",
+                             key(F.substring_index("endereco", ",", 1), F.try_element_at(place, F.lit(2))).alias("known"))
+    known = known.dropna().groupBy("number", "known").agg(F.min_by(F.struct("row_index", "endereco"), "row_index").alias("row"))
+    typed = cut_lineage(offers.select("offer_id", "number", key(F.col("street"), F.col("bairro")).alias("typed")).dropna())
+    pairs = similar_pairs(typed.select("number", "typed").distinct(), known, ["number"], "typed", "known", TYPING_ERRORS)
+    best = pairs.groupBy("number", "typed").agg(F.min(F.struct("edits", "row.row_index", "row.endereco")).alias("best"))
+    return typed.join(best, ["number", "typed"]).select("offer_id", "best.*")
+
+
+def offer_valuation(spark: SparkSession, base: str, models: FittedModels | None = None) -> DataFrame:
+    """Resale price and days to sell of apartments whose address was typed by hand.
+
+    Each offer takes the neighbourhood of the address most similar to what was
+    typed.  Offers without such an address, or from a neighbourhood without
+    listings, have no prediction.
+    """
+    offers, models = tables.offers(spark, base), models or fit_models(spark, base)
+    found = matched_offers(offers, tables.addresses(spark, base)).withColumn("found", neighbourhood("endereco")).drop("endereco")
+    rows = cut_lineage(offers.drop("bairro").join(found, "offer_id", "left"))
+    enriched = rows.withColumnsRenamed({"offer_id": "candidate_id", "found": "bairro"})
+    scored = score_rows(price_rows(enriched.where("bairro is not null"), models, unseen=True), models).where("seen")
+    scored = scored.select(F.col("candidate_id").alias("offer_id"), "price_prediction", "market_prediction")
+    return rows.join(scored, "offer_id", "left").select("offer_id", "row_index", "edits", F.col("found").alias("bairro"),
+                                                        "price_prediction", "market_prediction")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CANDIDATE_PRICE_GAP_SQL = "WITH " + ENRICHED_LISTINGS + "," + ENRICHED_CANDIDATES + """,

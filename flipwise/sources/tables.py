@@ -84,6 +84,19 @@ VALUATIONS = T.StructType([
     T.StructField("lucro", T.DoubleType()),
 ])
 
+OFFERS = T.StructType([
+    T.StructField("offer_id", T.LongType(), False),
+    T.StructField("offered_at", T.TimestampType(), False),
+    T.StructField("street", T.StringType()),
+    T.StructField("number", T.IntegerType()),
+    T.StructField("bairro", T.StringType()),
+    T.StructField("rooms", T.IntegerType()),
+    T.StructField("garages", T.IntegerType()),
+    T.StructField("useful_area", T.DoubleType()),
+    T.StructField("interior_quality", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 SCHEMAS = {
     "listings": LISTINGS,
     "candidates": CANDIDATES,
@@ -91,6 +104,7 @@ SCHEMAS = {
     "gps_points": GPS_POINTS,
     "geocodes": GEOCODES,
     "valuations": VALUATIONS,
+    "offers": OFFERS,
 }
 
 
@@ -124,7 +138,7 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str, *, keep_nan: bool = False) -> DataFrame:
-    """Read one of the six tables from ``base`` with its explicit schema.
+    """Read one of the tables from ``base`` with its explicit schema.
 
     ``keep_nan=False`` (the default) turns NaN into NULL at load, which is what
     means, joins and models expect.  Jobs that must return rows as stored pass
@@ -158,6 +172,10 @@ def valuations(spark: SparkSession, base: str, *, keep_nan: bool = True) -> Data
     return read_table(spark, base, "valuations", keep_nan=keep_nan)
 
 
+def offers(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "offers")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from ``path``."""
     df.write.mode(mode).parquet(path)

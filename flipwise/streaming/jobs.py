@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -106,6 +106,73 @@ def listing_stream_ingest(spark: SparkSession, base: str, paths: StreamPaths | N
     return current_listings(spark, paths).read()
 
 
+HISTORY = T.StructType([
+    T.StructField("listing_id", T.LongType()), T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()), T.StructField("value", T.DoubleType()),
+    T.StructField("sold", T.IntegerType()), T.StructField("scrapes", T.ArrayType(T.TimestampType())),
+])
+
+
+class ListingHistory(CurrentTable):
+    """The states each listing went through, with the times of the scrapes that showed them.
+
+    A state is a longest run of scrapes with the same price and sale status.  The
+    times are kept so that a late scrape can split a state or join two; merging is
+    order-free and idempotent.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, HISTORY, ["listing_id"], [])
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        scrapes = rows.select("listing_id", F.explode("scrapes").alias("at"), "value", "sold").dropDuplicates(["listing_id", "at"])
+        by_time = Window.partitionBy("listing_id").orderBy("at")
+        changed = [~F.col(c).eqNullSafe(F.lag(c).over(by_time)) for c in ("value", "sold")]
+        scrapes = scrapes.withColumn("changed", changed[0] | changed[1]).withColumn("state", F.sum(F.col("changed").cast("int")).over(by_time))
+        states = scrapes.groupBy("listing_id", "state").agg(F.min("at").alias("valid_from"), F.first("value").alias("value"),
+                                                            F.first("sold").alias("sold"), F.array_sort(F.collect_list("at")).alias("scrapes"))
+        following = F.lead("valid_from").over(Window.partitionBy("listing_id").orderBy("valid_from"))
+        return states.withColumn("valid_to", following).select(*HISTORY.fieldNames())
+
+
+def listing_history_stream(spark: SparkSession, source: str, paths: StreamPaths, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Add each batch's scrapes to the history table; a replayed batch changes nothing."""
+    history = ListingHistory(spark, f"{paths.sink}/history")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = tables.with_nan_as_null(batch).select("listing_id", F.col("scraped_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
+                                                     "value", "sold", F.array("scraped_at").alias("scrapes"))
+        history.append(rows, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            history.compact(batch_id)
+
+    return (file_stream(spark, source, tables.LISTINGS).writeStream.foreachBatch(add)
+            .option("checkpointLocation", f"{paths.checkpoint}/history")
+            .trigger(availableNow=True).start())
+
+
+def listing_history(spark: SparkSession, base: str, paths: StreamPaths | None = None, source: str | None = None) -> DataFrame:
+    """Each listing's price and sale status with the period they held, so any past moment can be restored."""
+    paths = paths or StreamPaths.fresh(spark, "listing_history")
+    _run(listing_history_stream(spark, source or tables.table_path(base, "listings"), paths))
+    states = ListingHistory(spark, f"{paths.sink}/history").read()
+    return states.select("listing_id", "valid_from", "valid_to", "value", "sold", F.size("scrapes").cast("long").alias("n_scrapes"))
+
+
+LISTING_HISTORY_SQL = """
+WITH scrapes AS (
+  SELECT DISTINCT ON (listing_id, scraped_at) listing_id, scraped_at, CASE WHEN NOT isnan(value) THEN value END AS value, sold
+  FROM listings ORDER BY listing_id, scraped_at),
+changes AS (
+  SELECT *, value IS DISTINCT FROM lag(value) OVER w OR sold IS DISTINCT FROM lag(sold) OVER w AS changed
+  FROM scrapes WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at)),
+states AS (
+  SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS state FROM changes)
+SELECT listing_id, min(scraped_at) AS valid_from, lead(min(scraped_at)) OVER (PARTITION BY listing_id ORDER BY min(scraped_at)) AS valid_to,
+       any_value(value) AS value, any_value(sold) AS sold, count(*) AS n_scrapes
+FROM states GROUP BY listing_id, state"""
+
+
 PROFILE_SCHEMA = T.StructType([T.StructField("bairro_categ", T.StringType())] +
                               [T.StructField(c, T.DoubleType()) for c in profile_names("bairro_categ")])
 

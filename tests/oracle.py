@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["listings", "candidates", "addresses", "gps_points", "geocodes", "valuations"]
+TABLES = ["listings", "candidates", "addresses", "gps_points", "geocodes", "valuations", "offers"]
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -17,7 +18,7 @@ from flipwise.sources import tables
 from flipwise.streaming import jobs
 
 from .conftest import data_dir
-from .oracle import assert_same_rows, rows_of_spark
+from .oracle import assert_same_rows, duck, rows_of_spark
 
 
 def split_source(spark, base, name, parts, key):
@@ -84,6 +85,39 @@ def test_profile_stream_resumes(spark):
     assert_same_rows(out, market.neighbourhood_profile(spark, base).toPandas())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_listing_history_resumes_and_takes_late_scrapes(spark, folder):
+    """Batches split by scrape, so that most listings' states come in pieces."""
+    out = run_twice(spark, data_dir(folder), "listings", "scraped_at", jobs.listing_history)
+    assert_same_rows(out, duck(data_dir(folder), jobs.LISTING_HISTORY_SQL))
+
+
+def test_a_late_scrape_splits_a_state_and_joins_two(spark, tmp_path):
+    def scrape(listing: int, day: int, value: float | None) -> tuple:
+        at = datetime(2024, 1, day)
+        return listing, at, None, value, 0, [at]
+
+    history = jobs.ListingHistory(spark, str(tmp_path / "history"))
+    history.merge(spark.createDataFrame([scrape(1, 1, 5.0), scrape(1, 9, 5.0), scrape(2, 1, None), scrape(2, 5, 7.0)], jobs.HISTORY))
+    history.append(spark.createDataFrame([scrape(1, 4, 6.0), scrape(2, 3, None), scrape(2, 5, 7.0)], jobs.HISTORY), 0)
+    days = [(r["listing_id"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["value"], len(r["scrapes"])) for r in history.read().collect()]
+    assert sorted(days) == [(1, 1, 4, 5.0, 1), (1, 4, 9, 6.0, 1), (1, 9, None, 5.0, 1), (2, 1, 5, None, 2), (2, 5, None, 7.0, 1)]
+    before = history.read().orderBy("listing_id", "valid_from").collect()
+    history.compact(0)
+    assert history.read().orderBy("listing_id", "valid_from").collect() == before
+
+
+def test_a_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.LongType())])
+    table = CurrentTable(spark, str(tmp_path / "state"), schema, ["id"], ["at"], buckets=8)
+    table.merge(spark.range(200).selectExpr("id", "1L AS at"))
+    before = {p for p in (tmp_path / "state").rglob("*.parquet")}
+    table.merge(spark.createDataFrame([(17, 2)], schema))
+    written = {p.parent.name for p in (tmp_path / "state").rglob("*.parquet") if p not in before}
+    assert len(written) == 1 and len({p.parent.name for p in before}) == 8
+    assert sorted(map(tuple, table.read().collect())) == [(i, 2 if i == 17 else 1) for i in range(200)]
+
+
 def test_merge_is_order_free_and_idempotent(spark):
     base = data_dir("odd")
     rows = tables.listings(spark, base, keep_nan=True)
