@@ -7,13 +7,17 @@ bytes can depend on: each earlier place from which a vocabulary token may still
 grow, the token that ended there, and how far its count lags behind.  States are
 compiled as texts reach them.
 
-Long texts are cut into chunks.  A chunk's map says what it adds to the count and
-which text at its two ends is still open; maps compose associatively, so a scan
-over them gives the count of the whole text however it was cut.
+Long texts are cut into chunks, which are rows of their own and are read by many
+tasks.  A chunk's map says what it adds to the count and which text at its two ends
+is still open; maps compose associatively, so neighbours are composed in a tree, level
+by level, and give the count of the whole text however it was cut.  Equal long texts
+are counted once.
 
 Defined results: a null or empty text has no bytes and no tokens; a special
 string inside a text counts as one token, as the tokenizer's default has it.
-Rows are independent: repeated rows, empty tables and further columns are safe.
+Repeated rows are counted alike, an empty table gives an empty result, and further
+columns of any name are left out.  Only text without any place where it can be cut for
+certain, such as millions of letters in one word, ends in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import gc
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -31,12 +35,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flipwise.llm.byte_bpe import MEMORY, SPLIT_PATTERN, as_characters, stretches
+from flipwise.operators.joins import broadcast_checked
 
 #: Characters of one chunk of a long text.
 CHUNK = 1 << 16
 #: Open text at the start, tokens after it, open text at the end.  Without a certain
 #: cut the whole chunk is open and the count is None.
 ChunkMap = tuple[str, int | None, str]
+#: Neighbouring maps composed at once, and levels: enough for the longest string that Spark can hold.
+FAN_IN, LEVELS = 32, 3
 #: Compiled states kept; beyond it compilation starts anew.  It only saves time.
 STATES = 300_000
 
@@ -160,8 +167,14 @@ class Counter:
         return len(parts) - 1 + sum(self.plain(p, size) for p in parts)
 
     def plain(self, text: str, size: int = CHUNK) -> int:
-        maps = (self.chunk(text[i:i + size]) for i in range(0, len(text), size))
-        head, inner, tail = reduce(self.compose, maps, ("", None, ""))
+        return self.close(self.fold(self.chunk(text[i:i + size]) for i in range(0, len(text), size)))
+
+    def fold(self, maps: Iterable[ChunkMap]) -> ChunkMap:
+        return reduce(self.compose, maps, ("", None, ""))
+
+    def close(self, whole: ChunkMap) -> int:
+        """Tokens of a text that nothing comes before or after."""
+        head, inner, tail = whole
         return self.total(stretches(head)) + (inner or 0) + self.total(stretches(tail))
 
 
@@ -187,14 +200,66 @@ def token_count(text: Column, tokenizer: str) -> Column:
     return counts(text)
 
 
+def long_token_counts(texts: DataFrame, tokenizer: str, size: int = CHUNK) -> DataFrame:
+    """``digest`` and ``n_tokens`` of distinct texts, given as ``digest`` and ``text``; chunks are counted apart."""
+    map_fields = "head string, inner long, tail string"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        special = counter(tokenizer).special
+        for batch in batches:
+            for digest, text in zip(*batch.columns):
+                for part, plain in enumerate(special.split(text.as_py())):
+                    for place in range(max(1, -(-len(plain) // size))):
+                        chunk = plain[place * size:(place + 1) * size]
+                        yield pa.RecordBatch.from_pydict({"digest": [digest.as_py()], "part": [part], "place": [place], "chunk": [chunk]})
+
+    @F.arrow_udf(map_fields)
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        chunk = counter(tokenizer).chunk
+        for batch in batches:
+            yield as_structs([chunk(x.as_py()) for x in batch])
+
+    @F.arrow_udf(map_fields)
+    def folded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fold = counter(tokenizer).fold
+        for batch in batches:
+            yield as_structs([fold((m["map"]["head"], m["map"]["inner"], m["map"]["tail"]) for m in maps.as_py()) for maps in batch])
+
+    @F.arrow_udf("long")
+    def closed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        close = counter(tokenizer).close
+        for batch in batches:
+            yield pa.array([close(tuple(m.as_py().values())) for m in batch], pa.int64())
+
+    chunks = texts.select("digest", "text").mapInArrow(cut, "digest string, part long, place long, chunk string")
+    maps = chunks.repartition("digest", "part", "place").select("digest", "part", "place", measured("chunk").alias("map"))
+    for _ in range(LEVELS):
+        neighbours = F.array_sort(F.collect_list(F.struct("place", "map"))).alias("maps")
+        maps = maps.groupBy("digest", "part", F.expr(f"place div {FAN_IN}").alias("place")).agg(neighbours)
+        maps = maps.select("digest", "part", "place", folded("maps").alias("map"))
+    # a special string, one token, stands between two parts
+    return maps.groupBy("digest").agg((F.sum(closed("map")) + F.count("*") - 1).alias("n_tokens"))
+
+
+def as_structs(maps: list[ChunkMap]) -> pa.Array:
+    columns = list(zip(*maps)) or [(), (), ()]
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string()))], ["head", "inner", "tail"])
+
+
+def count_tokens(docs: DataFrame, tokenizer: str, size: int = CHUNK) -> DataFrame:
+    """``doc_id``, ``n_bytes`` and ``n_tokens`` of every document; texts over ``size`` characters are cut."""
+    is_long, digest = F.length("text") > size, F.sha2("text", 256)
+    long_texts = docs.where(is_long).select(digest.alias("digest"), "text").dropDuplicates(["digest"])
+    found = broadcast_checked(long_token_counts(long_texts, tokenizer, size).withColumnRenamed("n_tokens", "n_long"))
+    rows = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       token_count(F.when(~is_long, F.col("text")), tokenizer).alias("n_short"),
+                       F.when(is_long, digest).otherwise(F.col("doc_id").cast("string")).alias("digest"))
+    return rows.join(found, "digest", "left").select("doc_id", "n_bytes", (F.col("n_short") + F.coalesce("n_long", F.lit(0))).alias("n_tokens"))
+
+
 def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than ``limit`` tokens."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         rules = file.read()
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return docs.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_count(F.col("text"), rules).alias("n_tokens"),
-    ).withColumn("over_limit", F.col("n_tokens") > limit)
+    return count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), rules).withColumn("over_limit", F.col("n_tokens") > limit)

@@ -2,7 +2,8 @@
 
 A word is a run of bytes other than space and the control characters 9 to 13;
 A-Z counts as a-z.  A word's hash is a polynomial in its bytes, taken from running
-sums over the buffer, so no Python string is made.
+sums over the buffer, so no Python string is made.  Words of very many bytes get a
+real digest: patterns of thousands of letters exist that meet under any polynomial.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Callable, Iterator
 from functools import wraps
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ import pyarrow as pa
 #: Bytes worked on at once, unless one text is longer.
 BLOCK = 1 << 20
 BASE, STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+#: Words of more bytes are told apart by a digest.
+LONG_WORD = 256
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -78,6 +82,9 @@ class TextWords:
         self.data, self.start, self.end = data, np.flatnonzero(begins), np.flatnonzero(ends) + 1
         sums = np.concatenate([[np.uint64(0)], np.cumsum(LOWER[data] * up[:len(data)], dtype=np.uint64)])
         self.hashes = mix((sums[self.end] - sums[self.start]) * down[self.start])
+        for i in np.flatnonzero(self.end - self.start > LONG_WORD):
+            long_word = data[self.start[i]:self.end[i]].tobytes().lower()
+            self.hashes[i] = int.from_bytes(blake2b(long_word, digest_size=8).digest(), "little")
         self.first = np.searchsorted(self.start, offsets)
 
     def text_of_word(self) -> np.ndarray:

@@ -75,6 +75,26 @@ def test_token_counts_equal_the_library_however_cut():
         assert [counter.count(text), counter.count(text, 3), counter.count(text, 17)] == [expected] * 3
 
 
+@pytest.mark.parametrize("size", [3, 50, token_counts.CHUNK])
+def test_chunks_of_long_texts_are_counted_apart(spark, docs, size):
+    """Repeated long texts, and special strings that lie across the cuts."""
+    rules = file("byte_bpe_50k.json")
+    library, more = Tokenizer.from_str(rules), [(100 + i, "a b<|endoftext|>" * 40 + " end", "en", i) for i in range(2)]
+    rows = docs.union(spark.createDataFrame(more, docs.schema))
+    texts = {r["doc_id"]: r["text"] or "" for r in rows.collect()}
+    found = token_counts.count_tokens(rows.withColumn("digest", rows["lang"]), rules, size).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_tokens"]) for r in found} == {
+        i: (len(t.encode()), len(library.encode(t, add_special_tokens=False).ids)) for i, t in texts.items()}
+    assert token_counts.count_tokens(rows.limit(0), rules, size).count() == 0
+
+
+def test_long_words_of_opposite_patterns_differ():
+    ones = [i.bit_count() % 2 for i in range(4096)]
+    a, b = ("".join(letters[i] for i in ones) for letters in ("ab", "ba"))
+    first, second, again = decontamination.words_of(f"{a} {b} {a.upper()}").hashes
+    assert first == again != second
+
+
 def test_chat_comes_back_whole(spark):
     text = r"\### Assistant: </turn> ok </part> \\# </"  # made up to look like the template
     turns = [(1, 2, "assistant", text), (1, 1, "user", text), (1, 3, "assistant", None), (1, 4, None, "x"), (2, 1, "assistant", "a\nb")]
