@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import time
@@ -11,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flipwise.llm import (byte_bpe, chat_format, decontamination, language_id, perplexity, quality_votes, secret_ledger,
@@ -103,6 +105,59 @@ def test_chat_comes_back_whole(spark):
     assert got == {1: [("user", text), ("assistant", text), ("assistant", ""), ("", "x")], 2: [("assistant", "a\nb")]}
 
 
+def test_chat_digests_equal_plain_ones(spark):
+    turns = [(1, 1, "user", r"\# </turn>"), (1, 2, "assistant", "é </part> 1"), (1, 3, "assistant", None), (1, 4, "user", "x"), (1, 5, "assistant", "end"),
+             (2, 1, None, "alone")]
+    rows = chat_format.formatted_digests(spark.createDataFrame(turns[::-1], "conv_id long, turn int, role string, text string"))
+    for row in rows.collect():
+        own = [(role or "", text or "") for conv, _, role, text in turns if conv == row["conv_id"]]
+        trained = "".join(text for role, text in own if role == "assistant")
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in ("".join(f"{role}\n{text}\n" for role, text in own), trained)]
+        assert (row["n_turns"], row["turns_sha256"], row["loss_chars"], row["loss_sha256"]) == (len(own), digests[0], len(trained), digests[1])
+
+
+def test_documents_start_where_the_ids_before_them_end(spark, docs, tmp_path):
+    token_store.write_tokens(docs.repartition(5), str(tmp_path / "ids"), file("word_bpe_49k.json"), 1)
+    rows = token_store.read_tokens(spark, str(tmp_path / "ids")).withColumn("row", F.monotonically_increasing_id())
+    rows = token_store.with_starts(rows).orderBy("doc_id").collect()
+    assert [r["start"] for r in rows] == [sum(r["n_tokens"] for r in rows[:i]) for i in range(len(ODD))]
+
+
+def test_quality_counts_equal_plain_ones(spark):
+    random, words = np.random.default_rng(8), ["a", "b#", "é|é", "\n", "C", "\t", "<x>", " "]
+    texts = [None, "", *(" ".join(random.choice(words[:k], n)) for k in (2, 4, 8) for n in (5, 19, 30, 90) for _ in range(4))]
+    rows = quality_votes.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row["doc_id"]] or ""
+        found, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
+        windows = [tuple(found[i:i + 8]) for i in range(len(found) - 7)]
+        often = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(8)}
+        failed = len(found) < 20 or 100 * len(repeated) > 30 * len(found)
+        assert [row[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")] == [
+            len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed]
+        assert not (failed and row["kept"])
+
+
+def test_secrets_equal_plain_searches(spark, tmp_path):
+    """Random texts put together from pieces of made-up credentials."""
+    random = np.random.default_rng(6)
+    pieces = ["password", "Api_Key", "token", ":", "=", " ", '"', "'", "AKIA", "ABCDEFGH2345", "0f1e2d3c", "abc", "é", "\n", "secret", "x-/+."]
+    texts = ["".join(random.choice(pieces, 40)) for _ in range(300)]
+    spans = {r["doc_id"]: r["spans"] for r in secret_ledger.scan_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "ledger")).collect()}
+    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    total = 0
+    for i, text in enumerate(texts):
+        want = [("assign", *m.span()) for m in assign.finditer(text) if len(m[2]) >= 6]
+        want += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        want += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        assert sorted((s["kind"], s["start"], s["end"]) for s in spans[i] if s["kind"] in ("assign", "access", "hex")) == sorted(want)
+        total += len(want)
+    assert total > 100
+
+
 def test_ledger_scans_once(spark, docs, tmp_path):
     ledger = str(tmp_path / "ledger")
     first = {r["doc_id"]: r["spans"] for r in secret_ledger.scan_documents(docs, ledger).collect()}
