@@ -91,6 +91,15 @@ def test_price_ranges_have_one_relative_width(spark, small):
     assert 0 < low and high - low < 1e-9
 
 
+def test_price_ranges_hold_nine_in_ten_held_out_errors(spark, small):
+    held_out = models.fold_predictions(models._validation_rows(spark, small), models.PRICE_FEATURES, "value", True).where("_pred <> 0")
+    errors = np.sort([abs(r["value"] - r["_pred"]) / abs(r["_pred"]) for r in held_out.where("value is not null").collect()])
+    row = models.candidate_price_intervals(spark, small).where("price_prediction > 0").first()
+    margin = (row["price_high"] - row["price_prediction"]) / row["price_prediction"]
+    assert margin == pytest.approx(errors[math.ceil(0.9 * (len(errors) + 1)) - 1])
+    assert (errors <= margin * (1 + 1e-9)).mean() >= 0.9
+
+
 def test_purchases_stay_within_the_budget(spark, small):
     rows = offers.purchase_cash_flow(spark, small).orderBy("week_bin").collect()
     assert 0 < sum(r["cost"] for r in rows) <= BUDGET

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import types as T
 
 from flipwise.plans import addresses
+from flipwise.plans.sql_views import ENRICHED_LISTINGS
 from flipwise.sources import tables
 from flipwise.sources.csv_io import import_csv
 
 from .conftest import data_dir
+from .oracle import assert_same_rows, duck
 
 
 def test_csv_import_keeps_damaged_records_as_text(spark, tmp_path):
@@ -64,3 +66,10 @@ def test_trimmed_audit_lists_different_places_only(spark, odd):
     rows = addresses.address_neighbourhood_audit(spark, odd, trim=True).collect()
     assert 0 < len(rows) < addresses.address_neighbourhood_audit(spark, odd).count()
     assert all(plain(r["bairro"]) != plain(r["new_bairro"]) or r["bairro"] is None for r in rows)
+
+
+def test_audit_lists_rows_whose_neighbourhoods_differ(spark, odd):
+    rows = duck(odd, f"WITH {ENRICHED_LISTINGS} SELECT listing_id, scraped_at, bairro, new_bairro FROM enriched_listings")
+    parsed, geocoded = (rows[c].str.rstrip() for c in ("bairro", "new_bairro"))
+    differ = rows[(parsed != geocoded) | parsed.isna() | geocoded.isna()]
+    assert_same_rows(addresses.address_neighbourhood_audit(spark, odd), differ)
