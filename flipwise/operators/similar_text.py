@@ -28,10 +28,10 @@ def similar_pairs(left: DataFrame, right: DataFrame, on: Sequence[str], left_tex
     pieces = right.withColumn("_part", F.explode(F.array(*map(F.lit, range(parts))))).withColumn("_length", F.length(right_text))
     pieces = pieces.withColumn("_piece", _piece(right_text, F.col("_length"), F.col("_part"), parts, F.lit(0)))
     near = F.sequence(F.length(left_text) - edits, F.length(left_text) + edits)
-    probes = (left.withColumn("_length", F.explode(near)).withColumn("_part", F.explode(F.array(*map(F.lit, range(parts)))))
-              .withColumn("_shift", F.explode(F.array(*map(F.lit, range(-edits, edits + 1))))))
-    probes = probes.withColumn("_piece", _piece(left_text, F.col("_length"), F.col("_part"), parts, F.col("_shift")))
-    probes = probes.where("_piece is not null").drop("_shift").distinct()
-    met = probes.join(pieces, [*on, "_length", "_part", "_piece"]).drop("_length", "_part", "_piece")
+    probes = left.withColumn("_length", F.explode(near)).withColumn("_part", F.explode(F.array(*map(F.lit, range(parts)))))
+    shifted = F.array(*[_piece(left_text, F.col("_length"), F.col("_part"), parts, F.lit(shift)) for shift in range(-edits, edits + 1)])
+    probes = probes.withColumn("_piece", F.explode(F.array_distinct(F.array_compact(shifted))))
+    # Spark judges a table by its size before it is cut into pieces, and would take many times that for small enough to broadcast
+    met = probes.join(pieces.hint("merge"), [*on, "_length", "_part", "_piece"]).drop("_length", "_part", "_piece")
     distance = F.levenshtein(left_text, right_text, edits)
     return met.withColumn("edits", distance).where(F.col("edits") >= 0).distinct()

@@ -123,7 +123,7 @@ def matched_offers(offers: DataFrame, addresses: DataFrame) -> DataFrame:
     typed = cut_lineage(offers.select("offer_id", "number", key(F.col("street"), F.col("bairro")).alias("typed")).dropna())
     pairs = similar_pairs(typed.select("number", "typed").distinct(), known, ["number"], "typed", "known", TYPING_ERRORS)
     best = pairs.groupBy("number", "typed").agg(F.min(F.struct("edits", "row.row_index", "row.endereco")).alias("best"))
-    return typed.join(best, ["number", "typed"]).select("offer_id", "best.*")
+    return typed.join(best.hint("merge"), ["number", "typed"]).select("offer_id", "best.*")
 
 
 def offer_valuation(spark: SparkSession, base: str, models: FittedModels | None = None) -> DataFrame:

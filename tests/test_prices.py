@@ -71,6 +71,14 @@ def test_similar_pairs_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_pieces_of_texts_are_not_broadcast(spark, capsys):
+    texts = spark.range(50).select(F.lit(1).alias("k"), F.concat(F.lit("street "), "id").alias("a"))
+    capsys.readouterr()
+    similar_pairs(texts, texts.withColumnRenamed("a", "b"), ["k"], "a", "b", 2).explain()
+    text = capsys.readouterr().out
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
 def typed_form(text: str) -> str:
     bare = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M")).lower()
     return " ".join("".join(c if c.isalnum() else " " for c in bare).split())
