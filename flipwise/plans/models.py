@@ -20,7 +20,7 @@ from ..session import output_dir
 from ..sources import tables
 from .common import (LASSO_ALPHA, PRICE_CAPS, PRICE_FEATURES, RARE_THRESHOLD, TIME_CAPS,
                      TIME_FEATURES, TIME_SCORING_BINDING, enriched_candidates, location_encoder,
-                     price_capped_listings)
+                     stored_listings)
 
 CV_FOLDS = 5
 VALIDATION_FOLDS = 4
@@ -62,7 +62,7 @@ def fit_rows(spark: SparkSession, base: str, capped: DataFrame | None = None) ->
     already (for example read back from a written table); by default they are
     derived from the raw tables under ``base``.
     """
-    rows = capped if capped is not None else price_capped_listings(spark, base)
+    rows = capped if capped is not None else stored_listings(spark, base)
     encoder = location_encoder().fit(rows)
     encoded = encoder.transform(rows)
     time_rows = apply_caps(encoded.where(F.col("sold") == 1), TIME_CAPS)
@@ -171,7 +171,7 @@ def fold_validation(rows: DataFrame, features, label: str, time_model: bool, ref
 
 
 def _validation_rows(spark: SparkSession, base: str) -> DataFrame:
-    return price_capped_listings(spark, base)
+    return stored_listings(spark, base)
 
 
 def price_model_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -247,12 +247,14 @@ def candidate_price_intervals(spark: SparkSession, base: str) -> DataFrame:
     The range is as wide, relative to the prediction, as nine tenths of the errors
     on held-out listings; it is NULL when there are too few of them.
     """
-    held_out = fold_predictions(_validation_rows(spark, base), PRICE_FEATURES, "value", True).where("_pred <> 0")
+    rows = _validation_rows(spark, base)
+    held_out = fold_predictions(rows, PRICE_FEATURES, "value", True).where("_pred <> 0")
     errors = with_positions(held_out.select((F.abs(F.col("value") - F.col("_pred")) / F.abs("_pred")).alias("error")), [F.col("error").asc()])
     place = (9 * (errors.count() + 1) + 9) // 10
     margin = F.lit(errors.where(F.col("position") == place).agg(F.max("error")).first()[0]).cast("double")
     price, room = F.col("price_prediction"), margin * F.abs("price_prediction")
-    return predict_prices(spark, base).select("candidate_id", price, (price - room).alias("price_low"), (price + room).alias("price_high"))
+    models = fit_models(spark, base, ("price",), rows)
+    return predict_prices(spark, base, models).select("candidate_id", price, (price - room).alias("price_low"), (price + room).alias("price_high"))
 
 
 def score_rows(priced: DataFrame, models: FittedModels, cap_cost: bool = True) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flipwise.operators.comparables import comparables
 from flipwise.operators.nearest import nearest_within
-from flipwise.plans import addresses, market, models, offers
+from flipwise.plans import addresses, common, market, models, offers
 from flipwise.plans.common import BUDGET
 from flipwise.sources import tables
 from flipwise.streaming import jobs
@@ -91,6 +91,14 @@ def test_price_ranges_have_one_relative_width(spark, small):
     assert 0 < low and high - low < 1e-9
 
 
+def test_price_ranges_join_listings_to_addresses_once(spark, small, monkeypatch):
+    joined, join = [], common.enrich_listings
+    monkeypatch.setattr(common, "enrich_listings", lambda *args: joined.append(1) or join(*args))
+    models.candidate_price_intervals(spark, small)
+    assert len(joined) == 1
+    assert not any("addresses" in file for file in models.fit_rows(spark, small).price_rows.inputFiles())
+
+
 def test_price_ranges_hold_nine_in_ten_held_out_errors(spark, small):
     held_out = models.fold_predictions(models._validation_rows(spark, small), models.PRICE_FEATURES, "value", True).where("_pred <> 0")
     errors = np.sort([abs(r["value"] - r["_pred"]) / abs(r["_pred"]) for r in held_out.where("value is not null").collect()])
