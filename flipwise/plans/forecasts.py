@@ -26,7 +26,9 @@ from .models import FittedModels, cross_validation_folds, fit_models, fit_rows,
 def fit_sale_times(models: FittedModels) -> WeibullFit:
     """Days to sell from each listing's latest row; an unsold one has taken longer than its time on market."""
     latest = F.max("scraped_at").over(Window.partitionBy("listing_id"))
-    rows = models.encoded_listings.withColumn("latest", latest).where("scraped_at = latest").dropDuplicates(["listing_id", "bairro_categ"])
+    parts = int(models.encoded_listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # encoded rows are alike and shrink when sent: parts joined by their size in transit would be large in memory
+    rows = models.encoded_listings.repartition(parts, "listing_id").withColumn("latest", latest).where("scraped_at = latest").dropDuplicates(["listing_id", "bairro_categ"])
     return fit_weibull(apply_caps(rows, TIME_CAPS), TIME_FEATURES, "time_on_market", "sold")
 
 

@@ -61,6 +61,12 @@ def test_median_days_rise_where_sales_are_slow(spark, folder):
     assert (rows.median_days.dropna() >= 0).all() and rows.median_days.isna().equals(rows.market_prediction.isna())
 
 
+def test_latest_rows_are_found_in_even_parts(spark, small, monkeypatch):
+    monkeypatch.setattr(forecasts, "fit_weibull", lambda rows, *names: rows)
+    latest = forecasts.fit_sale_times(models.fit_rows(spark, small))
+    assert latest.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_sale_time_model_is_the_likeliest(spark, small):
     """No small change of any coefficient makes the listings likelier."""
     fitted = models.fit_models(spark, small)
