@@ -13,7 +13,7 @@ places and rows are searched apart:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -41,15 +41,21 @@ def nearest_places(points: DataFrame, places: DataFrame, radius_m: float, equal:
     return found
 
 
-def closest_rows(asked: DataFrame, rows: DataFrame, place: list[str], id_col: str, measure: str, k: int) -> DataFrame:
+def few_per_value(rows: DataFrame, place: list[str], id_col: str, measure: str, k: int) -> DataFrame:
+    """The first ``k`` rows of each place and value of ``measure``: no question needs more of them."""
+    same = Window.partitionBy(*place, measure).orderBy(id_col)
+    return rows.withColumn("_nth", F.row_number().over(same)).where(F.col("_nth") <= k).drop("_nth")
+
+
+def closest_rows(asked: DataFrame, few: DataFrame, place: list[str], id_col: str, measure: str, k: int) -> DataFrame:
     """For each row of ``asked`` (``place`` and ``_asked``, distinct) the ``k`` rows there closest in ``measure``.
 
+    ``few`` holds the rows that :func:`few_per_value` keeps.
     Differences count to 0.01, unknown ones last, ties by ``id_col``.  Rows are numbered
     by ranges of 0.01; since the k + 1 next filled ranges on either side hold all that can
-    be among the closest, each question reads these only.
+    be among the closest, each question reads these only.  Rows and questions meet by blocks
+    of ranges; what a question reads lies in two neighbouring ones at most.
     """
-    same = Window.partitionBy(*place, measure).orderBy(id_col)
-    few = rows.withColumn("_nth", F.row_number().over(same)).where(F.col("_nth") <= k).drop("_nth")
     cell = F.floor(F.col(measure) * 100)
     known = few.where(F.col(measure).isNotNull()).withColumn("_q", cell)
     known = known.withColumn("_range", F.dense_rank().over(Window.partitionBy(*place).orderBy("_q")))
@@ -63,11 +69,17 @@ def closest_rows(asked: DataFrame, rows: DataFrame, place: list[str], id_col: st
     order = Window.partitionBy(*place).orderBy("_q", F.col("_range").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     at = F.coalesce(F.last("_range", ignorenulls=True).over(order), F.lit(0))
     placed = ranges.union(both).withColumn("_at", at).where("_asked is not null")
-    around = F.concat(F.array(F.lit(-1)), F.sequence(F.greatest(F.col("_at") - k - 1, F.lit(1)), F.greatest(F.col("_at"), F.lit(0)) + k + 2))
-    reads = placed.select(*place, "_asked", F.explode(F.array_distinct(around)).alias("_range"))
-    reads = reads.union(asked.where("_asked is null").select(*place, "_asked", F.lit(-2)))
+    low, high = F.greatest(F.col("_at") - k - 1, F.lit(1)), F.greatest(F.col("_at"), F.lit(0)) + k + 2
+
+    def block(number: Column) -> Column:
+        return F.when(number < 0, number).otherwise(F.floor(number / (2 * k + 4))).cast("int")
+
+    blocks = F.array_distinct(F.array(F.lit(-1), block(low), block(high)))
+    reads = placed.select(*place, "_asked", low.alias("_low"), high.alias("_high"), F.explode(blocks).alias("_block"))
+    reads = reads.union(asked.where("_asked is null").select(*place, "_asked", F.lit(-2), F.lit(-2), F.lit(-2)))
     difference = F.round(F.abs(F.col(measure) - F.col("_asked")), 2)
-    met = reads.join(shelves, [*place, "_range"]).withColumn("difference", difference)
+    met = reads.join(shelves.withColumn("_block", block(F.col("_range"))), [*place, "_block"])
+    met = met.where("_range < 0 or _range between _low and _high").drop("_low", "_high", "_block").withColumn("difference", difference)
     closest = Window.partitionBy(*place, "_asked").orderBy(F.col("difference").asc_nulls_last(), id_col)
     return met.withColumn("_nth", F.row_number().over(closest)).where(F.col("_nth") <= k).drop("_nth", "_range")
 
@@ -82,6 +94,7 @@ def comparables(points: DataFrame, rows: DataFrame, radius_m: float, equal: list
     points = points.select(point_id, F.col(lat).alias("_plat"), F.col(lon).alias("_plon"), *equal, F.col(measure).alias("_asked"))
     rows = rows.withColumnsRenamed({lat: "_tlat", lon: "_tlon"})
     place = [*PLACE, *equal]
+    rows = cut_lineage(few_per_value(rows, place, id_col, measure, k))  # read many times below
     places = cut_lineage(rows.groupBy(*place).agg(F.count("*").alias("n")))
     near = points.join(nearest_places(points, places, radius_m, equal, k), ["_plat", "_plon", *equal])
     near = cut_lineage(near.select(point_id, *place, "_asked", "distance_m"))

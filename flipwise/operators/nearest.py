@@ -32,13 +32,14 @@ def pairs_within(points: DataFrame, sites: DataFrame, radius_m: float, equal: Se
 
     Only rows with the same values in the columns ``equal`` meet.
     """
-    size = cell_size_deg(radius_m)
+    reach = cell_size_deg(radius_m)
+    size = 2 * reach  # a site's disc reaches four such cells at most, but nine of half the size
     half = lon_half_width_deg(F.col("_tlat"), radius_m)
     around = F.array(F.lit(0.0), F.when(F.col("_tlon") + half > 180, -360.0), F.when(F.col("_tlon") - half < -180, 360.0))
     t = sites.withColumn("_turn", F.explode(F.array_compact(around)))
     lon = F.col("_tlon") + F.col("_turn")
-    t = t.withColumn("_cy", F.explode(F.sequence(cell_of(F.col("_tlat") - F.lit(size), size),
-                                                 cell_of(F.col("_tlat") + F.lit(size), size))))
+    t = t.withColumn("_cy", F.explode(F.sequence(cell_of(F.col("_tlat") - F.lit(reach), size),
+                                                 cell_of(F.col("_tlat") + F.lit(reach), size))))
     t = t.withColumn("_cx", F.explode(F.sequence(cell_of(lon - half, size), cell_of(lon + half, size)))).drop("_turn")
     p = points.withColumns({"_cy": cell_of(F.col("_plat"), size), "_cx": cell_of(F.col("_plon"), size)})
     pairs = p.join(t, ["_cy", "_cx", *equal]).withColumn(

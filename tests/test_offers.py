@@ -55,6 +55,21 @@ def test_comparables_equal_brute_force(spark):
         assert got.get(p[0], []) == [r[2] for r in sorted(n for n in near if n[0] <= 1000)[:5]]
 
 
+def test_comparables_read_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def area(i: int) -> float:
+        read.add(1)
+        return float(i)
+
+    rows = spark.range(40).select("id", F.lit(10.0).alias("latitude"), F.lit(20.0).alias("longitude"), F.lit(2).alias("rooms"), area("id").alias("area"))
+    points = spark.createDataFrame([(1, 10.0, 20.0, 2, 7.0)], "point long, latitude double, longitude double, rooms int, area double")
+    found = comparables(points, rows, 1000.0, ["rooms"], "point", "id", "area", 3)
+    assert {r["id"] for r in found.collect()} == {6, 7, 8}
+    assert read.value == 40
+
+
 def test_nearest_point_across_the_180th_meridian(spark):
     points = spark.createDataFrame([(1, 0.0, 179.9999), (2, 10.0, -180.0), (3, 0.0, 0.0)], "id long, latitude double, longitude double")
     targets = spark.createDataFrame([(7, 0.0, -179.9999), (8, 10.0, 180.0), (9, 0.0, 179.99)], "row long, latitude double, longitude double")
