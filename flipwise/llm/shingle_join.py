@@ -25,6 +25,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -148,6 +149,10 @@ def counts(shingles: np.ndarray, groups: int) -> np.ndarray:
     return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint32)
 
 
+def fine_counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint32)
+
+
 def full_sets(docs: DataFrame, rule: Similar) -> DataFrame:
     """``node``, its set as packed 64-bit hashes, its size, and as counts per group of hashes, coarse and fine."""
 
@@ -176,7 +181,7 @@ def not_ruled_out(pairs: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame
     """The pairs whose fine counts allow them to be similar."""
 
     def bound(a: bytes, b: bytes) -> int:
-        return int(np.minimum(*(np.frombuffer(zlib.decompress(x), np.uint32) for x in (a, b))).sum())
+        return int(np.minimum(fine_counts(a), fine_counts(b)).sum())
 
     return compared(pairs, sets, "fine", bound, rule)
 
@@ -296,9 +301,11 @@ def family_links(family: DataFrame, sets: DataFrame, rule: Similar, stored: Call
 
 
 def tree_pairs(rule: Similar):
-    """For one block of classes against another: pairs of different components and families that the tree can't rule out.
+    """For one block of classes against another: pairs of different components and families that their counts can't rule out.
 
     Every such pair has a class outside the largest component, so only those are searched for.
+    Classes meet at many shingles, so what the tree leaves is tested with the finer counts
+    here: sent on, each unlike pair would be a row for every shingle it shares.
     """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
@@ -306,6 +313,7 @@ def tree_pairs(rule: Similar):
         nodes, component, family, side, sizes = (rows[c].to_numpy() for c in ("node", "component", "family", "side", "n"))
         names, members = np.unique(component, return_counts=True)
         largest, found = names[members.argmax()], [np.zeros((0, 2), np.int64)]
+        fine = cache(lambda row: fine_counts(rows["fine"].iat[row]))
         for own, other in ((0, 1), (1, 0), (2, 2)):
             searched, facing = np.flatnonzero((side == own) & (component != largest)), np.flatnonzero(side == other)
             if not len(searched) or not len(facing):
@@ -315,6 +323,8 @@ def tree_pairs(rule: Similar):
                 j = facing[tree.search(points[i], sizes[i], rule)]
                 j = j[(component[j] == largest) | (component[j] != component[i]) & (nodes[i] < nodes[j])]
                 j = j[family[j] != family[i]]
+                common = np.array([np.minimum(fine(i), fine(x)).sum() for x in j], np.int64)
+                j = j[rule.linked(common, sizes[j], sizes[i])]
                 found.append(np.stack([np.minimum(nodes[i], nodes[j]), np.maximum(nodes[i], nodes[j])], axis=1))
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
@@ -361,8 +371,8 @@ def remaining_pairs(meeting: DataFrame, family: DataFrame, grouped: DataFrame, s
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("shingle", "node", "component", "family", "n", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                        F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"))
-    searched = rows.join(sets.select("node", "counts"), "node").groupBy("shingle", "i", "j").applyInPandas(tree_pairs(rule), "a long, b long")
-    return not_ruled_out(pairs.union(searched).distinct(), sets, rule)
+    searched = rows.join(sets.select("node", "counts", "fine"), "node").groupBy("shingle", "i", "j").applyInPandas(tree_pairs(rule), "a long, b long")
+    return not_ruled_out(pairs, sets, rule).union(searched).distinct()
 
 
 def near_duplicates(docs: DataFrame, rule: Similar = Similar()) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -319,3 +320,13 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert shingle_join.near_duplicates(none).count() == 0
     assert quality_votes.judge(none).count() == 0
+
+
+def test_long_unlike_texts_that_share_a_shingle_are_not_paired():
+    random = np.random.default_rng(3)
+    sets = [np.unique(random.integers(0, 2**63, 6000).astype(np.uint64)) for _ in range(40)]
+    sets.append(np.unique(np.concatenate([sets[7][:-300], sets[8][:300]])))
+    rows = pd.DataFrame({"node": range(41), "component": range(41), "family": range(41), "n": [len(s) for s in sets], "side": 2,
+                         "counts": [shingle_join.counts(s, shingle_join.GROUPS).tobytes() for s in sets],
+                         "fine": [zlib.compress(shingle_join.counts(s, shingle_join.FINE).tobytes()) for s in sets]})
+    assert shingle_join.tree_pairs(shingle_join.Similar())(rows).drop_duplicates().to_numpy().tolist() == [[7, 40]]
