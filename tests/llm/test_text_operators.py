@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flipwise.llm import (byte_bpe, chat_format, decontamination, language_id, perplexity, quality_votes, secret_ledger,
+from flipwise.llm import (byte_bpe, chat_format, components, decontamination, language_id, perplexity, quality_votes, secret_ledger,
                           shingle_join, token_counts, token_store)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -330,3 +330,15 @@ def test_long_unlike_texts_that_share_a_shingle_are_not_paired():
                          "counts": [shingle_join.counts(s, shingle_join.GROUPS).tobytes() for s in sets],
                          "fine": [zlib.compress(shingle_join.counts(s, shingle_join.FINE).tobytes()) for s in sets]})
     assert shingle_join.tree_pairs(shingle_join.Similar())(rows).drop_duplicates().to_numpy().tolist() == [[7, 40]]
+
+
+def test_components_take_turns_only_while_links_are_not_settled(spark, monkeypatch):
+    turns = []
+    monkeypatch.setattr(components, "cut_lineage", lambda rows, keep=components.cut_lineage: turns.append(rows) or keep(rows))
+    stars = [(1, 5), (6, 1), (9, 8), (8, 9), (7, 7)]
+    found = components.components(spark.createDataFrame(stars, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (5, 1), (6, 1), (8, 8), (9, 8)]
+    assert len(turns) == 1  # the links themselves
+    chain = [(i, i + 1) for i in range(9)] + [(20, 30), (25, 30), (25, 22)]
+    found = components.components(spark.createDataFrame(chain, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(10)] + [(i, 20) for i in (20, 22, 25, 30)]
