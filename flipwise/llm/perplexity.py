@@ -1,11 +1,20 @@
-"""Quality classifier: perplexity under an n-gram model of trusted text.
+"""Quality classifier: perplexity under a word n-gram model of trusted text.
 
-Texts are read as classes of bytes: each plain letter is its own class, rarer bytes
-share one.  Runs of four classes are counted over all trusted text in Spark, and an
-interpolated modified Kneser-Ney model is made of the counts.  It has one number
-for each possible run, so its size is bounded whatever the size of the corpus, and
-every task can score whole texts.  A document is kept unless its perplexity is above
-what nearly all trusted documents of its language stay below.
+A text is first spelled under a model of bytes.  Then each word's probability is scaled by
+how much more or less often it follows the word before it in trusted text than it would
+by chance, so known words in an unlikely order count against a text.  The pairs of words
+of all texts are dealt by pair over shards; a shard counts its pairs over the trusted texts
+and gives every text its part of the score.  No text is measured by pairs of its own, so
+a trusted text is not usual merely for being trusted.
+
+For spelling, each plain letter is its own class, rarer bytes share one.  Runs of four
+classes are counted over all trusted text, and an interpolated modified Kneser-Ney model
+is made of the counts.  It and the vocabulary of frequent words are bounded whatever the
+size of the corpus, and every task holds them; the counts of pairs grow with the corpus and
+stay in their shards.  Words outside the vocabulary count as one word there.
+
+A document is kept unless its perplexity is above what nearly all trusted documents of
+its language stay below.
 
 Defined results: null and empty texts have no perplexity and are not kept; a missing
 language is judged by the limit of all trusted text; repeated rows are scored
@@ -16,14 +25,19 @@ empty result.
 from __future__ import annotations
 
 import math
+import zlib
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flipwise.llm.byte_bpe import blocks
+from flipwise.llm.words import mix, tidy
 from flipwise.operators.joins import broadcast_checked
 from flipwise.session import cut_lineage
 
@@ -32,6 +46,14 @@ ORDER = 4
 QUANTILE, ROOM = 0.99, 1.15
 #: Every text is scored as if so many bytes of typical trusted text came with it: few bytes prove little.
 TYPICAL_BYTES = 150
+#: Words with a number of their own, which has 16 bits; 0 stands for the others and for the start of a text.
+VOCABULARY = (1 << 16) - 1
+#: Longer words are never in the vocabulary.
+LONGEST = 64
+#: Chance weighs as much as so many sightings of the word before.
+PRIOR = 50
+#: Least number of shards, and bytes of text whose pairs one shard holds at most on average.
+SHARDS, SHARD_BYTES = 64, 1 << 26
 
 
 def byte_classes() -> np.ndarray:
@@ -101,25 +123,146 @@ def train(trusted: DataFrame) -> np.ndarray:
     return np.log(kneser_ney(counts.reshape((SIZE,) * ORDER))).ravel()
 
 
-def perplexity(text: Column, model) -> Column:
-    """Perplexity per byte; ``model`` is a broadcast of log-probabilities."""
+class Model(NamedTuple):
+    """What every task knows of trusted text: ``spelling`` from ``train``, each word's number, and counts by number."""
+
+    spelling: np.ndarray
+    words: dict[bytes, int]
+    counts: np.ndarray
+
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        log_p = model.value
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word``, ``n``, and the number of ``texts`` it is in; the null word stands for all words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.array([float(np.exp(-log_p[runs(t)].mean(dtype=np.float64))) if t else None
-                            for block in blocks(batch) for t in block], pa.float64())
+            for block in blocks(batch.column("text")):
+                n, found_in = Counter(), Counter()
+                for words in (t.encode().split() for t in block):
+                    n.update(words)
+                    found_in.update(set(words))
+                words = [w for w in n if len(w) <= LONGEST]
+                yield pa.RecordBatch.from_pydict({
+                    "word": pa.array([None, *words], pa.binary()), "n": [n.total(), *(n[w] for w in words)],
+                    "texts": [len(block), *(found_in[w] for w in words)]})
+
+    found = texts.select("text").mapInArrow(tidy(count), "word binary, n long, texts long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+
+
+def learn(trusted: DataFrame) -> Model:
+    """The vocabulary has words of two texts or more: they are known to each text from another."""
+    top = word_counts(trusted).where("word is null or texts > 1").orderBy(F.col("word").isNotNull(), F.desc("n"), "word")
+    top = top.limit(VOCABULARY + 1).coalesce(1)  # merged in a task, not on the driver
+    (_, total, texts), *known = top.collect() or [(None, 0, 0)]
+    counts = np.array([0, *(r["n"] for r in known)], np.float64)
+    counts[0] = total - counts.sum() + texts + 1
+    return Model(train(trusted), {bytes(r["word"]): i for i, r in enumerate(known, 1)}, counts)
+
+
+def read(text: str, model: Model) -> tuple[float, np.ndarray]:
+    """Log-probability of a text's spelling, and its pairs: the numbers of each word and of the one before it."""
+    words = np.array([0, *(model.words.get(w, 0) for w in text.encode().split())], np.uint32)
+    return float(model.spelling[runs(text)].sum(dtype=np.float64)), words[:-1] << np.uint32(16) | words[1:]
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of 32-bit numbers, all first bytes before all second ones, which are mostly alike."""
+    return zlib.compress(np.concatenate(arrays).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view(kind).ravel()
+
+
+def deal_pairs(docs: DataFrame, model, shards: int) -> DataFrame:
+    """Pairs of each block of texts by ``shard``; one row of each ``block`` also holds its ``docs``.
+
+    ``sizes`` has the number of different pairs of each text, below 0 where it is not
+    trusted; ``pairs`` has these pairs, then how often each occurs.
+    """
+    about = T.StructType([*docs.select("doc_id", "lang", "trusted").schema, T.StructField("n", T.LongType()),
+                          T.StructField("spelled", T.DoubleType())])
+    schema = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("block", T.LongType()),
+                           T.StructField("docs", T.ArrayType(about)), T.StructField("sizes", T.BinaryType()),
+                           T.StructField("pairs", T.BinaryType())])
+
+    def deal_block(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+        spelled, pairs = zip(*(read(t, model.value) for t in texts), strict=True)
+        text = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(x) for x in pairs])
+        found, n = np.unique(text << np.uint64(32) | np.concatenate(pairs), return_counts=True)
+        text, pair, n = (found >> np.uint64(32)).astype(np.int64), found.astype(np.uint32), n.astype(np.uint32)
+        shard = (mix(pair.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+        parts = np.split(np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=shards))[:-1])
+        used = [i for i, part in enumerate(parts) if len(part) or i == 0]  # the first also holds the documents
+        sign = np.where(rows.column("trusted").to_numpy(zero_copy_only=False), 1, -1)
+        sizes = [pack((np.bincount(text[parts[i]], minlength=len(texts)) * sign).astype(np.int32)) for i in used]
+        docs = pa.StructArray.from_arrays(
+            [*(rows.column(c) for c in about.names[:3]), pa.array([len(t.encode()) for t in texts], pa.int64()),
+             pa.array(spelled, pa.float64())], about.names)
+        return pa.RecordBatch.from_arrays([
+            pa.array(used, pa.int32()), pa.array([rows.column("row")[0].as_py()] * len(used), pa.int64()),
+            pa.ListArray.from_arrays(pa.array([0] + [len(texts)] * len(used), pa.int32()), docs),
+            pa.array(sizes, pa.binary()), pa.array([pack(pair[parts[i]], n[parts[i]]) for i in used], pa.binary())], schema.names)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in blocks(batch.column("text")):
+                if texts:
+                    yield deal_block(batch.slice(start, len(texts)), texts)
+                start += len(texts)
+
+    rows = docs.select("doc_id", "lang", "trusted", "text", F.monotonically_increasing_id().alias("row"))
+    return rows.mapInArrow(tidy(deal), schema)
+
+
+def score_pairs(dealt: DataFrame, model) -> DataFrame:
+    """``block``, ``docs`` and ``scores``: what the pairs of one shard add to each text's log-probability."""
+
+    def score(shard: pa.Table) -> pa.Table:
+        counts = model.value.counts
+        sizes = [unpack(x.as_py(), np.int32) for x in shard.column("sizes")]
+        found = [unpack(x.as_py(), np.uint32).reshape(2, -1) for x in shard.column("pairs")]
+        size, (pair, n) = np.concatenate(sizes), np.concatenate(found, axis=1)
+        text = np.repeat(np.arange(len(size)), np.abs(size))
+        own = np.where(size[text] > 0, n, 0).astype(np.float64)
+        _, place = np.unique(pair, return_inverse=True)
+        others = np.bincount(place, own)[place] - own
+        before, word = pair >> np.uint32(16), pair & np.uint32(0xFFFF)
+        gain = np.log((others * counts.sum() / counts[word] + PRIOR) / (counts[before] + PRIOR))
+        total = np.bincount(text, n * gain, minlength=len(size))
+        total = (np.round(total * 64) / 64).astype(np.float32)  # packs well, and sums are the same in any order
+        scores = [pack(x) for x in np.split(total, np.cumsum([len(x) for x in sizes])[:-1])]
+        return shard.select(["block", "docs"]).append_column("scores", pa.array(scores, pa.binary()))
+
+    schema = T.StructType([*dealt.select("block", "docs").schema, T.StructField("scores", T.BinaryType())])
+    return dealt.groupBy("shard").applyInArrow(score, schema)
+
+
+def perplexity(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id``, ``lang``, ``trusted``, bytes ``n`` and perplexity per byte ``raw`` of each row; ``trusted`` is true or false."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    scored = score_pairs(deal_pairs(docs, shared, max(SHARDS, math.ceil(size / SHARD_BYTES))), shared)
+
+    def add(block: pa.Table) -> pa.Table:
+        docs = block.column("docs").combine_chunks().flatten()  # one row has them all
+        total = sum(unpack(x.as_py(), np.float32).astype(np.float64) for x in block.column("scores"))
+        n, spelled = (docs.field(c).to_numpy() for c in ("n", "spelled"))
+        raw = pa.array(np.exp(-(total + spelled) / (n + 1)), mask=n == 0)
+        return pa.table([*(docs.field(c) for c in ("doc_id", "lang", "trusted", "n")), raw], ["doc_id", "lang", "trusted", "n", "raw"])
 
-    return score(text)
+    about = scored.schema["docs"].dataType.elementType
+    return scored.groupBy("block").applyInArrow(add, T.StructType([*about.fields[:4], T.StructField("raw", T.DoubleType())]))
 
 
 def classify(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, room: float = ROOM) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity`` and ``kept``; ``trusted`` holds ids of trusted documents."""
-    spark, trusted = docs.sparkSession, broadcast_checked(trusted.select("doc_id").distinct())  # texts stay where they are
-    model = spark.sparkContext.broadcast(train(docs.join(trusted, "doc_id", "left_semi")))
-    scored = cut_lineage(docs.select("doc_id", "lang", F.octet_length("text").alias("n"), perplexity(F.col("text"), model).alias("raw")))
-    known = scored.join(trusted, "doc_id", "left_semi")
+    trusted = broadcast_checked(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)))  # texts stay where they are
+    docs = docs.select("doc_id", "lang", "text").join(trusted, "doc_id", "left").withColumn("trusted", F.col("trusted").isNotNull())
+    scored = cut_lineage(perplexity(docs, learn(docs.where("trusted"))))
+    known = scored.where("trusted")
     typical = known.agg(F.percentile_approx("raw", 0.5)).first()[0]
     level = (F.col("n") * F.ln("raw") + TYPICAL_BYTES * math.log(typical or 1.0)) / (F.col("n") + TYPICAL_BYTES)
     scored, known = (x.withColumn("perplexity", F.exp(level)) for x in (scored, known))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import time
@@ -285,6 +286,42 @@ def test_language_and_perplexity_on_held_out_rows(spark):
     assert not kept[30] and all(kept[i] for i in range(20)) and not kept[21]
 
 
+def test_known_words_in_an_unlikely_order_are_not_kept(spark):
+    """All words begin and end alike, so only their order tells the made-up junk from the rest."""
+    words = ["tart", "tent", "tilt", "toast", "treat", "trout", "tyrant", "tablet"] * 12
+    rows = [(i, " ".join(words[i % 8:] + words[:i % 8]), "en") for i in range(40)] + [(40, " ".join(words[::-1]), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"]: r["kept"] for r in perplexity.classify(docs, docs.where("doc_id < 20").select("doc_id")).collect()}
+    assert not kept.pop(40) and all(kept.values())
+
+
+def test_perplexity_equals_a_plain_count_of_word_pairs(spark):
+    random = np.random.default_rng(5)
+    texts = [*ODD, *(" ".join(random.choice(PLAIN.split(), 30)) for _ in range(20))]
+    rows = [(i, t, "en", i % 3 > 0) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, trusted boolean").repartition(3)
+    model = perplexity.learn(docs.where("trusted"))
+    found = {r["doc_id"]: r["raw"] for r in perplexity.perplexity(docs, model).collect()}
+
+    trusted = [WORD.findall(t or "") for _, t, _, good in rows if good]
+    known = {w for w in itertools.chain(*trusted) if sum(w in t for t in trusted) > 1 and len(w.encode()) <= perplexity.LONGEST}
+    single = Counter(w if w in known else None for w in itertools.chain(*trusted))
+    single[None] += len(trusted) + 1
+
+    def pairs(text: str | None) -> Counter:
+        return Counter(itertools.pairwise([None, *(w if w in known else None for w in WORD.findall(text or ""))]))
+
+    total = sum((pairs(t) for _, t, _, good in rows if good), Counter())
+    for i, text, _, good in rows:
+        own = pairs(text)
+        gain = sum(n * np.log(((total[a, b] - n * good) * single.total() / single[b] + perplexity.PRIOR) / (single[a] + perplexity.PRIOR))
+                   for (a, b), n in own.items())
+        if text:
+            spelled = model.spelling[perplexity.runs(text)].sum(dtype=float)
+            assert found[i] == pytest.approx(np.exp(-(spelled + gain) / (len(text.encode()) + 1)), rel=0.005)
+        else:
+            assert found[i] is None
+
 
 def test_long_runs_of_rare_letters_keep_their_probability_and_harm_no_other_text():
     pieces, rare = ["a", "b", "ab", language_id.WORD_START], np.array([1e-12, 1e-13])
